@@ -74,6 +74,20 @@ SCHEMAS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """Top-level column names of a stored table, in schema order."""
+    names, depth, start, ddl = [], 0, 0, SCHEMAS[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return names
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
