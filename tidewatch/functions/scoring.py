@@ -39,8 +39,8 @@ def severity_rank(severity: Column) -> Column:
 
 
 def severity_label(rank: Column) -> Column:
-    """Inverse of ``severity_rank``; null stays null."""
-    return F.element_at(F.array(*[F.lit(x) for x in RISK_LEVELS]), rank)
+    """Inverse of ``severity_rank``; null (or any other number) gives null."""
+    return _lookup(rank, {i + 1: lvl for i, lvl in enumerate(RISK_LEVELS)}, None).cast("string")
 
 
 def clip_unit(x: Column) -> Column:

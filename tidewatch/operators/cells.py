@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.catalog import DEFAULT_AS_OF, RISK_LEVELS
 from tidewatch.functions.geo import EARTH_RADIUS_KM
+from tidewatch.functions.scoring import severity_label
 
 # Area of one cell at resolution 3 (km^2); each level divides it by 7.
 CELL_AREA_RES3_KM2 = 12_400.0
@@ -63,14 +64,13 @@ def risk_cells(incidents: DataFrame, resolution: int = 3, as_of: datetime = DEFA
     """
     binned = incidents.select(hex_cell(F.col("lat"), F.col("lon"), resolution).alias("cell_id"),
                               "cable_id", _level_rank(F.col("status")).alias("_rank"))
-    levels = F.array(*[F.lit(x) for x in RISK_LEVELS])
     return binned.groupBy("cell_id").agg(
         F.count(F.lit(1)).alias("incident_count"),
         F.max("_rank").alias("_max"),
         F.sort_array(F.collect_set("cable_id")).alias("affected_cable_ids"),
     ).select(
         "cell_id", F.lit(resolution).cast("tinyint").alias("resolution"), "incident_count",
-        F.element_at(levels, F.col("_max")).alias("max_risk_level"),
+        severity_label(F.col("_max")).alias("max_risk_level"),
         F.lit(0.0).alias("avg_anomaly_score"), "affected_cable_ids",
         F.lit(as_of).cast("timestamp").alias("computed_at"),
     )

@@ -135,7 +135,7 @@ def brief_request(spark: SparkSession, incidents: DataFrame, weather: DataFrame,
     prefix, suffix = template.split("{context}", 1)
     order = F.create_map(*[x for i, s in enumerate(SECTIONS) for x in (F.lit(s), F.lit(i))])
     lines = signal_context(spark, incidents, weather, news, n).select(
-        F.lit("line").alias("kind"), F.element_at(order, F.col("section")).alias("s"), "rank", F.col("line").alias("v"))
+        F.lit("line").alias("kind"), F.try_element_at(order, F.col("section")).alias("s"), "rank", F.col("line").alias("v"))
     ids = top_active_incidents(incidents, n).select(
         F.lit("id").alias("kind"), F.lit(0).alias("s"), "rank", F.col("incident_id").alias("v"))
     both = lines.unionByName(ids)
