@@ -93,3 +93,15 @@ def latest_brief_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brief_actions(spark: SparkSession, tables_dir: str, brief_id: str | None = None) -> DataFrame:
     """Recommended actions of every brief (or one), in order, with defaults."""
     return briefs.brief_actions(Tables(spark, tables_dir).risk_briefs, brief_id)
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what the
+# action listing returns; the tests compare the job with it.
+
+BRIEF_ACTIONS_SQL = """
+SELECT brief_id, CAST(p.i AS INTEGER) AS position,
+       COALESCE(recommended_actions[p.i].action, 'N/A') AS action,
+       COALESCE(recommended_actions[p.i].priority, 'medium') AS priority,
+       COALESCE(recommended_actions[p.i].rationale, '') AS rationale
+FROM risk_briefs, LATERAL generate_series(1, len(recommended_actions)) AS p(i)
+"""

@@ -64,3 +64,70 @@ def risk_cell_refresh(spark: SparkSession, tables_dir: str, resolution: int = 3,
     """Rebuild the hexagonal risk-cell table from all incidents and return it."""
     written, _ = refresh_risk_cells(spark, Tables(spark, tables_dir).cable_incidents, resolution, as_of)
     return written
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what the
+# jobs above return by brute force; the tests compare the jobs with it.
+
+_ACTIVE = "status IN ('cut', 'degraded', 'under_repair')"
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    h = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"(2 * 6371.0 * asin(LEAST(1.0, sqrt({h}))))"
+
+
+INCIDENT_REGION_PAIRS_SQL = f"""
+SELECT i.incident_id, i.cable_id, i.status, i.lat AS incident_lat, i.lon AS incident_lon, r.region_id, r.provider,
+       r.display_name, r.lat AS region_lat, r.lon AS region_lon,
+       {_haversine_sql('i.lat', 'i.lon', 'r.lat', 'r.lon')} AS distance_km
+FROM cable_incidents i, cloud_regions r
+WHERE {_haversine_sql('i.lat', 'i.lon', 'r.lat', 'r.lon')} <= 2000.0
+"""
+
+INCIDENT_REGION_PROXIMITY_SQL = INCIDENT_REGION_PAIRS_SQL
+
+VESSELS_NEAR_FAULTS_SQL = f"""
+SELECT i.incident_id, p.mmsi, MAX(p.vessel_name) AS vessel_name, MAX(p.flag_state) AS flag_state,
+       MIN({_haversine_sql('i.lat', 'i.lon', 'p.lat', 'p.lon')}) AS distance_to_fault_km,
+       COALESCE(BOOL_OR(p.is_flagged_shadow_fleet), false) AS is_flagged_shadow_fleet
+FROM cable_incidents i JOIN vessel_positions p
+  ON p.observed_at BETWEEN i.detected_at - INTERVAL 72 HOUR AND i.detected_at
+WHERE length(p.mmsi) = 9 AND {_haversine_sql('i.lat', 'i.lon', 'p.lat', 'p.lon')} <= 50.0
+GROUP BY i.incident_id, p.mmsi
+"""
+
+SHADOW_FLEET_NEAR_FAULTS_SQL = f"""
+SELECT v.incident_id, i.cable_id, COUNT(DISTINCT v.mmsi) AS flagged_vessel_count,
+       MIN(v.distance_to_fault_km) AS nearest_flagged_km, list_sort(list(DISTINCT v.mmsi)) AS flagged_mmsis
+FROM ({VESSELS_NEAR_FAULTS_SQL}) v JOIN cable_incidents i ON i.incident_id = v.incident_id
+WHERE v.is_flagged_shadow_fleet AND i.{_ACTIVE}
+GROUP BY v.incident_id, i.cable_id
+"""
+
+
+def _exposure_sql() -> str:
+    from tidewatch.plans.reports import REGION_LATEST_ANOMALY_SQL
+    from tidewatch.plans.scores import CABLE_RISK_SCORES_SQL
+
+    return f"""
+SELECT p.region_id, p.provider, COUNT(DISTINCT p.incident_id) AS active_incident_count, MIN(p.distance_km) AS nearest_km,
+       list_sort(list(DISTINCT p.cable_id)) AS exposed_cable_ids,
+       COALESCE(MAX(s.composite_score), 0.0) AS max_composite_score, COALESCE(MAX(a.anomaly_score), 0.0) AS anomaly_score
+FROM ({INCIDENT_REGION_PAIRS_SQL}) p
+LEFT JOIN ({CABLE_RISK_SCORES_SQL}) s ON s.cable_id = p.cable_id
+LEFT JOIN ({REGION_LATEST_ANOMALY_SQL}) a ON a.region_id = p.region_id
+WHERE p.{_ACTIVE}
+GROUP BY p.region_id, p.provider
+"""
+
+
+REGION_RISK_EXPOSURE_SQL = _exposure_sql()
+
+PROVIDER_EXPOSURE_SUMMARY_SQL = f"""
+SELECT e.provider, COUNT(*) AS exposed_regions,
+       (SELECT COUNT(*) FROM cloud_regions r WHERE r.provider = e.provider) AS total_regions,
+       MAX(e.max_composite_score) AS max_composite_score, list_sort(list(e.region_id)) AS exposed_region_ids
+FROM ({REGION_RISK_EXPOSURE_SQL}) e GROUP BY e.provider
+"""

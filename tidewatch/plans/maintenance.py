@@ -80,3 +80,20 @@ def reference_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     loaded = load_reference(spark, {n: getattr(t, n) for n in REFERENCE_KEYS})
     return orphan_landing_stations(loaded["landing_stations"], loaded["cable_systems"])
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what the
+# jobs above return; the tests compare the jobs with it.
+
+LATENCY_RETENTION_PRUNE_SQL = """
+SELECT * FROM latency_samples WHERE sampled_at >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+QUARANTINE_PURGE_SQL = """
+SELECT * FROM rejected_records WHERE quarantined_at > TIMESTAMPTZ '2027-01-01 00:00:00+00'
+"""
+
+ORPHAN_LANDING_STATIONS_SQL = """
+SELECT l.landing_id, l.cable_id FROM landing_stations l
+WHERE NOT EXISTS (SELECT 1 FROM cable_systems c WHERE c.cable_id = l.cable_id)
+"""

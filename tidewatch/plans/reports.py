@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.operators import latest, layers, network, quality, scoring, summaries
+from tidewatch.plans.scores import CABLE_RISK_SCORES_SQL, ZONE_NEWS_SCORE_SQL
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +151,217 @@ def cable_status_board(spark: SparkSession, tables_dir: str, as_of: datetime = D
     scores = scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples, t.news_signals, as_of)
     ends = network.cable_endpoints(t.cable_systems, t.landing_stations, t.cable_incidents)
     return summaries.cable_status_board(t.cable_systems, t.cable_incidents, scores, ends)
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what the
+# jobs above return; the tests compare the jobs with it.
+
+_ACTIVE = "status IN ('cut', 'degraded', 'under_repair')"
+
+RISK_SUMMARY_SQL = f"""
+SELECT COUNT(*) FILTER (WHERE {_ACTIVE}) AS active_faults,
+       COUNT(*) FILTER (WHERE status = 'cut') AS cuts,
+       COUNT(DISTINCT zone) FILTER (WHERE {_ACTIVE}) AS active_zones,
+       COALESCE(AVG(estimated_repair_days) FILTER (WHERE status IN ('cut', 'under_repair')), 0.0) AS mean_repair_days
+FROM cable_incidents
+"""
+
+STORE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in ("cable_incidents", "cloud_regions", "risk_briefs", "latency_samples", "rejected_records")
+)
+
+FAULT_ALERT_LEVEL_SQL = f"""
+SELECT CASE WHEN COUNT(*) FILTER (WHERE status = 'cut') > 0 THEN 'crit'
+            WHEN COUNT(*) FILTER (WHERE {_ACTIVE}) > 0 THEN 'warn' ELSE 'ok' END AS alert_level
+FROM cable_incidents
+"""
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT feed, reason, COUNT(*) AS reject_count, MAX(quarantined_at) AS newest_at
+FROM rejected_records GROUP BY feed, reason
+"""
+
+LATEST_NEWS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY published_at DESC, link) AS INTEGER) AS rank,
+       news_id, source, title, link, published_at, zone, severity
+FROM news_signals ORDER BY published_at DESC, link LIMIT 15
+"""
+
+LATEST_BRIEFS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY generated_at DESC, brief_id) AS INTEGER) AS rank,
+       brief_id, generated_at, related_incident_ids, headline, executive_summary, risk_level, affected_zones,
+       affected_cloud_providers, estimated_impacted_traffic_pct, confidence_score, model_version
+FROM risk_briefs ORDER BY generated_at DESC, brief_id LIMIT 10
+"""
+
+ACTIVE_INCIDENTS_SQL = f"""
+SELECT incident_id, cable_id, fault_type, status, zone, lon, lat, detected_at, estimated_repair_days
+FROM cable_incidents WHERE {_ACTIVE} ORDER BY detected_at DESC, incident_id
+"""
+
+TOP_ACTIVE_INCIDENTS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY detected_at DESC, incident_id) AS INTEGER) AS rank,
+       incident_id, cable_id, fault_type, status, zone, lat, lon, detected_at, estimated_repair_days,
+       reported_by, vessel_correlations
+FROM cable_incidents WHERE {_ACTIVE} ORDER BY detected_at DESC, incident_id LIMIT 20
+"""
+
+LATEST_WEATHER_SQL = """
+SELECT zone, sample_id, sampled_at, wave_height_m, wind_gust_kmh, weather_fault_probability, repair_vessel_delayed
+FROM weather_samples
+QUALIFY ROW_NUMBER() OVER (PARTITION BY zone ORDER BY sampled_at DESC, sample_id DESC) = 1
+ORDER BY weather_fault_probability DESC, zone
+"""
+
+LATEST_ANOMALY_SQL = """
+SELECT origin_region, provider, metric_id, sampled_at, destination_region, latency_ms, anomaly_score
+FROM latency_samples
+QUALIFY ROW_NUMBER() OVER (PARTITION BY origin_region, provider
+                           ORDER BY sampled_at DESC, metric_id DESC, anomaly_score DESC, latency_ms DESC) = 1
+"""
+
+REGION_LATEST_ANOMALY_SQL = f"""
+SELECT r.region_id, r.provider, r.region_code, r.display_name, r.lat, r.lon,
+       COALESCE(a.anomaly_score, 0.0) AS anomaly_score, a.sampled_at
+FROM cloud_regions r LEFT JOIN ({LATEST_ANOMALY_SQL}) a
+  ON a.provider = r.provider AND a.origin_region = r.region_code
+"""
+
+CABLE_LATEST_STATUS_SQL = """
+SELECT c.cable_id, COALESCE(l.status, 'active') AS status, l.incident_id
+FROM cable_systems c LEFT JOIN (
+  SELECT cable_id, status, incident_id FROM cable_incidents
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY cable_id ORDER BY detected_at DESC, incident_id DESC) = 1
+) l ON l.cable_id = c.cable_id
+"""
+
+CABLE_ENDPOINTS_SQL = f"""
+WITH ends AS (
+  SELECT cable_id, MIN(landing_id) AS s_id, MAX(landing_id) AS t_id FROM landing_stations GROUP BY cable_id)
+SELECT c.cable_id, c.cable_name, e.s_id AS source_landing_id, s.lat AS source_lat, s.lon AS source_lon,
+       e.t_id AS target_landing_id, t.lat AS target_lat, t.lon AS target_lon, st.status
+FROM cable_systems c JOIN ends e ON e.cable_id = c.cable_id
+JOIN landing_stations s ON s.landing_id = e.s_id JOIN landing_stations t ON t.landing_id = e.t_id
+JOIN ({CABLE_LATEST_STATUS_SQL}) st ON st.cable_id = c.cable_id
+"""
+
+CABLE_ROUTE_POINTS_SQL = """
+SELECT cable_id, CAST(p.i - 1 AS INTEGER) AS point_index, route[p.i].lon AS lon, route[p.i].lat AS lat
+FROM cable_systems, LATERAL generate_series(1, len(route)) AS p(i)
+"""
+
+ENRICH_ZONE_ANOMALY_SQL = """
+SELECT i.incident_id, i.cable_id, i.zone, l.metric_id, COALESCE(l.anomaly_score, 0.0) AS anomaly_score
+FROM cable_incidents i LEFT JOIN latency_samples l ON l.origin_region = i.zone
+"""
+
+
+def _gate_sql(table: str, rules: dict[str, str]) -> str:
+    counts = ", ".join(f"COUNT(*) FILTER (WHERE {cond}) AS {name}" for name, cond in rules.items())
+    total = " + ".join(rules)
+    rows = "\nUNION ALL\n".join(f"SELECT '{n}' AS rule, {n} AS violations, ({total}) = 0 AS batch_passes FROM c"
+                                for n in rules)
+    return f"WITH c AS (SELECT {counts} FROM {table})\n{rows}"
+
+
+INCIDENT_GATE_SQL = _gate_sql("cable_incidents", {
+    "cable_id_present": "cable_id IS NULL",
+    "fault_type_valid": "COALESCE(fault_type NOT IN ('anchor_drag', 'seismic_activity', 'fishing_trawler', "
+                        "'suspected_sabotage', 'shark_bite', 'equipment_failure', 'unknown'), true)",
+    "status_valid": "COALESCE(status NOT IN ('active', 'degraded', 'cut', 'under_repair', 'planned'), true)",
+    "lat_range": "lat IS NULL OR isnan(lat) OR lat < -90 OR lat > 90",
+    "lon_range": "lon IS NULL OR isnan(lon) OR lon < -180 OR lon > 180",
+    "repair_days_range": "estimated_repair_days IS NOT NULL AND (estimated_repair_days < 0 OR estimated_repair_days > 365)",
+})
+
+LATENCY_GATE_SQL = _gate_sql("latency_samples", {
+    "provider_valid": "COALESCE(provider NOT IN ('aws', 'azure', 'gcp', 'oci'), true)",
+    "origin_present": "origin_region IS NULL",
+    "destination_present": "destination_region IS NULL",
+    "latency_range": "latency_ms IS NULL OR isnan(latency_ms) OR latency_ms < 0",
+    "baseline_range": "baseline_latency_ms IS NULL OR isnan(baseline_latency_ms) OR baseline_latency_ms < 0",
+    "loss_range": "packet_loss_pct IS NULL OR isnan(packet_loss_pct) OR packet_loss_pct < 0 OR packet_loss_pct > 100",
+    "anomaly_range": "anomaly_score IS NULL OR isnan(anomaly_score) OR anomaly_score < 0 OR anomaly_score > 1",
+})
+
+_CLIP = "GREATEST(0.0, LEAST(1.0, {x}))"
+_P = (f"0.30 * {_CLIP.format(x='COALESCE(wave_height_m, 0.0) / 4.0')} "
+      f"+ 0.30 * {_CLIP.format(x='COALESCE(wind_gust_kmh, 0.0) / 80.0')} "
+      f"+ 0.20 * {_CLIP.format(x='COALESCE(wind_speed_kmh, 0.0) / 60.0')} "
+      f"+ CASE WHEN COALESCE(precipitation_mm, 0.0) > 5 THEN 0.20 ELSE 0.0 END")
+_PROB = f"FLOOR({_CLIP.format(x=_P)} * 1000.0 + 0.5) / 1000.0"
+_DELAY = "(COALESCE(wave_height_m, 0.0) > 2.5 OR COALESCE(wind_gust_kmh, 0.0) > 60)"
+
+WEATHER_SIGNAL_RECOMPUTE_SQL = f"""
+SELECT sample_id, CAST({_PROB} AS DOUBLE) AS computed_probability, {_DELAY} AS computed_delayed,
+       (CAST({_PROB} AS DOUBLE) = weather_fault_probability AND {_DELAY} = repair_vessel_delayed) AS agrees
+FROM (SELECT DISTINCT ON (sample_id) * FROM weather_samples)
+"""
+
+_TIER = ("CASE WHEN regexp_matches(lower(title), 'cut|severed|severance|sabotage|sever') THEN 4 "
+         "WHEN regexp_matches(lower(title), 'anchor|trawler|damage|fault|outage|drone|mine') THEN 3 "
+         "WHEN regexp_matches(lower(title), 'tension|military|exercise|drill|monitor|degrad') THEN 2 ELSE 0 END")
+_BASE = ("CASE severity WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 WHEN 'critical' THEN 4 "
+         "ELSE 2 END")
+
+HEADLINE_SEVERITY_SQL = f"""
+SELECT news_id, CASE GREATEST({_BASE}, {_TIER}) WHEN 1 THEN 'low' WHEN 2 THEN 'medium' WHEN 3 THEN 'high'
+                     ELSE 'critical' END AS severity
+FROM news_signals
+"""
+
+HEADLINE_KEYWORDS_SQL = """
+SELECT news_id, list_filter(['cut', 'severed', 'severance', 'sabotage', 'anchor', 'trawler', 'seismic', 'outage',
+                             'houthi', 'red sea', 'baltic', 'taiwan', 'malacca', 'cable', 'drone', 'mine'],
+                            lambda k: contains(lower(title), k)) AS keywords
+FROM news_signals
+"""
+
+LATENCY_DELTA_PCT_SQL = """
+SELECT metric_id, sampled_at,
+       CASE WHEN baseline_latency_ms = 0 THEN 0.0
+            ELSE (latency_ms - baseline_latency_ms) / baseline_latency_ms * 100.0 END AS latency_delta_pct
+FROM latency_samples
+"""
+
+INCIDENT_HEAT_POINTS_SQL = f"""
+SELECT incident_id, lat, lon,
+       CASE status WHEN 'cut' THEN 1.0 WHEN 'under_repair' THEN 0.8 WHEN 'degraded' THEN 0.5 END AS heat_weight,
+       CAST(CASE WHEN status = 'cut' THEN 9 ELSE 6 END AS INTEGER) AS marker_radius,
+       cable_id || '=' || status AS label
+FROM cable_incidents WHERE {_ACTIVE}
+"""
+
+REGION_MARKERS_SQL = f"""
+SELECT region_id, provider, lat, lon, anomaly_score, 6.0 + 12.0 * anomaly_score AS marker_radius
+FROM ({REGION_LATEST_ANOMALY_SQL}) r
+"""
+
+ZONE_RISK_OVERVIEW_SQL = f"""
+WITH zones AS (SELECT unnest(['red_sea_bab_el_mandeb', 'baltic_sea', 'taiwan_luzon_strait',
+                              'malacca_singapore_strait', 'west_africa_coast', 'egypt_land_bridge', 'other']) AS zone),
+listed AS (SELECT zone, COUNT(*) AS n FROM cable_systems GROUP BY zone),
+faults AS (SELECT zone, COUNT(*) FILTER (WHERE {_ACTIVE}) AS a, COUNT(*) FILTER (WHERE status = 'cut') AS c
+           FROM cable_incidents GROUP BY zone),
+wz AS (SELECT zone, MAX(weather_fault_probability) AS s, BOOL_OR(repair_vessel_delayed) AS d
+       FROM weather_samples GROUP BY zone),
+lw AS (SELECT zone, weather_fault_probability AS p FROM weather_samples
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY zone ORDER BY sampled_at DESC, sample_id DESC) = 1),
+nz AS ({ZONE_NEWS_SCORE_SQL})
+SELECT z.zone, COALESCE(listed.n, 0) AS listed_cables, COALESCE(faults.a, 0) AS active_incidents,
+       COALESCE(faults.c, 0) AS cuts, COALESCE(wz.s, 0.0) AS weather_score, COALESCE(wz.d, false) AS repair_delayed,
+       lw.p AS latest_fault_probability, COALESCE(nz.news_score, 0.0) AS news_score, nz.max_news_severity
+FROM zones z LEFT JOIN listed USING (zone) LEFT JOIN faults USING (zone) LEFT JOIN wz USING (zone)
+LEFT JOIN lw USING (zone) LEFT JOIN nz USING (zone)
+"""
+
+CABLE_STATUS_BOARD_SQL = f"""
+WITH ends AS (SELECT DISTINCT cable_id FROM landing_stations)
+SELECT st.cable_id, st.status,
+       (SELECT COUNT(*) FROM cable_incidents i WHERE i.cable_id = st.cable_id AND i.{_ACTIVE}) AS active_incident_count,
+       sc.composite_score, (e.cable_id IS NOT NULL) AS has_endpoints
+FROM ({CABLE_LATEST_STATUS_SQL}) st
+LEFT JOIN ({CABLE_RISK_SCORES_SQL}) sc ON sc.cable_id = st.cable_id
+LEFT JOIN ends e ON e.cable_id = st.cable_id
+"""
