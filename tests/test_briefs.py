@@ -114,3 +114,23 @@ def test_context_lines(spark):
     pos = [req[0]["prompt"].index(line) for line in req[0]["context_lines"]]
     assert pos == sorted(pos)
     assert context.brief_request(spark, inc.where("status = 'active'"), w, n).count() == 0
+
+
+def test_generate_briefs_calls_client_per_prompt(spark):
+    from tidewatch.plans.briefs import generate_briefs
+
+    prompts = spark.createDataFrame([("q1", "alpha"), ("q2", "boom"), ("q3", "gamma")], "request_id string, prompt string")
+
+    def make_client():
+        # A stand-in for a hosted model, made up for the test: echoes the prompt, fails on "boom".
+        def call(prompt):
+            if prompt == "boom":
+                raise RuntimeError("endpoint down")
+            return json.dumps({"headline": prompt})
+        return call
+
+    rows = {r["request_id"]: r for r in generate_briefs(prompts.repartition(2), make_client, "stub-model").collect()}
+    assert set(rows) == {"q1", "q2", "q3"}
+    assert json.loads(rows["q1"]["response_text"]) == {"headline": "alpha"}
+    assert rows["q2"]["response_text"] == ""
+    assert all(r["model"] == "stub-model" and r["received_at"] is not None for r in rows.values())
