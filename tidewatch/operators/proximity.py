@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
+from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.operators.latest import is_active
 
 _NEIGHBOURS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
@@ -54,7 +55,8 @@ def incident_region_pairs(incidents: DataFrame, regions: DataFrame, radius_km: f
 
     Incidents of any status take part.  ``radius_km=None`` pairs everything.
     The region side is the one expanded to neighbouring cubes; the incident
-    side is read once.
+    side is read once and, while the expanded region side stays under the
+    counted broadcast bound, never shuffled.
     """
     edge = _cube_edge(radius_km)
     inc = with_cube(
@@ -68,7 +70,7 @@ def incident_region_pairs(incidents: DataFrame, regions: DataFrame, radius_km: f
         "region_lat", "region_lon", edge,
     )
     dist = haversine_km(F.col("incident_lat"), F.col("incident_lon"), F.col("region_lat"), F.col("region_lon"))
-    pairs = inc.join(reg, on=["_cx", "_cy", "_cz"], how="inner").withColumn("distance_km", dist)
+    pairs = inc.join(broadcast_if_small(reg), on=["_cx", "_cy", "_cz"], how="inner").withColumn("distance_km", dist)
     if radius_km is not None:
         pairs = pairs.where(F.col("distance_km") <= F.lit(float(radius_km)))
     return pairs.select("incident_id", "cable_id", "status", "incident_lat", "incident_lon", "region_id",

@@ -103,7 +103,13 @@ class IngestCycle:
 
 
 class SignalCycle:
-    """Forecast, marine and RSS responses -> weather store, news store, cable scores."""
+    """Forecast, marine and RSS responses -> weather store, news store, cable scores.
+
+    Raw weather responses are kept partitioned by (cycle, batch); a micro-batch
+    recomputes only the (cycle, zone) samples it touched, from every response
+    of those pairs seen so far, so a late duplicate changes exactly what the
+    batch job would.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, cables: DataFrame, incidents_df: DataFrame,
                  base_weather: DataFrame, base_news: DataFrame, as_of: datetime = DEFAULT_AS_OF):
@@ -114,17 +120,13 @@ class SignalCycle:
         self.as_of = as_of
         self.news_log = KeyedLog(spark, f"{self.out}/news_candidates", "link",
                                  ["cycle_id", "watch_pos", "entry_pos", "response_id"], latest_wins=False)
-
-    def weather_responses(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.out}/weather_responses")
+        self.weather_log = KeyedLog(spark, f"{self.out}/weather_samples", "sample_id", ["_batch"])
 
     def added_weather(self) -> DataFrame:
-        """Samples from every landed forecast/marine pair, minus ids already in the base store."""
-        raw = self.weather_responses()
-        if raw is None:
-            return weather.as_stored_weather(
-                weather.weather_samples_from_responses(self.spark.createDataFrame([], SCHEMAS["feed_responses"])))
-        samples = weather.weather_samples_from_responses(raw.drop("batch_id"))
+        """Current samples from landed forecast/marine pairs, minus ids already in the base store."""
+        samples = self.weather_log.updates()
+        if samples is None:
+            return self.spark.createDataFrame([], SCHEMAS["weather_samples"])
         fresh = samples.join(self.base_weather.select("sample_id").distinct(), "sample_id", "left_anti")
         return weather.as_stored_weather(fresh)
 
@@ -142,8 +144,16 @@ class SignalCycle:
         return scoring.cable_risk_scores(self.cables, self.incidents_df, all_weather, all_news, self.as_of)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("feed").isin("forecast", "marine")).write.mode("overwrite").parquet(
-            f"{self.out}/weather_responses/batch_id={batch_id}")
+        raw_path = f"{self.out}/weather_responses"
+        kinds = batch.where(F.col("feed").isin("forecast", "marine")).withColumn("batch_id", F.lit(batch_id))
+        (kinds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("cycle_id", "batch_id").parquet(raw_path))
+        touched = kinds.select("cycle_id", "request_key").distinct()
+        seen = _read_or_none(self.spark, raw_path)
+        if seen is not None:
+            pairs = seen.drop("batch_id").join(touched, ["cycle_id", "request_key"], "left_semi")
+            samples = weather.weather_samples_from_responses(pairs).withColumn("_batch", F.lit(batch_id))
+            self.weather_log.write_batch(batch_id, samples)
         items = rss.parse_rss_items(batch.where(F.col("feed") == "rss"))
         self.news_log.write_batch(batch_id, rss.first_per_link(items))
         self.scores().write.mode("overwrite").parquet(f"{self.out}/cable_risk_scores/batch_id={batch_id}")
