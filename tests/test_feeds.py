@@ -171,3 +171,20 @@ def test_weather_pairs(spark):
     assert (w["sample_lat"], w["sample_lon"]) == (6.5, 3.4)
     b = rows[(1, "baltic_sea")]
     assert b["weather_fault_probability"] == 0.0 and b["wind_speed_kmh"] == 0.0
+
+
+def test_weather_sample_rules(spark):
+    fc_bad = {"latitude": 95.0, "longitude": 3.4, "current": {"wind_speed_10m": -3}}
+    mr = {"current": {"wave_height": 1.0}}
+    df = B.responses(spark, [(1, 1, "forecast", "baltic_sea", json.dumps(fc_bad)),
+                             (2, 1, "marine", "baltic_sea", json.dumps(mr))])
+    rows = weather.weather_sample_errors(weather.weather_samples_from_responses(df)).collect()
+    assert rows[0]["errors"] == ["sample_lat", "wind_speed_kmh"]
+
+
+def test_rss_summary_is_cut(spark):
+    long_text = "word " * 200
+    df = B.responses(spark, [(10, 3, "rss", "bab el mandeb subsea link",
+                              rss_body([{"title": "T", "link": "https://t/1", "description": long_text}]))])
+    payload = json.loads(rss.parse_rss_items(df).first()["raw_payload"])
+    assert len(payload["summary"]) == 500 and payload["title"] == "T"

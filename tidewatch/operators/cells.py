@@ -74,3 +74,8 @@ def risk_cells(incidents: DataFrame, resolution: int = 3, as_of: datetime = DEFA
         F.lit(0.0).alias("avg_anomaly_score"), "affected_cable_ids",
         F.lit(as_of).cast("timestamp").alias("computed_at"),
     )
+
+
+def risk_cells_view(cells_table: DataFrame) -> DataFrame:
+    """The columns a map reads from the cell table: cell, count, anomaly and worst level."""
+    return cells_table.select("cell_id", "incident_count", "avg_anomaly_score", "max_risk_level")

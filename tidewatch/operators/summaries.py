@@ -52,6 +52,12 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
+def list_quarantine(rejects: DataFrame, n: int | None = None) -> DataFrame:
+    """Rejects newest first (ties by feed, reason and payload), optionally only the first ``n``."""
+    ordered = rejects.orderBy(F.desc("quarantined_at"), "feed", "reason", "payload")
+    return ordered.limit(n) if n is not None else ordered
+
+
 def zone_risk_overview(spark: SparkSession, cables: DataFrame, incidents: DataFrame,
                        weather: DataFrame, news: DataFrame) -> DataFrame:
     """One row per risk zone: listed cables, active faults and cuts, all-time weather and

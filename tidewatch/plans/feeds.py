@@ -148,15 +148,25 @@ def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
 
 
 def new_weather_samples(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Scored samples of the batch whose sample id is not stored yet."""
-    samples = weather.weather_samples_from_responses(raw)
+    """Scored samples of the batch whose sample id is not stored yet, with their rule ``errors``."""
+    samples = weather.weather_sample_errors(weather.weather_samples_from_responses(raw))
     return samples.join(stored.select("sample_id").distinct(), on="sample_id", how="left_anti").select(*samples.columns)
 
 
+def weather_rejects(samples: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantine rows for samples that break the weather rules."""
+    return samples.where(F.size("errors") > 0).select(
+        F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit("weather").alias("feed"),
+        F.array_join("errors", ";").alias("reason"), F.col("raw_payload").alias("payload"),
+    )
+
+
 def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append one scored sample per zone and cycle to the weather store, then rescore cables."""
     t = Tables(spark, tables_dir)
-    added = store.write(new_weather_samples(t.feed_responses, t.weather_samples), new_run_dir(spark, "weather_samples"))
+    checked = store.write(new_weather_samples(t.feed_responses, t.weather_samples), new_run_dir(spark, "weather_batches"))
+    append_quarantine(spark, weather_rejects(checked, as_of))
+    added = store.write(checked.where(F.size("errors") == 0).drop("errors"), new_run_dir(spark, "weather_samples"))
     all_weather = t.weather_samples.unionByName(weather.as_stored_weather(added))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, all_weather,
                                                           t.news_signals, as_of))

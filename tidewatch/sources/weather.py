@@ -60,6 +60,31 @@ def weather_samples_from_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def weather_sample_errors(samples: DataFrame) -> DataFrame:
+    """Add ``errors`` (rule codes; empty when valid) to computed weather samples.
+
+    A stored sample needs a zone, a position in range, a time, measurements
+    that are not negative and a probability in [0, 1].
+    """
+    def bad_range(c, lo, hi=None):
+        cond = F.col(c).isNull() | F.isnan(c) | (F.col(c) < lo)
+        return cond | (F.col(c) > hi) if hi is not None else cond
+
+    rules = [
+        ("zone", F.col("zone").isNull()),
+        ("sample_lat", bad_range("sample_lat", -90.0, 90.0)),
+        ("sample_lon", bad_range("sample_lon", -180.0, 180.0)),
+        ("sampled_at", F.col("sampled_at").isNull()),
+        ("wind_speed_kmh", bad_range("wind_speed_kmh", 0.0)),
+        ("wind_gust_kmh", bad_range("wind_gust_kmh", 0.0)),
+        ("wave_height_m", bad_range("wave_height_m", 0.0)),
+        ("precipitation_mm", bad_range("precipitation_mm", 0.0)),
+        ("weather_fault_probability", bad_range("weather_fault_probability", 0.0, 1.0)),
+    ]
+    errors = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(code)) for code, cond in rules]))
+    return samples.withColumn("errors", errors)
+
+
 def as_stored_weather(samples: DataFrame) -> DataFrame:
     """Samples in the stored weather table layout (no cable assignment)."""
     return samples.select(

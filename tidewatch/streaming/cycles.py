@@ -152,7 +152,8 @@ class SignalCycle:
         seen = _read_or_none(self.spark, raw_path)
         if seen is not None:
             pairs = seen.drop("batch_id").join(touched, ["cycle_id", "request_key"], "left_semi")
-            samples = weather.weather_samples_from_responses(pairs).withColumn("_batch", F.lit(batch_id))
+            samples = (weather.weather_sample_errors(weather.weather_samples_from_responses(pairs))
+                       .where(F.size("errors") == 0).drop("errors").withColumn("_batch", F.lit(batch_id)))
             self.weather_log.write_batch(batch_id, samples)
         items = rss.parse_rss_items(batch.where(F.col("feed") == "rss"))
         self.news_log.write_batch(batch_id, rss.first_per_link(items))
