@@ -136,3 +136,21 @@ def test_hex_cell_is_nearest_centre(spark):
             nx = size * (math.sqrt(3) * (q + dq) + math.sqrt(3) / 2 * (rr + dr))
             ny = size * 1.5 * (rr + dr)
             assert best <= math.hypot(x - nx, y - ny) + 1e-6
+
+
+def test_reported_vessel_check(spark):
+    inc = B.incidents(spark, [
+        dict(incident_id="i1", cable_id="c", lat=10.0, lon=40.0,
+             vessel_correlations=[("111111111", "A", "XX", 2.0, True), ("222222222", "B", "XX", 5.0, False)]),
+        dict(incident_id="i2", cable_id="c", lat=-10.0, lon=-40.0),
+    ])
+    near = spark.createDataFrame([("i1", "111111111", "A", "XX", 1.5, False), ("i2", "333333333", None, "XX", 9.0, True)],
+                                 "incident_id string, mmsi string, vessel_name string, flag_state string, "
+                                 "distance_to_fault_km double, is_flagged_shadow_fleet boolean")
+    rows = {(r["incident_id"], r["mmsi"]): r for r in proximity.reported_vessel_check(inc, near).collect()}
+    assert set(rows) == {("i1", "111111111"), ("i1", "222222222"), ("i2", "333333333")}
+    a = rows[("i1", "111111111")]
+    assert a["reported"] and a["seen"] and a["reported_km"] == 2.0 and a["seen_km"] == 1.5
+    assert a["shadow_flag_agrees"] is False
+    assert rows[("i1", "222222222")]["seen"] is False and rows[("i1", "222222222")]["shadow_flag_agrees"] is None
+    assert rows[("i2", "333333333")]["reported"] is False

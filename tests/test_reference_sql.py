@@ -48,6 +48,7 @@ CASES = {
     "incident_region_proximity": (geo.incident_region_proximity, geo.INCIDENT_REGION_PROXIMITY_SQL),
     "vessels_near_faults": (geo.vessels_near_faults, geo.VESSELS_NEAR_FAULTS_SQL),
     "shadow_fleet_near_faults": (geo.shadow_fleet_near_faults, geo.SHADOW_FLEET_NEAR_FAULTS_SQL),
+    "reported_vessel_check": (geo.reported_vessel_check, geo.REPORTED_VESSEL_CHECK_SQL),
     "region_risk_exposure": (geo.region_risk_exposure, geo.REGION_RISK_EXPOSURE_SQL),
     "provider_exposure_summary": (geo.provider_exposure_summary, geo.PROVIDER_EXPOSURE_SUMMARY_SQL),
     "latency_retention_prune": (maintenance.latency_retention_prune, maintenance.LATENCY_RETENTION_PRUNE_SQL),

@@ -171,3 +171,32 @@ def provider_exposure_summary(exposure: DataFrame, regions: DataFrame) -> DataFr
         F.coalesce(F.col("total_regions"), F.lit(0)).cast("bigint").alias("total_regions"),
         "max_composite_score", "exposed_region_ids",
     )
+
+
+def reported_vessel_check(incidents: DataFrame, near: DataFrame) -> DataFrame:
+    """Reported vessel correlations checked against vessels seen near each fault.
+
+    One row per (incident, MMSI) that the incident reports or that the
+    position table shows near the fault: ``reported`` and ``seen`` flags, the
+    reported and the measured distance, and whether the two agree on the
+    shadow-fleet flag.  A full outer join on (incident, MMSI); the reported
+    list is exploded first so both sides are keyed the same way.
+    """
+    reported = incidents.select("incident_id", F.explode("vessel_correlations").alias("v")).groupBy(
+        "incident_id", F.col("v.mmsi").alias("mmsi")
+    ).agg(
+        F.min("v.distance_to_fault_km").alias("reported_km"),
+        F.coalesce(F.bool_or("v.is_flagged_shadow_fleet"), F.lit(False)).alias("_rflag"),
+        F.lit(True).alias("_r"),
+    )
+    seen = near.select("incident_id", "mmsi", F.col("distance_to_fault_km").alias("seen_km"),
+                       F.col("is_flagged_shadow_fleet").alias("_sflag"), F.lit(True).alias("_s"))
+    both = reported.join(seen, on=["incident_id", "mmsi"], how="full_outer")
+    return both.select(
+        "incident_id", "mmsi",
+        F.col("_r").isNotNull().alias("reported"),
+        F.col("_s").isNotNull().alias("seen"),
+        "reported_km", "seen_km",
+        F.when(F.col("_r").isNotNull() & F.col("_s").isNotNull(),
+               F.col("_rflag") == F.col("_sflag")).alias("shadow_flag_agrees"),
+    )

@@ -32,6 +32,14 @@ def shadow_fleet_near_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity.shadow_fleet_near_faults(t.cable_incidents, near)
 
 
+def reported_vessel_check(spark: SparkSession, tables_dir: str, radius_km: float = 50.0,
+                          lookback_hours: float = 72.0) -> DataFrame:
+    """Vessels each incident reports versus vessels the position table shows near the fault."""
+    t = Tables(spark, tables_dir)
+    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions, radius_km, lookback_hours)
+    return proximity.reported_vessel_check(t.cable_incidents, near)
+
+
 def _exposure(t: Tables, radius_km: float | None, as_of: datetime) -> DataFrame:
     pairs = proximity.incident_region_pairs(t.cable_incidents, t.cloud_regions, radius_km)
     scores = scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples, t.news_signals, as_of)
@@ -131,3 +139,17 @@ SELECT e.provider, COUNT(*) AS exposed_regions,
        MAX(e.max_composite_score) AS max_composite_score, list_sort(list(e.region_id)) AS exposed_region_ids
 FROM ({REGION_RISK_EXPOSURE_SQL}) e GROUP BY e.provider
 """
+
+REPORTED_VESSEL_CHECK_SQL = f"""
+WITH rep AS (
+  SELECT incident_id, v.mmsi AS mmsi, MIN(v.distance_to_fault_km) AS reported_km,
+         COALESCE(BOOL_OR(v.is_flagged_shadow_fleet), false) AS rflag
+  FROM (SELECT incident_id, UNNEST(vessel_correlations) AS v FROM cable_incidents) GROUP BY incident_id, v.mmsi),
+seen AS ({VESSELS_NEAR_FAULTS_SQL})
+SELECT COALESCE(r.incident_id, s.incident_id) AS incident_id, COALESCE(r.mmsi, s.mmsi) AS mmsi,
+       r.incident_id IS NOT NULL AS reported, s.incident_id IS NOT NULL AS seen,
+       r.reported_km, s.distance_to_fault_km AS seen_km,
+       CASE WHEN r.incident_id IS NOT NULL AND s.incident_id IS NOT NULL
+            THEN r.rflag = s.is_flagged_shadow_fleet END AS shadow_flag_agrees
+FROM rep r FULL OUTER JOIN seen s ON r.incident_id = s.incident_id AND r.mmsi = s.mmsi
+"""
