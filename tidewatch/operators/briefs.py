@@ -13,6 +13,8 @@ that was actually called, whatever the reply claims.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +67,9 @@ def _checks(m: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def decode_replies(replies: DataFrame) -> DataFrame:
-    """Every model reply with ``valid``, ``errors`` and the typed brief fields (null when rejected)."""
-    parsed = replies.withColumn("_m", V.as_object(F.try_parse_json(F.col("response_text"))))
+@functools.lru_cache(maxsize=1)
+def _decoded_columns() -> tuple[Column, tuple[Column, ...]]:
+    """The ``errors`` expression and output columns, built once per process."""
     m = F.col("_m")
     errors = F.when(m.isNull(), F.array(F.lit("not_json_object"))).otherwise(
         F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)) for code, ok in _checks(m)]))
@@ -86,8 +88,9 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         V.string_value(V.as_object(a)["rationale"]).alias("rationale"),
     ))
     given_id = V.uuid_text(V.string_value(m["brief_id"]))
-    return parsed.withColumn("errors", errors).select(
-        "request_id", "model", "received_at", "response_text", valid.alias("valid"), "errors",
+    outputs = (
+        F.col("request_id"), F.col("model"), F.col("received_at"), F.col("response_text"), valid.alias("valid"),
+        F.col("errors"),
         ok(F.coalesce(given_id, V.derived_uuid(F.lit("brief"), F.col("request_id"), F.col("received_at"),
                                                F.col("model")))).alias("brief_id"),
         ok(F.col("received_at")).alias("generated_at"),
@@ -104,6 +107,14 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         ok(F.col("model")).alias("model_version"),
         ok(set_json_key(F.col("response_text"), "model_version", F.col("model"))).alias("raw_llm_response"),
     )
+    return errors, outputs
+
+
+def decode_replies(replies: DataFrame) -> DataFrame:
+    """Every model reply with ``valid``, ``errors`` and the typed brief fields (null when rejected)."""
+    errors, outputs = _decoded_columns()
+    parsed = replies.withColumn("_m", V.as_object(F.try_parse_json(F.col("response_text"))))
+    return parsed.withColumn("errors", errors).select(*outputs)
 
 
 BRIEF_COLUMNS = [

@@ -63,8 +63,7 @@ def provider_exposure_summary(spark: SparkSession, tables_dir: str, radius_km: f
 def refresh_risk_cells(spark: SparkSession, incidents: DataFrame, resolution: int = 3,
                        as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, int]:
     """Rebuild the risk-cell table; return the written table and its row count."""
-    written = store.write(cells.risk_cells(incidents, resolution, as_of), new_run_dir(spark, "risk_cells"))
-    return written, written.count()
+    return store.write_counted(cells.risk_cells(incidents, resolution, as_of), new_run_dir(spark, "risk_cells"))
 
 
 def risk_cell_refresh(spark: SparkSession, tables_dir: str, resolution: int = 3,

@@ -20,8 +20,7 @@ def _scores(t: Tables, as_of: datetime) -> DataFrame:
 
 def refresh_cable_scores(spark: SparkSession, scores: DataFrame) -> tuple[DataFrame, int]:
     """Rebuild the cable score table from ``scores``; return the written table and its row count."""
-    written = store.write(scores, new_run_dir(spark, "cable_risk_scores"))
-    return written, written.count()
+    return store.write_counted(scores, new_run_dir(spark, "cable_risk_scores"))
 
 
 def cable_risk_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -16,6 +16,8 @@ Unicode white space.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +72,16 @@ def _checks(m: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def decode_incident_items(responses: DataFrame) -> DataFrame:
-    """Every incident item of the successful incident responses, validated and typed.
+@functools.lru_cache(maxsize=1)
+def _decoded_columns() -> tuple[Column, tuple[Column, ...]]:
+    """The ``errors`` expression and the output columns of the decoder.
 
-    Columns: the response columns (without body), ``item_pos``, ``valid``,
-    ``errors``, ``payload`` (the item as JSON text, or the body for position
-    0) and the stored incident columns (null for invalid items).
+    They depend only on column names, so they are built once per process:
+    building these trees costs thousands of calls into the JVM.
     """
-    items = json_items(successful(responses, "incidents")).withColumn("_m", V.as_object(F.col("item")))
     m = F.col("_m")
-    checks = _checks(m)
     errors = F.when(m.isNull(), F.array(F.lit("not_object"))).otherwise(
-        F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)) for code, ok in checks]))
+        F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)) for code, ok in _checks(m)]))
     )
     errors = F.when(F.col("item_pos") == 0, F.array(F.lit("not_a_json_array"))).otherwise(errors)
     loc = V.as_object(m["fault_location"])
@@ -93,9 +93,9 @@ def decode_incident_items(responses: DataFrame) -> DataFrame:
     def ok(c: Column) -> Column:
         return F.when(valid, c)
 
-    decoded = items.withColumn("errors", errors).select(
-        "response_id", "cycle_id", "feed", "request_key", "fetched_at", "http_status", "item_pos",
-        valid.alias("valid"), "errors",
+    outputs = (
+        F.col("response_id"), F.col("cycle_id"), F.col("feed"), F.col("request_key"), F.col("fetched_at"),
+        F.col("http_status"), F.col("item_pos"), valid.alias("valid"), F.col("errors"),
         F.when(F.col("item_pos") == 0, F.col("body")).otherwise(F.to_json(F.col("item"))).alias("payload"),
         ok(F.coalesce(given_id, V.derived_uuid(F.col("response_id"), F.col("item_pos")))).alias("incident_id"),
         ok(V.stripped_string(m["cable_id"])).alias("cable_id"),
@@ -109,10 +109,23 @@ def decode_incident_items(responses: DataFrame) -> DataFrame:
         ok(V.number_value(m["affected_segment_km"])).alias("affected_segment_km"),
         ok(V.stripped_string(m["repair_vessel_assigned"])).alias("repair_vessel_assigned"),
         ok(V.integer_value(m["estimated_repair_days"]).cast("int")).alias("estimated_repair_days"),
-        ok(F.coalesce(F.transform(vessels, vessel_struct), F.array().cast(f"array<{VESSEL_DDL}>"))).alias("vessel_correlations"),
+        ok(F.coalesce(F.transform(vessels, vessel_struct), F.array().cast(f"array<{VESSEL_DDL}>")))
+        .alias("vessel_correlations"),
         ok(F.coalesce(F.to_json(payload), F.lit("{}"))).alias("raw_source_payload"),
     )
-    return decoded
+    return errors, outputs
+
+
+def decode_incident_items(responses: DataFrame) -> DataFrame:
+    """Every incident item of the successful incident responses, validated and typed.
+
+    Columns: the response columns (without body), ``item_pos``, ``valid``,
+    ``errors``, ``payload`` (the item as JSON text, or the body for position
+    0) and the stored incident columns (null for invalid items).
+    """
+    errors, outputs = _decoded_columns()
+    items = json_items(successful(responses, "incidents")).withColumn("_m", V.as_object(F.col("item")))
+    return items.withColumn("errors", errors).select(*outputs)
 
 
 def scan_incident_feed(responses: DataFrame) -> DataFrame:

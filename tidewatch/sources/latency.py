@@ -12,6 +12,8 @@ UUID; derived deterministically when absent) and ``nearest_cable_id`` (text).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def _checks(m: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def decode_latency_items(responses: DataFrame) -> DataFrame:
-    """Every probe item of the successful latency responses, validated and typed."""
-    items = json_items(successful(responses, "latency")).withColumn("_m", V.as_object(F.col("item")))
+@functools.lru_cache(maxsize=1)
+def _decoded_columns() -> tuple[Column, tuple[Column, ...]]:
+    """The ``errors`` expression and output columns, built once per process (see incidents)."""
     m = F.col("_m")
     errors = F.when(F.col("item_pos") == 0, F.array(F.lit("not_a_json_array"))).otherwise(
         F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)) for code, ok in _checks(m)]))
@@ -68,8 +70,9 @@ def decode_latency_items(responses: DataFrame) -> DataFrame:
         return F.when(valid, c)
 
     given_id = V.uuid_text(V.string_value(m["metric_id"]))
-    return items.withColumn("errors", errors).select(
-        "response_id", "cycle_id", "feed", "request_key", "fetched_at", "item_pos", valid.alias("valid"), "errors",
+    outputs = (
+        F.col("response_id"), F.col("cycle_id"), F.col("feed"), F.col("request_key"), F.col("fetched_at"),
+        F.col("item_pos"), valid.alias("valid"), F.col("errors"),
         F.when(F.col("item_pos") == 0, F.col("body")).otherwise(F.to_json(F.col("item"))).alias("payload"),
         ok(F.coalesce(given_id, V.derived_uuid(F.col("response_id"), F.col("item_pos")))).alias("metric_id"),
         ok(_provider(m)).alias("provider"),
@@ -80,6 +83,14 @@ def decode_latency_items(responses: DataFrame) -> DataFrame:
           ("latency_ms", "baseline_latency_ms", "packet_loss_pct", "anomaly_score")],
         ok(V.string_value(m["nearest_cable_id"])).alias("nearest_cable_id"),
     )
+    return errors, outputs
+
+
+def decode_latency_items(responses: DataFrame) -> DataFrame:
+    """Every probe item of the successful latency responses, validated and typed."""
+    errors, outputs = _decoded_columns()
+    items = json_items(successful(responses, "latency")).withColumn("_m", V.as_object(F.col("item")))
+    return items.withColumn("errors", errors).select(*outputs)
 
 
 def scan_latency_feed(responses: DataFrame) -> DataFrame:

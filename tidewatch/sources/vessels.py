@@ -9,6 +9,8 @@ a boolean and defaults to false when absent or null.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,23 +60,32 @@ def vessel_struct(v: Column) -> Column:
     )
 
 
-def decode_vessel_items(responses: DataFrame) -> DataFrame:
-    """Every item of the successful vessel responses, validated, with payload and errors."""
-    items = json_items(successful(responses, "vessels"))
+@functools.lru_cache(maxsize=1)
+def _decoded_columns() -> tuple[Column, tuple[Column, ...]]:
+    """The ``errors`` expression and output columns, built once per process."""
     item = F.col("item")
     errors = F.when(F.col("item_pos") == 0, F.array(F.lit("not_a_json_array"))).otherwise(
         F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(code))
                                   for code, ok in vessel_checks(item)]))
     )
-    with_errors = items.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     rec = F.when(F.col("valid"), vessel_struct(item))
-    return with_errors.select(
-        "response_id", "cycle_id", "feed", "request_key", "fetched_at", "item_pos", "valid", "errors",
+    outputs = (
+        F.col("response_id"), F.col("cycle_id"), F.col("feed"), F.col("request_key"), F.col("fetched_at"),
+        F.col("item_pos"), F.col("valid"), F.col("errors"),
         F.when(F.col("item_pos") == 0, F.col("body")).otherwise(F.to_json(item)).alias("payload"),
         rec["mmsi"].alias("mmsi"), rec["vessel_name"].alias("vessel_name"), rec["flag_state"].alias("flag_state"),
         rec["distance_to_fault_km"].alias("distance_to_fault_km"),
         rec["is_flagged_shadow_fleet"].alias("is_flagged_shadow_fleet"),
     )
+    return errors, outputs
+
+
+def decode_vessel_items(responses: DataFrame) -> DataFrame:
+    """Every item of the successful vessel responses, validated, with payload and errors."""
+    errors, outputs = _decoded_columns()
+    items = json_items(successful(responses, "vessels"))
+    with_errors = items.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    return with_errors.select(*outputs)
 
 
 def scan_vessel_feed(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,14 @@ def write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Seque
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Overwrite ``path`` with ``df`` and return the written table and its row count.
+
+    The count is an observed metric of the write itself, so no second pass
+    over the data is needed.
+    """
+    obs = Observation("written_rows")
+    written = write(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
+    return written, int(obs.get["n"])
