@@ -23,6 +23,18 @@ def successful(responses: DataFrame, *feeds: str) -> DataFrame:
     return ok.where(F.col("feed").isin(*feeds)) if feeds else ok
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one partition per core.
+
+    A landed table stored as a few large row groups is read by a few tasks;
+    body parsing then runs on a few cores.  When the input has fewer
+    partitions than the default parallelism it is round-robin repartitioned
+    (a shuffle of the selected responses only); larger inputs are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def json_items(responses: DataFrame) -> DataFrame:
     """One row per element of each JSON-array body (``item_pos`` from 1).
 
@@ -30,7 +42,7 @@ def json_items(responses: DataFrame) -> DataFrame:
     gives one row with ``item_pos`` 0 and a null ``item``; an empty array
     gives no rows.
     """
-    parsed = responses.withColumn("_arr", as_array(F.try_parse_json(F.col("body"))))
+    parsed = spread(responses).withColumn("_arr", as_array(F.try_parse_json(F.col("body"))))
     entries = F.when(
         F.col("_arr").isNotNull(),
         F.transform(F.col("_arr"), lambda x, i: F.struct((i + 1).alias("pos"), x.alias("item"))),
