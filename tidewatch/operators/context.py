@@ -59,8 +59,10 @@ def utc_time_text(ts: Column) -> Column:
     )
 
 
-def incident_line(c=F.col) -> Column:
-    days = F.col("estimated_repair_days")
+def incident_line() -> Column:
+    """One prompt line for an incident row (see the module docstring for number rules)."""
+    c = F.col
+    days = c("estimated_repair_days")
     eta = F.when(days.isNull(), F.lit("unknown")).otherwise(F.concat(days.cast("string"), F.lit("d")))
     return F.concat(
         F.lit("- ["), text_or_none(c("zone")), F.lit("] "), text_or_none(c("cable_id")),

@@ -62,7 +62,7 @@ def zone_risk_overview(spark: SparkSession, cables: DataFrame, incidents: DataFr
                        weather: DataFrame, news: DataFrame) -> DataFrame:
     """One row per risk zone: listed cables, active faults and cuts, all-time weather and
     news scores, and the latest weather reading."""
-    zones = spark.createDataFrame([(z,) for z in ZONES], "zone string")
+    zones = spark.range(1).select(F.explode(F.array(*[F.lit(z) for z in ZONES])).alias("zone"))
     listed = cables.groupBy("zone").agg(F.count(F.lit(1)).alias("listed_cables"))
     faults = incidents.groupBy("zone").agg(
         F.count_if(is_active(F.col("status"))).alias("active_incidents"),

@@ -19,7 +19,9 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
 
     Written as an aggregation (``max_by`` over a struct) rather than a window
     so that partial aggregation runs before the shuffle and a hot key never
-    lands whole in one task.
+    lands whole in one task.  A struct-valued buffer has no hash-aggregate
+    path, so Spark sorts each input partition locally (spilling if needed);
+    the shuffle still carries at most one row per key per partition.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in df.columns if c not in keys]
