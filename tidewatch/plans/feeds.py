@@ -150,7 +150,7 @@ def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
 def new_weather_samples(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Scored samples of the batch whose sample id is not stored yet, with their rule ``errors``."""
     samples = weather.weather_sample_errors(weather.weather_samples_from_responses(raw))
-    return samples.join(stored.select("sample_id").distinct(), on="sample_id", how="left_anti").select(*samples.columns)
+    return store.insert_new(stored, samples, ["sample_id"]).select(*samples.columns)
 
 
 def weather_rejects(samples: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

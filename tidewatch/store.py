@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import broadcast_if_small
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
@@ -43,19 +45,27 @@ def replace_by_key(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Upsert: stored rows whose key is not in the batch, plus every batch row.
 
     The batch must already hold one row per key.  Stored rows keep their
-    multiplicity.  The anti join shuffles (or broadcasts, when adaptive
-    execution measures the batch keys as small) only the key column.
+    multiplicity.  When the batch's keys are few (counted), they are
+    broadcast and the stored table is streamed once without a shuffle;
+    otherwise both sides are shuffled on the key.
     """
-    keys = batch.select(key).distinct()
+    keys = broadcast_if_small(batch.select(key).distinct())
     kept = state.join(keys, on=key, how="left_anti")
     return kept.unionByName(batch.select(*state.columns))
 
 
 def insert_new(state: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose value in each of ``keys`` is absent from ``state``."""
+    """Rows of ``batch`` whose value in each of ``keys`` is absent from ``state``.
+
+    The stored keys that collide are found with a semi join against the
+    (counted, broadcast when small) batch keys, so the large stored table is
+    scanned once and never shuffled for a small batch.
+    """
     out = batch
     for k in keys:
-        out = out.join(state.select(k).distinct(), on=k, how="left_anti")
+        wanted = broadcast_if_small(batch.select(k).distinct())
+        present = state.select(k).join(wanted, on=k, how="left_semi").distinct()
+        out = out.join(present, on=k, how="left_anti")
     return out
 
 
