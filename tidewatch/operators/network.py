@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.operators.latest import cable_latest_status
 
 
@@ -45,13 +46,22 @@ def enrich_zone_anomaly(incidents: DataFrame, latency: DataFrame,
                         incident_key: str = "zone", latency_key: str = "origin_region") -> DataFrame:
     """Each incident with the anomaly scores of probes whose origin equals its zone.
 
-    Left join, one row per matching probe (no averaging); an incident with no
-    match gets one row with score 0.  The probe side is pruned to three
-    columns before the shuffle.
+    One row per matching probe (no averaging); an incident with no match gets
+    one row with score 0 and a null metric id.  Written as an inner join plus
+    an anti join rather than a left outer join: one origin region can hold a
+    large share of all probes, and adaptive execution can split a skewed
+    partition on either side of an inner join but not on the non-preserved
+    side of an outer join.  When the incident side is small (counted) it is
+    broadcast and the probes are streamed without a shuffle.
     """
     probes = latency.select(F.col(latency_key).alias("_k"), "metric_id", "anomaly_score")
     inc = incidents.select("incident_id", "cable_id", "zone", F.col(incident_key).alias("_k"))
-    return inc.join(probes, on="_k", how="left").select(
-        "incident_id", "cable_id", "zone", "metric_id",
-        F.coalesce(F.col("anomaly_score"), F.lit(0.0)).alias("anomaly_score"),
+    matched = probes.join(broadcast_if_small(inc), on="_k", how="inner")
+    probe_keys = probes.select("_k").distinct()
+    unmatched = inc.join(probe_keys, on="_k", how="left_anti").select(
+        "incident_id", "cable_id", "zone", F.lit(None).cast("string").alias("metric_id"),
+        F.lit(0.0).alias("anomaly_score"),
     )
+    return matched.select(
+        "incident_id", "cable_id", "zone", "metric_id", F.coalesce(F.col("anomaly_score"), F.lit(0.0)).alias("anomaly_score")
+    ).unionByName(unmatched)
