@@ -54,3 +54,18 @@ def test_stream_equals_batch_across_restart(spark, scratch_dir):
     assert got == {ID_A: "degraded", ID_B: "under_repair", "kept": "planned"}
     assert cycle.latency().count() == 1
     assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 1
+
+
+def test_keyed_log_merge_and_compaction(spark, scratch_dir):
+    from tidewatch.streaming.keyed_log import KeyedLog
+
+    base = spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("b", 2, 0)], "k string, v int, o int")
+    log = KeyedLog(spark, f"{scratch_dir}/log", "k", ["o"])
+    assert sorted(tuple(r) for r in log.merged(base).collect()) == [("a", 1, 0), ("b", 2, 0), ("b", 2, 0)]
+    log.write_batch(0, spark.createDataFrame([("a", 10, 5), ("c", 3, 1)], "k string, v int, o int"))
+    log.write_batch(1, spark.createDataFrame([("a", 11, 4)], "k string, v int, o int"))
+    log.write_batch(1, spark.createDataFrame([("a", 12, 4)], "k string, v int, o int"))
+    merged = sorted(tuple(r) for r in log.merged(base).collect())
+    assert merged == [("a", 10, 5), ("b", 2, 0), ("b", 2, 0), ("c", 3, 1)]
+    compacted = log.compact(base, f"{scratch_dir}/base-1")
+    assert sorted(tuple(r) for r in compacted.collect()) == merged

@@ -50,5 +50,15 @@ class KeyedLog:
         return store.replace_by_key(base.select(*cols), upd.select(*cols), self.key)
 
 
+    def compact(self, base: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Write the merged table to ``path`` as a new base and return it.
+
+        The caller then builds a new log over a fresh folder with the returned
+        base; the old base and log stay untouched, so a failed compaction
+        leaves the previous state readable.
+        """
+        return store.write(self.merged(base, columns), path)
+
+
 def order_key(*cols: str) -> Column:
     return F.struct(*[F.col(c) for c in cols])
