@@ -41,6 +41,7 @@ CASES = {
     "headline_severity": (reports.headline_severity, reports.HEADLINE_SEVERITY_SQL),
     "headline_keywords": (reports.headline_keywords, reports.HEADLINE_KEYWORDS_SQL),
     "latency_delta_pct": (reports.latency_delta_pct, reports.LATENCY_DELTA_PCT_SQL),
+    "latency_region_degradation": (reports.latency_region_degradation, reports.LATENCY_REGION_DEGRADATION_SQL),
     "incident_heat_points": (reports.incident_heat_points, reports.INCIDENT_HEAT_POINTS_SQL),
     "region_markers": (reports.region_markers, reports.REGION_MARKERS_SQL),
     "zone_risk_overview": (reports.zone_risk_overview, reports.ZONE_RISK_OVERVIEW_SQL),

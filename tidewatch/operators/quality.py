@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.catalog import FAULT_TYPES, PROVIDERS, STATUSES
+from tidewatch.catalog import DEFAULT_AS_OF, FAULT_TYPES, PROVIDERS, STATUSES
 from tidewatch.functions.scoring import latency_delta_pct, repair_vessel_delayed, weather_fault_probability
 from tidewatch.functions.text import headline_severity, matched_keywords
 
@@ -112,3 +114,33 @@ def latency_deltas(latency: DataFrame) -> DataFrame:
         "metric_id", "sampled_at",
         latency_delta_pct(F.col("latency_ms"), F.col("baseline_latency_ms")).alias("latency_delta_pct"),
     )
+
+
+def latency_region_degradation(latency: DataFrame, regions: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                               window_days: int = 90, threshold_pct: float = 20.0) -> DataFrame:
+    """Per origin region and provider, how degraded its probes were over the last ``window_days``.
+
+    Exact repeated rows count once.  ``degraded_probes`` are those whose
+    latency exceeds the baseline by more than ``threshold_pct`` percent (a
+    zero baseline counts as no change).  The window filter reaches the
+    Parquet scan; the duplicate removal and the per-region aggregation are
+    the only shuffles, and the aggregation is partial before its shuffle, so
+    a busy origin region does not sit in one task.  The region id is the
+    matching cloud region's (null for origins that match no region).
+    """
+    end = F.lit(as_of).cast("timestamp")
+    start = end - F.make_dt_interval(days=F.lit(window_days))
+    recent = latency.where((F.col("sampled_at") >= start) & (F.col("sampled_at") <= end)).dropDuplicates()
+    delta = latency_delta_pct(F.col("latency_ms"), F.col("baseline_latency_ms"))
+    agg = recent.groupBy("origin_region", "provider").agg(
+        F.count(F.lit(1)).alias("probes"),
+        F.count_if(delta > F.lit(float(threshold_pct))).alias("degraded_probes"),
+        F.avg(delta).alias("mean_delta_pct"),
+        F.max("anomaly_score").alias("max_anomaly_score"),
+    )
+    names = regions.select("region_id", "provider", F.col("region_code").alias("origin_region"))
+    return agg.join(names, on=["origin_region", "provider"], how="left").select(
+        "origin_region", "provider", "region_id", "probes", "degraded_probes",
+        (F.col("degraded_probes") / F.col("probes")).alias("degraded_share"),
+        "mean_delta_pct", "max_anomaly_score",
+    )

@@ -139,6 +139,13 @@ def cable_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.cable_arcs(network.cable_endpoints(t.cable_systems, t.landing_stations, t.cable_incidents))
 
 
+def latency_region_degradation(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                               window_days: int = 90, threshold_pct: float = 20.0) -> DataFrame:
+    """Share of recent probes per origin region whose latency exceeded baseline by the threshold."""
+    t = Tables(spark, tables_dir)
+    return quality.latency_region_degradation(t.latency_samples, t.cloud_regions, as_of, window_days, threshold_pct)
+
+
 def zone_risk_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per risk zone combining faults, weather and news."""
     t = Tables(spark, tables_dir)
@@ -365,3 +372,20 @@ FROM ({CABLE_LATEST_STATUS_SQL}) st
 LEFT JOIN ({CABLE_RISK_SCORES_SQL}) sc ON sc.cable_id = st.cable_id
 LEFT JOIN ends e ON e.cable_id = st.cable_id
 """
+
+LATENCY_REGION_DEGRADATION_SQL = """
+WITH recent AS (
+  SELECT DISTINCT * FROM latency_samples
+  WHERE sampled_at >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 90 DAY
+    AND sampled_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+d AS (SELECT origin_region, provider, anomaly_score,
+             CASE WHEN baseline_latency_ms = 0 THEN 0.0
+                  ELSE (latency_ms - baseline_latency_ms) / baseline_latency_ms * 100.0 END AS delta
+      FROM recent),
+agg AS (SELECT origin_region, provider, COUNT(*) AS probes, COUNT(*) FILTER (WHERE delta > 20.0) AS degraded_probes,
+               AVG(delta) AS mean_delta_pct, MAX(anomaly_score) AS max_anomaly_score
+        FROM d GROUP BY origin_region, provider)
+SELECT a.origin_region, a.provider, r.region_id, a.probes, a.degraded_probes,
+       a.degraded_probes / a.probes AS degraded_share, a.mean_delta_pct, a.max_anomaly_score
+FROM agg a LEFT JOIN cloud_regions r ON r.provider = a.provider AND r.region_code = a.origin_region
+"""
