@@ -152,3 +152,11 @@ SELECT COALESCE(r.incident_id, s.incident_id) AS incident_id, COALESCE(r.mmsi, s
             THEN r.rflag = s.is_flagged_shadow_fleet END AS shadow_flag_agrees
 FROM rep r FULL OUTER JOIN seen s ON r.incident_id = s.incident_id AND r.mmsi = s.mmsi
 """
+
+
+def incident_route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance from every incident to its cable's route, and whether its zone matches the cable's."""
+    from tidewatch.operators import routes
+
+    t = Tables(spark, tables_dir)
+    return routes.incident_route_distance(t.cable_incidents, t.cable_systems)
