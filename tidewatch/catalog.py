@@ -67,6 +67,19 @@ SCHEMAS = {
         "repair_delayed boolean, computed_at timestamp"
     ),
     "rejected_records": "quarantined_at timestamp, feed string, reason string, payload string",
+    "cloud_regions": (
+        "region_id string, provider string, region_code string, display_name string, lat double, lon double, "
+        "tier string"
+    ),
+    "cable_systems": (
+        "cable_id string, cable_name string, owner_consortium string, rfs_year smallint, capacity_tbps double, "
+        "length_km double, route array<struct<lon:double,lat:double>>, zone string, hyperscaler_owned boolean, "
+        "metadata string, updated_at timestamp"
+    ),
+    "landing_stations": (
+        "landing_id string, cable_id string, station_name string, country string, lat double, lon double, "
+        "nearest_cloud_region string"
+    ),
     "feed_responses": (
         "response_id bigint, cycle_id bigint, feed string, request_key string, "
         "fetched_at timestamp, http_status int, body string"

@@ -54,3 +54,32 @@ def quadratic_arc(a_lon: Column, a_lat: Column, b_lon: Column, b_lat: Column,
         return F.array(lat, lon)
 
     return F.transform(F.sequence(F.lit(0), F.lit(steps)), point)
+
+
+_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_LINESTRING = rf"(?i)^\s*LINESTRING\s*\(\s*({_NUMBER}\s+{_NUMBER}(?:\s*,\s*{_NUMBER}\s+{_NUMBER})*)\s*\)\s*$"
+_POINT = rf"(?i)^\s*POINT\s*\(\s*({_NUMBER})\s+({_NUMBER})\s*\)\s*$"
+
+
+def route_from_wkt(wkt: Column) -> Column:
+    """``LINESTRING(lon lat, ...)`` text as ``array<struct<lon, lat>>``; null when not a line string."""
+    body = F.regexp_extract(wkt, _LINESTRING, 1)
+    pairs = F.split(body, r"\s*,\s*")
+    points = F.transform(pairs, lambda p: F.struct(
+        F.split(F.trim(p), r"\s+")[0].cast("double").alias("lon"),
+        F.split(F.trim(p), r"\s+")[1].cast("double").alias("lat"),
+    ))
+    return F.when(F.length(body) > 0, points)
+
+
+def point_from_wkt(wkt: Column) -> Column:
+    """``POINT(lon lat)`` text as ``struct<lon, lat>``; null when not a point."""
+    ok = wkt.rlike(_POINT)
+    return F.when(ok, F.struct(F.regexp_extract(wkt, _POINT, 1).cast("double").alias("lon"),
+                               F.regexp_extract(wkt, _POINT, 2).cast("double").alias("lat")))
+
+
+def route_to_wkt(route: Column) -> Column:
+    """``array<struct<lon, lat>>`` as ``LINESTRING(lon lat, ...)`` text."""
+    parts = F.transform(route, lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string")))
+    return F.concat(F.lit("LINESTRING("), F.array_join(parts, ", "), F.lit(")"))
