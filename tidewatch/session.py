@@ -42,18 +42,14 @@ def store_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 
     ``spark.tidewatch.store.dir`` wins; otherwise a ``tidewatch-store`` folder
-    inside the shared checkpoint folder.  A job never invents a machine-local
-    folder: with neither setting it fails.
+    inside the shared checkpoint folder (``spark.checkpoint.dir``), else
+    inside the session's SQL warehouse folder, which is where a cluster keeps
+    its managed tables.
     """
     explicit = spark.conf.get(STORE_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError(
-            "No output folder: set spark.checkpoint.dir (shared storage) or "
-            f"{STORE_DIR_CONF} before running a job that writes tables."
-        )
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/tidewatch-store"
 
 
