@@ -31,8 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the default parallelism it is round-robin repartitioned
     (a shuffle of the selected responses only); larger inputs are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def json_items(responses: DataFrame) -> DataFrame:
