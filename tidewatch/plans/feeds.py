@@ -162,9 +162,15 @@ def weather_rejects(samples: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
 
 
 def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Append one scored sample per zone and cycle to the weather store, then rescore cables."""
+    """Append one scored sample per zone and cycle to the weather store, then rescore cables.
+
+    The scored batch is written once before the stored ids are checked, so
+    counting its keys does not re-run the pairing.
+    """
     t = Tables(spark, tables_dir)
-    checked = store.write(new_weather_samples(t.feed_responses, t.weather_samples), new_run_dir(spark, "weather_batches"))
+    scored = store.write(weather.weather_sample_errors(weather.weather_samples_from_responses(t.feed_responses)),
+                         new_run_dir(spark, "weather_batches"))
+    checked = store.insert_new(t.weather_samples, scored, ["sample_id"]).select(*scored.columns)
     append_quarantine(spark, weather_rejects(checked, as_of))
     added = store.write(checked.where(F.size("errors") == 0).drop("errors"), new_run_dir(spark, "weather_samples"))
     all_weather = t.weather_samples.unionByName(weather.as_stored_weather(added))
@@ -180,9 +186,16 @@ def new_headlines(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Insert new scored headlines into the news store, list failed responses, then rescore cables."""
+    """Insert new scored headlines into the news store, list failed responses, then rescore cables.
+
+    The first headline per link is written once before the stored links and
+    ids are checked, so the RSS bodies are parsed a single time.
+    """
     t = Tables(spark, tables_dir)
-    added = store.write(new_headlines(t.feed_responses, t.news_signals), new_run_dir(spark, "news_signals"))
+    fresh = store.write(rss.as_stored_news(rss.first_per_link(rss.parse_rss_items(t.feed_responses))),
+                        new_run_dir(spark, "news_batches"))
+    added = store.write(store.insert_new(t.news_signals, fresh, ["link", "news_id"]).select(*fresh.columns),
+                        new_run_dir(spark, "news_signals"))
     store.write(responses.failed_responses(t.feed_responses.where(F.col("feed") == "rss")),
                 new_run_dir(spark, "failed_responses"))
     all_news = t.news_signals.unionByName(added.select(*t.news_signals.columns))
