@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
+from tidewatch.functions.dates import utc_date
 from tidewatch.operators import quality, scoring
 from tidewatch.plans.geo import refresh_risk_cells
 from tidewatch.plans.scores import refresh_cable_scores
@@ -29,7 +30,7 @@ def reject_rows(decoded: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
 
 def append_quarantine(spark: SparkSession, rejects: DataFrame) -> None:
     """Append rejects to the quarantine table, partitioned by quarantine date."""
-    (rejects.withColumn("quarantine_date", F.to_date("quarantined_at"))
+    (rejects.withColumn("quarantine_date", utc_date(F.col("quarantined_at")))
      .write.mode("append").partitionBy("quarantine_date").parquet(f"{store_dir(spark)}/rejected_records"))
 
 
@@ -141,10 +142,16 @@ def apply_latency_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
 
 
 def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Apply all landed probe responses to the latency store and return its new state."""
+    """Apply all landed probe responses to the latency store and return its new state.
+
+    The new state is written partitioned by the samples' UTC date, the layout
+    retention pruning and recent-window reports prune on.
+    """
     t = Tables(spark, tables_dir)
-    return store.write(apply_latency_batch(spark, t.feed_responses, t.latency_samples, as_of),
-                       new_run_dir(spark, "latency_samples"))
+    new_state = apply_latency_batch(spark, t.feed_responses, t.latency_samples, as_of)
+    written = store.write(new_state.withColumn("sample_date", utc_date(F.col("sampled_at"))),
+                          new_run_dir(spark, "latency_samples"), partition_by=["sample_date"])
+    return written.select(*latency.PROJECTED_COLUMNS)
 
 
 def new_weather_samples(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.session import new_run_dir
 
+PARTITION_COLUMN = "sample_date"
+
 
 def _rewrite_keeping(spark: SparkSession, df: DataFrame, keep, table: str) -> tuple[DataFrame, int]:
     """Write the rows satisfying ``keep`` to a new version of ``table``; count the others
@@ -26,10 +28,21 @@ def prune_latency(spark: SparkSession, latency: DataFrame, as_of: datetime = DEF
     """Keep samples at or after ``as_of - retention_days``; return the new table and the pruned count.
 
     The cutoff is a plain comparison, so it reaches the Parquet scan as a
-    pushed filter (and prunes date partitions when the table has them).
+    pushed filter.  A table partitioned by ``sample_date`` (the UTC date, as
+    the latency ingest writes it) also gets a partition filter, so old date
+    folders are skipped entirely.
     """
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(retention_days))
-    return _rewrite_keeping(spark, latency, F.col("sampled_at") >= cutoff, "latency_samples")
+    cutoff = as_of - timedelta(days=retention_days)
+    keep = F.col("sampled_at") >= F.lit(cutoff).cast("timestamp")
+    if PARTITION_COLUMN in latency.columns:
+        # Whole date folders before the cutoff's UTC date are never read; their rows
+        # are counted from the table's row count instead of being scanned.
+        keep = keep & (F.col(PARTITION_COLUMN) >= F.lit(cutoff.astimezone(timezone.utc).date()))
+        total = latency.count()
+        written, kept = store.write_counted(latency.where(keep), new_run_dir(spark, "latency_samples"),
+                                            partition_by=[PARTITION_COLUMN])
+        return written, total - kept
+    return _rewrite_keeping(spark, latency, keep, "latency_samples")
 
 
 def purge_quarantine(spark: SparkSession, rejects: DataFrame, cutoff: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, int]:
@@ -42,7 +55,7 @@ def latency_retention_prune(spark: SparkSession, tables_dir: str, as_of: datetim
                             retention_days: int = 90) -> DataFrame:
     """Rewrite the latency table without samples older than the retention window; return what remains."""
     written, _ = prune_latency(spark, Tables(spark, tables_dir).latency_samples, as_of, retention_days)
-    return written
+    return written.drop(PARTITION_COLUMN) if PARTITION_COLUMN in written.columns else written
 
 
 def quarantine_purge(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_AS_OF) -> DataFrame:

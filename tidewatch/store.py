@@ -78,12 +78,12 @@ def write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Seque
     return df.sparkSession.read.parquet(path)
 
 
-def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> tuple[DataFrame, int]:
     """Overwrite ``path`` with ``df`` and return the written table and its row count.
 
     The count is an observed metric of the write itself, so no second pass
     over the data is needed.
     """
     obs = Observation("written_rows")
-    written = write(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
+    written = write(df.observe(obs, F.count(F.lit(1)).alias("n")), path, partition_by=partition_by)
     return written, int(obs.get["n"])
