@@ -14,3 +14,8 @@ def utc_date(ts: Column) -> Column:
     rows the row filter would keep.
     """
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the instant's UTC calendar month (a date), the partition value of monthly tables."""
+    return F.trunc(utc_date(ts), "month")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
-from tidewatch.functions.dates import utc_date
+from tidewatch.functions.dates import utc_date, utc_month
 from tidewatch.operators import quality, scoring
 from tidewatch.plans.geo import refresh_risk_cells
 from tidewatch.plans.scores import refresh_cable_scores
@@ -144,13 +144,13 @@ def apply_latency_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
 def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply all landed probe responses to the latency store and return its new state.
 
-    The new state is written partitioned by the samples' UTC date, the layout
-    retention pruning and recent-window reports prune on.
+    The new state is written partitioned by the samples' UTC month, the layout
+    retention pruning prunes on.
     """
     t = Tables(spark, tables_dir)
     new_state = apply_latency_batch(spark, t.feed_responses, t.latency_samples, as_of)
-    written = store.write(new_state.withColumn("sample_date", utc_date(F.col("sampled_at"))),
-                          new_run_dir(spark, "latency_samples"), partition_by=["sample_date"])
+    written = store.write(new_state.withColumn("sample_month", utc_month(F.col("sampled_at"))),
+                          new_run_dir(spark, "latency_samples"), partition_by=["sample_month"])
     return written.select(*latency.PROJECTED_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.session import new_run_dir
 
-PARTITION_COLUMN = "sample_date"
+PARTITION_COLUMN = "sample_month"
 
 
 def _rewrite_keeping(spark: SparkSession, df: DataFrame, keep, table: str) -> tuple[DataFrame, int]:
@@ -28,16 +28,17 @@ def prune_latency(spark: SparkSession, latency: DataFrame, as_of: datetime = DEF
     """Keep samples at or after ``as_of - retention_days``; return the new table and the pruned count.
 
     The cutoff is a plain comparison, so it reaches the Parquet scan as a
-    pushed filter.  A table partitioned by ``sample_date`` (the UTC date, as
-    the latency ingest writes it) also gets a partition filter, so old date
-    folders are skipped entirely.
+    pushed filter.  A table partitioned by ``sample_month`` (the first day of
+    the UTC month, as the latency ingest writes it) also gets a partition
+    filter, so older month folders are skipped entirely.
     """
     cutoff = as_of - timedelta(days=retention_days)
     keep = F.col("sampled_at") >= F.lit(cutoff).cast("timestamp")
     if PARTITION_COLUMN in latency.columns:
-        # Whole date folders before the cutoff's UTC date are never read; their rows
+        # Whole month folders before the cutoff's UTC month are never read; their rows
         # are counted from the table's row count instead of being scanned.
-        keep = keep & (F.col(PARTITION_COLUMN) >= F.lit(cutoff.astimezone(timezone.utc).date()))
+        cutoff_month = cutoff.astimezone(timezone.utc).date().replace(day=1)
+        keep = keep & (F.col(PARTITION_COLUMN) >= F.lit(cutoff_month))
         total = latency.count()
         written, kept = store.write_counted(latency.where(keep), new_run_dir(spark, "latency_samples"),
                                             partition_by=[PARTITION_COLUMN])

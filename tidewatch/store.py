@@ -70,7 +70,15 @@ def insert_new(state: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table."""
+    """Write ``df`` as Parquet to ``path`` and return the written table.
+
+    A partitioned write is rebalanced on its partition columns first: without
+    it every task writes a file into every partition folder, and with it
+    adaptive execution gathers each folder's rows while still splitting an
+    oversized folder across tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
