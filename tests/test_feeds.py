@@ -248,3 +248,12 @@ def test_rss_scan_equals_independent_parse(spark, data_root):
     got = Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
     assert sum(want.values()) > 100
     assert got == want
+
+
+def test_news_rules_fill_defaults_and_flag_missing(spark):
+    df = spark.createDataFrame([("s", "t", "l", B.T0, "z", None, None), (None, "t", "l2", B.T0, "z", "high", ["cut"])],
+                               "source string, title string, link string, published_at timestamp, zone string, "
+                               "severity string, matched_keywords array<string>")
+    rows = sorted(rss.news_errors(df).collect(), key=lambda r: r["link"])
+    assert rows[0]["errors"] == [] and rows[0]["severity"] == "medium" and rows[0]["matched_keywords"] == []
+    assert rows[1]["errors"] == ["source"] and rows[1]["severity"] == "high"

@@ -199,8 +199,12 @@ def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
     ids are checked, so the RSS bodies are parsed a single time.
     """
     t = Tables(spark, tables_dir)
-    fresh = store.write(rss.as_stored_news(rss.first_per_link(rss.parse_rss_items(t.feed_responses))),
-                        new_run_dir(spark, "news_batches"))
+    checked = store.write(rss.news_errors(rss.first_per_link(rss.parse_rss_items(t.feed_responses))),
+                          new_run_dir(spark, "news_batches"))
+    append_quarantine(spark, checked.where(F.size("errors") > 0).select(
+        F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit("rss").alias("feed"),
+        F.array_join("errors", ";").alias("reason"), F.col("raw_payload").alias("payload")))
+    fresh = rss.as_stored_news(checked.where(F.size("errors") == 0))
     added = store.write(store.insert_new(t.news_signals, fresh, ["link", "news_id"]).select(*fresh.columns),
                         new_run_dir(spark, "news_signals"))
     store.write(responses.failed_responses(t.feed_responses.where(F.col("feed") == "rss")),
