@@ -135,7 +135,8 @@ class SignalCycle:
         cand = self.news_log.updates()
         if cand is None:
             return self.spark.createDataFrame([], SCHEMAS["news_signals"])
-        fresh = rss.as_stored_news(cand)
+        checked = rss.news_errors(cand)
+        fresh = rss.as_stored_news(checked.where(F.size("errors") == 0))
         return store.insert_new(self.base_news, fresh, ["link", "news_id"]).select(*self.base_news.columns)
 
     def scores(self) -> DataFrame:
