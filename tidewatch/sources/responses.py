@@ -23,13 +23,18 @@ def successful(responses: DataFrame, *feeds: str) -> DataFrame:
     return ok.where(F.col("feed").isin(*feeds)) if feeds else ok
 
 
+SPREAD_FACTOR = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding at least one partition per core.
+    """Give CPU-heavy decoding more tasks when the input has few partitions.
 
     A landed table stored as a few large row groups is read by a few tasks;
-    body parsing then runs on a few cores.  When the input has fewer
-    partitions than the default parallelism it is round-robin repartitioned
-    (a shuffle of the selected responses only); larger inputs are left alone.
+    body parsing then runs on a few cores.  Such an input is round-robin
+    repartitioned (a shuffle of the selected responses only) to at most
+    ``SPREAD_FACTOR`` times its partitions and at most the default
+    parallelism, so a small micro-batch on a large cluster does not turn into
+    thousands of tiny tasks.  Inputs with enough partitions are left alone.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -37,7 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (such as Spark Connect) keep the input as it is.
         return df
-    return df.repartition(cores) if parts < cores else df
+    target = min(cores, parts * SPREAD_FACTOR)
+    return df.repartition(target) if target > parts else df
 
 
 def json_items(responses: DataFrame) -> DataFrame:
