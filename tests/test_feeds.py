@@ -257,3 +257,15 @@ def test_news_rules_fill_defaults_and_flag_missing(spark):
     rows = sorted(rss.news_errors(df).collect(), key=lambda r: r["link"])
     assert rows[0]["errors"] == [] and rows[0]["severity"] == "medium" and rows[0]["matched_keywords"] == []
     assert rows[1]["errors"] == ["source"] and rows[1]["severity"] == "high"
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    # A made-up body whose object repeats a key.
+    body = '[{"mmsi": "000000000", "mmsi": "123456789", "distance_to_fault_km": 1.0}]'
+    previous = spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        rows = decode(spark, None, feed="vessels", raw=body)
+        assert rows[0]["valid"] and rows[0]["mmsi"] == "123456789"
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", previous)

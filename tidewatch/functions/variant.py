@@ -5,7 +5,9 @@ turns numbers into strings.  Feed validation needs to know the JSON type of
 every field, so items are parsed once into VARIANT, objects become
 ``map<string, variant>`` (which also exposes their key set), and each field
 is read through the helpers below, which look at the value's JSON type before
-converting it.
+converting it.  With ``spark.sql.variant.allowDuplicateKeys`` (set by
+``tidewatch.session.apply_recommended_conf``) an object that repeats a key
+keeps the last value; without it such a body does not parse.
 """
 
 from __future__ import annotations

@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings for the jobs: UTC everywhere, adaptive execution so that small
 # aggregated sides become broadcast joins only after their real size is
-# measured at runtime, and skewed join partitions are split.
+# measured at runtime, skewed join partitions are split, and a JSON object
+# that repeats a key keeps its last value (as JSON parsers commonly do)
+# instead of failing the whole body.
 RECOMMENDED_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
