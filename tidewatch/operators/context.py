@@ -7,6 +7,7 @@ missing value prints as ``None``.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,8 +60,12 @@ def utc_time_text(ts: Column) -> Column:
     )
 
 
+@functools.lru_cache(maxsize=1)
 def incident_line() -> Column:
-    """One prompt line for an incident row (see the module docstring for number rules)."""
+    """One prompt line for an incident row (see the module docstring for number rules).
+
+    Built once per process: the expression depends only on column names.
+    """
     c = F.col
     days = c("estimated_repair_days")
     eta = F.when(days.isNull(), F.lit("unknown")).otherwise(F.concat(days.cast("string"), F.lit("d")))
@@ -91,14 +96,18 @@ def incident_context(spark: SparkSession, incidents: DataFrame, n: int = 20) ->
     return _with_placeholder(spark, top.select("rank", incident_line().alias("line")), NO_ACTIVE_INCIDENTS)
 
 
-def weather_lines(spark: SparkSession, weather: DataFrame) -> DataFrame:
-    latest = latest_weather(weather)
-    line = F.concat(
+@functools.lru_cache(maxsize=1)
+def _weather_line() -> Column:
+    return F.concat(
         F.lit("- WEATHER ["), text_or_none(F.col("zone")), F.lit("] wave="), fixed(F.col("wave_height_m"), 1),
         F.lit("m gust="), fixed(F.col("wind_gust_kmh"), 0), F.lit("km/h fault_prob="),
         fixed(F.col("weather_fault_probability"), 2), F.lit(" repair_delayed="), bool_text(F.col("repair_vessel_delayed")),
     )
-    ranked = rank_rows(latest.select("zone", "weather_fault_probability", line.alias("line")),
+
+
+def weather_lines(spark: SparkSession, weather: DataFrame) -> DataFrame:
+    latest = latest_weather(weather)
+    ranked = rank_rows(latest.select("zone", "weather_fault_probability", _weather_line().alias("line")),
                        [F.desc("weather_fault_probability"), F.asc("zone")])
     return _with_placeholder(spark, ranked.select("rank", "line"), NO_WEATHER)
 
