@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side (in rows) that is broadcast by hand; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
+# Half a million rows of a UUID key is about 30 MB once hashed, which the
+# driver collects and every executor holds.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
