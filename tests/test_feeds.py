@@ -1,6 +1,8 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
+
 from tests import builders as B
 from tidewatch.sources import incidents, latency, responses, rss, vessels, weather
 
@@ -238,11 +240,12 @@ def _python_rss_rows(table_path):
     return out
 
 
-def test_rss_scan_equals_independent_parse(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rss_scan_equals_independent_parse(spark, data_root, folder):
     import os
     from collections import Counter
 
-    path = os.path.join(data_root, "sf0.01", "feed_responses.parquet")
+    path = os.path.join(data_root, folder, "feed_responses.parquet")
     want = Counter(tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in _python_rss_rows(path))
     df = rss.scan_rss_feed(spark.read.parquet(path))
     got = Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
