@@ -177,9 +177,10 @@ def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     t = Tables(spark, tables_dir)
     scored = store.write(weather.weather_sample_errors(weather.weather_samples_from_responses(t.feed_responses)),
                          new_run_dir(spark, "weather_batches"))
-    checked = store.insert_new(t.weather_samples, scored, ["sample_id"]).select(*scored.columns)
-    append_quarantine(spark, weather_rejects(checked, as_of))
-    added = store.write(checked.where(F.size("errors") == 0).drop("errors"), new_run_dir(spark, "weather_samples"))
+    append_quarantine(spark, weather_rejects(scored, as_of))
+    valid = scored.where(F.size("errors") == 0).drop("errors")
+    added = store.write(store.insert_new(t.weather_samples, valid, ["sample_id"]).select(*valid.columns),
+                        new_run_dir(spark, "weather_samples"))
     all_weather = t.weather_samples.unionByName(weather.as_stored_weather(added))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, all_weather,
                                                           t.news_signals, as_of))
