@@ -128,26 +128,50 @@ def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     return new_state
 
 
-def apply_latency_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
-                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Validate, quarantine, gate and upsert one batch of probe responses; return the new state."""
+FEED_ORDER = ["fetched_at", "response_id", "item_pos"]
+
+
+def latency_batch_winners(spark: SparkSession, raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate, quarantine and gate one batch of probe responses; one winning row per metric id.
+
+    The winner per id is the latest (fetched_at, response_id, item position);
+    those three columns are kept after the stored latency columns so that a
+    log of batches can be merged later in the same order.
+    """
     decoded = store.write(latency.decode_latency_items(raw), new_run_dir(spark, "latency_batches"))
     append_quarantine(spark, reject_rows(decoded, as_of).select("quarantined_at", "feed", "reason", "payload"))
     valid = decoded.where(F.col("valid"))
     quality.require_gate(quality.latency_gate(valid), "latency")
-    batch = store.latest_per_key(valid, "metric_id", ["fetched_at", "response_id", "item_pos"]).select(
-        *latency.PROJECTED_COLUMNS
-    )
+    return store.latest_per_key(valid, "metric_id", FEED_ORDER).select(*latency.PROJECTED_COLUMNS, *FEED_ORDER)
+
+
+def apply_latency_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate, quarantine, gate and upsert one batch of probe responses; return the new state."""
+    batch = latency_batch_winners(spark, raw, as_of).select(*latency.PROJECTED_COLUMNS)
     return store.replace_by_key(state, batch, "metric_id")
 
 
-def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        layout: str = "rewrite") -> DataFrame:
     """Apply all landed probe responses to the latency store and return its new state.
 
-    The new state is written partitioned by the samples' UTC month, the layout
-    retention pruning prunes on.
+    ``layout="rewrite"`` writes the whole new state, partitioned by the
+    samples' UTC month (the layout retention pruning prunes on).  For a large
+    store, ``layout="log"`` writes only the batch's winners into a keyed
+    update log next to the stored table and returns the merged state, so a
+    run costs O(batch) in writes; ``KeyedLog.compact`` later folds the log
+    into a new base.
     """
+    from tidewatch.streaming.keyed_log import KeyedLog
+
     t = Tables(spark, tables_dir)
+    if layout == "log":
+        log = KeyedLog(spark, new_run_dir(spark, "latency_updates"), "metric_id", FEED_ORDER)
+        log.write_batch(0, latency_batch_winners(spark, t.feed_responses, as_of))
+        return log.merged(t.latency_samples, latency.PROJECTED_COLUMNS)
+    if layout != "rewrite":
+        raise ValueError(f"unknown layout: {layout}")
     new_state = apply_latency_batch(spark, t.feed_responses, t.latency_samples, as_of)
     written = store.write(new_state.withColumn("sample_month", utc_month(F.col("sampled_at"))),
                           new_run_dir(spark, "latency_samples"), partition_by=["sample_month"])
