@@ -46,8 +46,14 @@ def zone_news_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranked_cable_scores(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All cable scores, worst first, with their rank."""
-    return scoring.rank_cable_scores(_scores(Tables(spark, tables_dir), as_of))
+    """All cable scores, worst first, with their rank.
+
+    Ranking reads its input twice (partition sizes, then numbering), so the
+    scores are written once first instead of being recomputed from the
+    signal tables for each read.
+    """
+    scores = store.write(_scores(Tables(spark, tables_dir), as_of), new_run_dir(spark, "ranking_input"))
+    return scoring.rank_cable_scores(scores)
 
 
 def score_range_check(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
