@@ -88,10 +88,14 @@ def zone_risk_overview(spark: SparkSession, cables: DataFrame, incidents: DataFr
 
 
 def cable_status_board(cables: DataFrame, incidents: DataFrame, scores: DataFrame,
-                       endpoints: DataFrame) -> DataFrame:
-    """Per listed cable: latest status, active incident count, composite score, known ends."""
+                       stations: DataFrame) -> DataFrame:
+    """Per listed cable: latest status, active incident count, composite score, known ends.
+
+    A listed cable has both ends exactly when some landing station names it,
+    so the ends flag needs only the distinct station cable ids.
+    """
     active = incidents.groupBy("cable_id").agg(F.count_if(is_active(F.col("status"))).alias("_n"))
-    ends = endpoints.select("cable_id", F.lit(True).alias("_ends"))
+    ends = stations.select("cable_id").distinct().select("cable_id", F.lit(True).alias("_ends"))
     return (
         cable_latest_status(cables, incidents)
         .join(active, "cable_id", "left")

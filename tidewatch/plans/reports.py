@@ -156,8 +156,7 @@ def cable_status_board(spark: SparkSession, tables_dir: str, as_of: datetime = D
     """Per cable: latest status, active incidents, composite risk and known ends."""
     t = Tables(spark, tables_dir)
     scores = scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples, t.news_signals, as_of)
-    ends = network.cable_endpoints(t.cable_systems, t.landing_stations, t.cable_incidents)
-    return summaries.cable_status_board(t.cable_systems, t.cable_incidents, scores, ends)
+    return summaries.cable_status_board(t.cable_systems, t.cable_incidents, scores, t.landing_stations)
 
 
 # Reference SQL (DuckDB, tables registered under their names) stating what the
