@@ -154,3 +154,24 @@ def test_reported_vessel_check(spark):
     assert a["shadow_flag_agrees"] is False
     assert rows[("i1", "222222222")]["seen"] is False and rows[("i1", "222222222")]["shadow_flag_agrees"] is None
     assert rows[("i2", "333333333")]["reported"] is False
+
+
+def test_narrowed_shadow_fleet_join_equals_full_join(spark):
+    rnd = random.Random(13)
+    statuses = ["cut", "degraded", "under_repair", "active", "planned"]
+    faults = [dict(incident_id=f"i{k}", cable_id=f"c{k % 3}", status=statuses[k % 5], lat=lat, lon=lon,
+                   detected_at=B.T0 + timedelta(hours=k)) for k, (lat, lon) in enumerate(_points(9, 30))]
+    positions = []
+    for k in range(700):
+        f = faults[k % len(faults)]
+        mmsi = f"{rnd.randint(0, 12):09d}"
+        flag = [True, False, None][rnd.randint(0, 2)] if int(mmsi) % 3 == 0 else [False, None][k % 2]
+        positions.append((mmsi, None, "XX", flag, max(-90.0, min(90.0, f["lat"] + rnd.uniform(-0.4, 0.4))),
+                          ((f["lon"] + rnd.uniform(-0.4, 0.4) + 180) % 360) - 180,
+                          f["detected_at"] - timedelta(hours=rnd.uniform(0, 80))))
+    inc = B.incidents(spark, faults)
+    pos = spark.createDataFrame(positions, B.POSITION_DDL)
+    full = proximity.shadow_fleet_near_faults(inc, proximity.vessels_near_faults(inc, pos))
+    narrow = proximity.flagged_vessels_near_active_faults(inc, pos)
+    assert full.count() > 0
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0

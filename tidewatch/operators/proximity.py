@@ -137,6 +137,23 @@ def shadow_fleet_near_faults(incidents: DataFrame, near: DataFrame) -> DataFrame
     )
 
 
+def flagged_vessels_near_active_faults(incidents: DataFrame, positions: DataFrame, radius_km: float = 50.0,
+                                       lookback_hours: float = 72.0) -> DataFrame:
+    """Shadow-fleet report with both join inputs narrowed first, with the same result.
+
+    Only active incidents can appear, and only vessels flagged in at least
+    one position can be flagged near a fault, so the radius join runs on
+    active incidents and on every position of those vessels (their closest
+    distance and flag still come from all matching positions).  The flagged
+    MMSI list is a distinct set, counted before it is broadcast.
+    """
+    active = incidents.where(is_active(F.col("status")))
+    flagged = positions.where(F.coalesce(F.col("is_flagged_shadow_fleet"), F.lit(False))).select("mmsi").distinct()
+    candidates = positions.join(broadcast_if_small(flagged), on="mmsi", how="left_semi")
+    near = vessels_near_faults(active, candidates, radius_km, lookback_hours)
+    return shadow_fleet_near_faults(active, near)
+
+
 def region_risk_exposure(pairs: DataFrame, scores: DataFrame, region_anomaly: DataFrame) -> DataFrame:
     """Regions near active faults, with the worst score of the affected cables and their anomaly.
 

@@ -28,8 +28,7 @@ def vessels_near_faults(spark: SparkSession, tables_dir: str, radius_km: float =
 def shadow_fleet_near_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active faults with flagged shadow-fleet vessels nearby."""
     t = Tables(spark, tables_dir)
-    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions)
-    return proximity.shadow_fleet_near_faults(t.cable_incidents, near)
+    return proximity.flagged_vessels_near_active_faults(t.cable_incidents, t.vessel_positions)
 
 
 def reported_vessel_check(spark: SparkSession, tables_dir: str, radius_km: float = 50.0,
