@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
@@ -40,7 +41,9 @@ def reported_vessel_check(spark: SparkSession, tables_dir: str, radius_km: float
 
 
 def _exposure(t: Tables, radius_km: float | None, as_of: datetime) -> DataFrame:
-    pairs = proximity.incident_region_pairs(t.cable_incidents, t.cloud_regions, radius_km)
+    # Only active incidents count, so they are filtered before the pair search.
+    active = t.cable_incidents.where(latest.is_active(F.col("status")))
+    pairs = proximity.incident_region_pairs(active, t.cloud_regions, radius_km)
     scores = scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples, t.news_signals, as_of)
     anomaly = latest.region_latest_anomaly(t.cloud_regions, t.latency_samples)
     return proximity.region_risk_exposure(pairs, scores, anomaly)
