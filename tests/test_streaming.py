@@ -69,3 +69,23 @@ def test_keyed_log_merge_and_compaction(spark, scratch_dir):
     assert merged == [("a", 10, 5), ("b", 2, 0), ("b", 2, 0), ("c", 3, 1)]
     compacted = log.compact(base, f"{scratch_dir}/base-1")
     assert sorted(tuple(r) for r in compacted.collect()) == merged
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    batch = B.responses(spark, [
+        (1, 1, "incidents", "primary", json.dumps([item(ID_A, "cut"), {"bad": 1}]), 200, T),
+        (2, 1, "incidents", "primary", "[{", 200, T),
+    ])
+    state = B.incidents(spark, [dict(incident_id="kept", cable_id="c2", status="planned")])
+    latency = spark.createDataFrame([], "metric_id string, provider string, origin_region string, "
+                                        "destination_region string, sampled_at timestamp, latency_ms double, "
+                                        "baseline_latency_ms double, packet_loss_pct double, anomaly_score double, "
+                                        "nearest_cable_id string")
+    cycle = IngestCycle(spark, f"{scratch_dir}/out", state, latency, B.cables(spark, [("c1", "other")]),
+                        B.weather(spark, []), B.news(spark, []))
+    cycle.process(batch, 0)
+    first = cycle.incidents().collect()
+    cycle.process(batch, 0)
+    assert sorted(map(tuple, cycle.incidents().collect())) == sorted(map(tuple, first))
+    assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 2
