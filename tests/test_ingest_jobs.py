@@ -50,3 +50,29 @@ def test_reject_rows(spark):
     assert rows[(2, 0)]["payload"] == '{"not": "an array"}' and rows[(2, 0)]["reason"] == "not_a_json_array"
     assert "unknown_key" in rows[(3, 1)]["reason"].split(";")
     assert all(r["quarantined_at"] == datetime(2027, 1, 1) for r in rows.values())
+
+
+def rss_body(items):
+    # RSS made up for the test.
+    parts = "".join(f"<item><title>{t}</title><link>{link}</link></item>" for t, link in items)
+    return f"<rss version=\"2.0\"><channel><title>wire</title>{parts}</channel></rss>"
+
+
+def test_headline_insert_skips_stored_links_and_ids(spark):
+    from tidewatch.sources import rss
+
+    raw = B.responses(spark, [
+        (1, 1, "rss", "baltic seabed line damage",
+         rss_body([("Stored link", "https://t/old"), ("New one", "https://t/new"), ("Known id", "https://t/id")])),
+        (2, 2, "rss", "bab el mandeb subsea link", rss_body([("New one again", "https://t/new")])),
+    ])
+    id_of_known = rss.as_stored_news(
+        spark.createDataFrame([("https://t/id", "s", "t", T, "z", "low", [], "{}")],
+                              "link string, source string, title string, published_at timestamp, zone string, "
+                              "severity string, matched_keywords array<string>, raw_payload string")
+    ).first()["news_id"]
+    stored = B.news(spark, [("n-old", "baltic_sea", "high", "old", "https://t/old"),
+                            (id_of_known, "baltic_sea", "low", "same id, other link", "https://t/elsewhere")])
+    added = {r["link"]: r for r in feeds.new_headlines(raw, stored).collect()}
+    assert set(added) == {"https://t/new"}
+    assert added["https://t/new"]["zone"] == "baltic_sea" and added["https://t/new"]["title"] == "New one"
