@@ -47,8 +47,18 @@ def prune_latency(spark: SparkSession, latency: DataFrame, as_of: datetime = DEF
 
 
 def purge_quarantine(spark: SparkSession, rejects: DataFrame, cutoff: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, int]:
-    """Clear rejects quarantined at or before ``cutoff``; return what remains and the cleared count."""
+    """Clear rejects quarantined at or before ``cutoff``; return what remains and the cleared count.
+
+    On the quarantine store as the jobs append it (partitioned by the UTC
+    ``quarantine_date``), folders before the cutoff's date are skipped.
+    """
     keep = F.col("quarantined_at") > F.lit(cutoff).cast("timestamp")
+    if "quarantine_date" in rejects.columns:
+        keep = keep & (F.col("quarantine_date") >= F.lit(cutoff.astimezone(timezone.utc).date()))
+        total = rejects.count()
+        written, kept = store.write_counted(rejects.where(keep), new_run_dir(spark, "rejected_records"),
+                                            partition_by=["quarantine_date"])
+        return written, total - kept
     return _rewrite_keeping(spark, rejects, keep, "rejected_records")
 
 
