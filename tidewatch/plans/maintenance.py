@@ -72,7 +72,7 @@ def latency_retention_prune(spark: SparkSession, tables_dir: str, as_of: datetim
 def quarantine_purge(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rewrite the quarantine table without rejects up to the cutoff; return what remains."""
     written, _ = purge_quarantine(spark, Tables(spark, tables_dir).rejected_records, cutoff)
-    return written
+    return written.drop("quarantine_date") if "quarantine_date" in written.columns else written
 
 
 REFERENCE_KEYS = {"cloud_regions": "region_id", "cable_systems": "cable_id", "landing_stations": "landing_id"}
