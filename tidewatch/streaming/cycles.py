@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, SCHEMAS, column_names
 from tidewatch.operators import cells, quality, scoring
-from tidewatch.plans.feeds import reject_rows
+from tidewatch.plans.feeds import FEED_ORDER, reject_rows
 from tidewatch.sources import incidents, latency, rss, weather
 from tidewatch.streaming.keyed_log import KeyedLog
 
-FEED_ORDER = ["fetched_at", "response_id", "item_pos"]
 INCIDENT_COLUMNS = column_names("cable_incidents")
 LATENCY_COLUMNS = column_names("latency_samples")
 
