@@ -18,6 +18,9 @@ from tidewatch.sources import incidents, latency, responses, rss, vessels, weath
 
 QUARANTINE_COLUMNS = ["response_id", "item_pos", "feed", "payload", "reason", "quarantined_at"]
 
+# Within and across batches the latest landed copy of an item wins.
+FEED_ORDER = ["fetched_at", "response_id", "item_pos"]
+
 
 def reject_rows(decoded: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Quarantine rows for the invalid items of a decoded feed (position 0 is a whole body)."""
@@ -110,7 +113,7 @@ def apply_incident_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
     append_quarantine(spark, reject_rows(decoded, as_of).select("quarantined_at", "feed", "reason", "payload"))
     valid = decoded.where(F.col("valid"))
     quality.require_gate(quality.incident_gate(valid), "incident")
-    batch = store.latest_per_key(valid, "incident_id", ["fetched_at", "response_id", "item_pos"]).select(
+    batch = store.latest_per_key(valid, "incident_id", FEED_ORDER).select(
         *[F.col(c) for c in incidents.FLAT_COLUMNS], "vessel_correlations", "raw_source_payload",
         F.lit(as_of).cast("timestamp").alias("ingested_at"),
     )
@@ -128,9 +131,6 @@ def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     return new_state
 
 
-FEED_ORDER = ["fetched_at", "response_id", "item_pos"]
-
-
 def latency_batch_winners(spark: SparkSession, raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Validate, quarantine and gate one batch of probe responses; one winning row per metric id.
 
