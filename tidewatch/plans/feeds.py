@@ -101,30 +101,51 @@ def quarantine_feed_rejects(spark: SparkSession, tables_dir: str, as_of: datetim
 
 # Ingest jobs ---------------------------------------------------------------
 
-def apply_incident_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
-                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Validate, quarantine, gate and upsert one batch of incident responses; return the new state.
+def incident_batch_winners(spark: SparkSession, raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate, quarantine and gate one batch of incident responses; one winning row per incident id.
 
     The decoded batch is persisted once because it feeds both the quarantine
     and the upsert.  The gate collects one row per rule.  Within the batch the
-    latest (fetched_at, response_id, item position) wins per incident id.
+    latest (fetched_at, response_id, item position) wins per incident id;
+    those three columns follow the stored incident columns.
     """
     decoded = store.write(incidents.decode_incident_items(raw), new_run_dir(spark, "incident_batches"))
     append_quarantine(spark, reject_rows(decoded, as_of).select("quarantined_at", "feed", "reason", "payload"))
     valid = decoded.where(F.col("valid"))
     quality.require_gate(quality.incident_gate(valid), "incident")
-    batch = store.latest_per_key(valid, "incident_id", FEED_ORDER).select(
+    return store.latest_per_key(valid, "incident_id", FEED_ORDER).select(
         *[F.col(c) for c in incidents.FLAT_COLUMNS], "vessel_correlations", "raw_source_payload",
-        F.lit(as_of).cast("timestamp").alias("ingested_at"),
+        F.lit(as_of).cast("timestamp").alias("ingested_at"), *FEED_ORDER,
     )
+
+
+def apply_incident_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
+                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate, quarantine, gate and upsert one batch of incident responses; return the new state."""
+    batch = incident_batch_winners(spark, raw, as_of).select(*state.columns)
     return store.replace_by_key(state, batch, "incident_id")
 
 
-def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Apply all landed incident responses to the stored incidents, then rebuild cells and scores."""
+def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                         layout: str = "rewrite") -> DataFrame:
+    """Apply all landed incident responses to the stored incidents, then rebuild cells and scores.
+
+    ``layout="rewrite"`` writes the whole new incident state; ``layout="log"``
+    writes only the batch's winners into a keyed update log and works from
+    the merged state (see ``latency_feed_ingest``).
+    """
+    from tidewatch.streaming.keyed_log import KeyedLog
+
     t = Tables(spark, tables_dir)
-    new_state = store.write(apply_incident_batch(spark, t.feed_responses, t.cable_incidents, as_of),
-                            new_run_dir(spark, "cable_incidents"))
+    if layout == "log":
+        log = KeyedLog(spark, new_run_dir(spark, "incident_updates"), "incident_id", FEED_ORDER)
+        log.write_batch(0, incident_batch_winners(spark, t.feed_responses, as_of))
+        new_state = log.merged(t.cable_incidents)
+    elif layout == "rewrite":
+        new_state = store.write(apply_incident_batch(spark, t.feed_responses, t.cable_incidents, as_of),
+                                new_run_dir(spark, "cable_incidents"))
+    else:
+        raise ValueError(f"unknown layout: {layout}")
     refresh_risk_cells(spark, new_state, as_of=as_of)
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, new_state, t.weather_samples,
                                                           t.news_signals, as_of))
