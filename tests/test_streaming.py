@@ -89,3 +89,20 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     cycle.process(batch, 0)
     assert sorted(map(tuple, cycle.incidents().collect())) == sorted(map(tuple, first))
     assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 2
+
+
+def test_ingest_cycle_scores_follow_the_state(spark, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    batch = B.responses(spark, [(1, 1, "incidents", "primary", json.dumps([item(ID_A, "cut")]), 200, T)])
+    state = B.incidents(spark, [dict(incident_id="kept", cable_id="c1", status="planned")])
+    latency = spark.createDataFrame([], "metric_id string, provider string, origin_region string, "
+                                        "destination_region string, sampled_at timestamp, latency_ms double, "
+                                        "baseline_latency_ms double, packet_loss_pct double, anomaly_score double, "
+                                        "nearest_cable_id string")
+    cab = B.cables(spark, [("c1", "other")])
+    cycle = IngestCycle(spark, f"{scratch_dir}/out", state, latency, cab, B.weather(spark, []), B.news(spark, []))
+    assert cycle.scores().first()["incident_score"] == 0.0
+    cycle.process(batch, 0)
+    assert cycle.scores().first()["incident_score"] == 1.0
+    written = spark.read.parquet(f"{scratch_dir}/out/cable_risk_scores/batch_id=0")
+    assert written.first()["incident_score"] == 1.0 and cycle.cells().count() >= 1
