@@ -15,3 +15,8 @@ def test_cli_writes_a_result(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "scores")
     assert cli.main(["risk_summary", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_cli_prints_rows(spark, data_root, capsys):
+    assert cli.main(["fault_alert_level", os.path.join(data_root, "sf0.001"), "--show", "5"]) == 0
+    assert "alert_level" in capsys.readouterr().out
