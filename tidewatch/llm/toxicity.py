@@ -25,8 +25,8 @@ from tidewatch.llm.labelled import in_part, labelled_sample
 
 EDGES = ".,;:!?\"'()[]{}<>«»“”„’‘…-–—¡¿|"
 SHOUTS = re.compile(r"[!?]{2,}|!")
-# A letter, then digits or symbols that stand for letters, then a letter again.
-DISGUISED = re.compile(r"[^\W\d_](?:[0134578@$*!|+]+[^\W\d_]+)+")
+# Letters, then digits or symbols that stand for letters, then letters again.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]+(?:[0134578@$*!|+]+[^\W\d_]+)+")
 DISGUISES = str.maketrans("0134578@$!|+", "oieastbasiit", "*")
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine deinen ihr euch euer tu te toi ton ta tes vous votre vos "
