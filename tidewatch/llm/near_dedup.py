@@ -86,13 +86,18 @@ def surviving(sketches: np.ndarray, one: int, others: np.ndarray, need: list[int
 
 
 def in_blocks(members: DataFrame, key: Column, blocks: Column, salt: Column, slices: int) -> DataFrame:
-    """Deal members to tasks so that any two members of a key meet: ``cell`` names the pair of blocks, ``slice`` the task."""
+    """Deal members to tasks so that any two members of a key meet.
+
+    ``cell`` names the pair of blocks, ``slice`` the task, and ``half`` tells in a
+    cell of two blocks which of them a member is from (0 in a cell of one block).
+    """
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     return (
         members.withColumn("_blocks", blocks.cast("int")).withColumn("_own", F.pmod(salt, F.col("_blocks")).cast("int"))
         .withColumn("_other", other)
         .withColumn("cell", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
         .withColumn("slice", F.pmod("cell", F.lit(slices)))
+        .withColumn("half", F.signum(F.col("_own") - F.col("_other")).cast("int"))
         .drop("_blocks", "_own", "_other")
     )
 
