@@ -24,7 +24,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     odd = [(None, "ta ren"), (9001, None), (9002, ""), (9003, "ta$$ " * 60_000), (3, rows[3][1])]
     docs = spark.createDataFrame([(*r, "x") for r in rows + odd], "doc_id long, text string, quality_score string")
     noisy = spark.createDataFrame([*labels, (None, 1, 0), (9001, 1, 0), (5, None, 1), (6, 7, 1)], "doc_id long, quality int, toxic int")
-    got = quality.score_quality(docs, noisy, epochs=6).collect()
+    got = quality.score_quality(docs, noisy, steps=150).collect()
     assert len(got) == len(rows) + len(odd) and all(0 <= r.quality_score <= 1 for r in got)
     scores = {r.doc_id: r.quality_score for r in got}
     assert scores[9001] == scores[9002] and scores[9003] < 0.3

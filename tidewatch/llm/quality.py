@@ -25,7 +25,7 @@ from tidewatch.llm.labelled import in_part, labelled_sample
 WIDTH, STRIDE, CHUNK = 8, 2, 256  # bytes: of a filter, between windows, between chunks
 CODE, FILTERS, HIDDEN = 4, 24, 12  # numbers per byte, filters, units that combine their maxima
 PASS_CHUNKS = 256  # chunks handled at a time
-RATE, DECAY, PASSAGE_COST = 0.01, 1e-4, 0.2
+RATE, DECAY, PASSAGE_COST, BATCH = 0.01, 1e-4, 0.2, 48
 
 
 def chunked(text: bytes) -> np.ndarray:
@@ -97,7 +97,7 @@ class ByteNetwork:
         return [codes, filters, slope.sum(axis=0), inputs.T @ back_hidden, np.append(off @ hidden, off.sum())]
 
 
-def train(texts: list[bytes], labels: np.ndarray, costs: np.ndarray, epochs: int, seed: int) -> ByteNetwork:
+def train(texts: list[bytes], labels: np.ndarray, costs: np.ndarray, steps: int, seed: int) -> ByteNetwork:
     """Fit the network to whole texts by Adam in small batches.
 
     A short passage of each text is learned too, with its label and a smaller
@@ -109,25 +109,24 @@ def train(texts: list[bytes], labels: np.ndarray, costs: np.ndarray, epochs: int
     texts = texts + [t[a : a + n] for t, a, n in zip(texts, starts, lengths, strict=True)]
     labels, costs = np.tile(labels, 2), np.concatenate([costs, PASSAGE_COST * costs])
     net, chunks = ByteNetwork.fresh(rng), [chunked(t) for t in texts]
-    first, second, step = [np.zeros_like(p) for p in net.parts()], [np.zeros_like(p) for p in net.parts()], 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(texts))
-        for batch in np.array_split(order, max(1, len(order) // 48)):
-            if not len(batch):
-                continue
-            step += 1
-            slopes = net.gradients([chunks[i] for i in batch], labels[batch], costs[batch])
-            for part, slope, m, v in zip(net.parts(), slopes, first, second, strict=True):
-                m += 0.1 * (slope - m)
-                v += 0.001 * (slope * slope - v)
-                rate = RATE * (1 - epoch / epochs)
-                part -= rate * (m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8) + DECAY * part)
+    first, second = [np.zeros_like(p) for p in net.parts()], [np.zeros_like(p) for p in net.parts()]
+    batches: list[np.ndarray] = []
+    for step in range(1, steps * bool(texts) + 1):
+        if not batches:
+            batches = np.array_split(rng.permutation(len(texts)), -(-len(texts) // BATCH))
+        batch = batches.pop()
+        slopes = net.gradients([chunks[i] for i in batch], labels[batch], costs[batch])
+        for part, slope, m, v in zip(net.parts(), slopes, first, second, strict=True):
+            m += 0.1 * (slope - m)
+            v += 0.001 * (slope * slope - v)
+            rate = RATE * (1 - step / (steps + 1))
+            part -= rate * (m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8) + DECAY * part)
     return net
 
 
 def score_quality(
     documents: DataFrame, labels: DataFrame, held_out: tuple[int, int] = (5, 0), per_class: int = 1200,
-    max_sample_bytes: int = 20_000, epochs: int = 10, seed: int = 7,
+    max_sample_bytes: int = 20_000, steps: int = 1000, seed: int = 7,
 ) -> DataFrame:
     """Add ``quality_score``: the probability, 0 to 1, that a document is of good quality.
 
@@ -143,7 +142,7 @@ def score_quality(
     known = rows.column("label").to_numpy().astype(np.float32)
     n_good = known.sum()
     costs = np.where(known == 1, share / max(1, n_good), (1 - share) / max(1, len(known) - n_good)).astype(np.float32)
-    net = train([t.encode() for t in rows.column("text").to_pylist()], known, costs, epochs, seed)
+    net = train([t.encode() for t in rows.column("text").to_pylist()], known, costs, steps, seed)
     held = documents.sparkSession.sparkContext.broadcast(net)
 
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
