@@ -26,7 +26,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -41,7 +41,7 @@ def span_bounds(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span of the lower-cased bytes: a polynomial, read off running sums."""
     codes = np.frombuffer(data.lower(), np.uint8)
-    up, down = _powers(1 << max(19, (len(codes) + 1).bit_length()))
+    up, down = powers(1 << max(19, (len(codes) + 1).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
