@@ -8,14 +8,30 @@ from pyspark.sql import functions as F
 from tidewatch.functions import variant as V
 
 
+def inner_text(text: Column) -> Column:
+    """``text`` without its first and last character."""
+    return F.substring(text, F.lit(2), F.length(text) - 2)
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a quoted, escaped JSON string; ``null`` for null."""
-    quoted = F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
-    return F.when(text.isNull(), F.lit("null")).otherwise(quoted)
+    return F.when(text.isNull(), F.lit("null")).otherwise(inner_text(F.to_json(F.array(text))))
 
 
 def json_number(x: Column) -> Column:
-    return F.when(x.isNull(), F.lit("null")).otherwise(x.cast("double").cast("string"))
+    """A number in the shortest form that reads back as the same double: 0.0005, 12000000.0, 1e-05, 1e+16."""
+    d = x.cast("double")
+    text = d.cast("string")  # shortest digits, but with an exponent from 1e7 on and below 0.001
+    plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+$", "$1")
+    short = F.regexp_replace(text, r"\.0E", "E")
+    power = F.regexp_extract(short, r"E-?(\d+)$", 1)
+    sign = F.when(short.contains("E-"), F.lit("-")).otherwise(F.lit("+"))
+    scientific = F.concat(F.substring_index(short, "E", 1), F.lit("e"), sign, F.when(F.length(power) < 2, F.lit("0")).otherwise(F.lit("")), power)
+    size = F.abs(d)
+    return (
+        F.when(x.isNull() | F.isnan(d) | (size == float("inf")), F.lit("null"))
+        .when(~text.contains("E"), text).when((size >= 1e-4) & (size < 1e16), plain).otherwise(scientific)
+    )
 
 
 def json_bool(b: Column) -> Column:
@@ -46,9 +62,9 @@ def set_json_key(text: Column, key: str, value: Column) -> Column:
 
     Text that is not a JSON object is returned unchanged.
     """
-    obj = V.as_object(F.try_parse_json(text))
+    obj = V.as_object(V.parse_document(text))
     rest = F.map_filter(obj, lambda k, _: k != F.lit(key))
-    body = F.regexp_extract(F.to_json(rest), r"^\{(.*)\}$", 1)
+    body = inner_text(F.to_json(rest))
     field = F.concat(json_string(F.lit(key)), F.lit(":"), json_string(value))
     stamped = F.concat(F.lit("{"), F.when(F.length(body) > 0, F.concat(body, F.lit(","))).otherwise(F.lit("")),
                        field, F.lit("}"))

@@ -21,14 +21,29 @@ _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}([Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
-_HAS_TIME = r"[Tt ]\d{2}:\d{2}"
+_DATE_ONLY = r"^(\d{4}-\d{2}-\d{2})([Zz]|[+-]\d{2}(:?\d{2})?)?$"
+_HAS_ZONE = r":[0-9.:]+([Zz]|[+-]\d{2}(:?\d{2})?)$"
+# Instants outside the years 1 to 9999 are no times a feed can mean (such as epoch milliseconds read as seconds).
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+_END_MARK = "end of document"
 _UUID_HYPHENATED = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 _UUID_SIMPLE = r"^[0-9a-f]{32}$"
 _TRUE_TEXT = ("true", "1", "yes", "on", "t", "y")
 _FALSE_TEXT = ("false", "0", "no", "off", "f", "n")
 
 
+def parse_document(text: Column) -> Column:
+    """The value of a text that is one JSON document and nothing else; null otherwise.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose second one is a mark: text after the document
+    keeps the mark from being found there.
+    """
+    parts = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == _END_MARK)
+    return F.when(whole, F.get(parts, F.lit(0)))
+
+
 def as_object(v: Column) -> Column:
     """``map<string, variant>`` when ``v`` is a JSON object, else null."""
     return F.try_variant_get(v, "$", "map<string,variant>")
@@ -80,7 +95,7 @@ def integer_value(v: Column) -> Column:
     """An integral JSON number (5 or 5.0) or integer text, as bigint; null otherwise (5.5 fails)."""
     d = F.try_variant_get(v, "$", "double")
     text = F.try_variant_get(v, "$", "string")
-    from_number = F.when(F.floor(d) == d, d.cast("bigint"))
+    from_number = F.when(F.rint(d) == d, d.try_cast("bigint"))
     return F.when(is_number(v), from_number).when(is_string(v) & text.rlike(_INTEGER_TEXT),
                                                   F.trim(text).try_cast("bigint"))
 
@@ -99,11 +114,17 @@ def bool_value(v: Column) -> Column:
 
 def instant_text(text: Column) -> Column:
     """Parse ISO 8601 text; a naive time is UTC whatever the session time zone."""
-    t = F.regexp_replace(strip_text(text), r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})(?!:)", "$1:00")
-    zoned = F.when(t.rlike(_HAS_ZONE), t).when(t.rlike(_HAS_TIME), F.concat(t, F.lit("Z"))).otherwise(
-        F.concat(t, F.lit("T00:00:00Z"))
-    )
-    return F.when(t.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+    given = strip_text(text)
+    t = F.regexp_replace(given, _DATE_ONLY, "$1T00:00$2")
+    t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})(?!:)", "$1:00")
+    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(given.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+
+
+def epoch_instant(seconds: Column) -> Column:
+    """The instant of an epoch time in seconds; null outside the years 1 to 9999."""
+    micros = F.round(seconds * F.lit(1_000_000.0)).try_cast("bigint")
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_micros(micros))
 
 
 def instant_value(v: Column) -> Column:
@@ -111,9 +132,8 @@ def instant_value(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     secs = F.try_variant_get(v, "$", "double")
     return (
-        F.when(is_number(v), F.timestamp_micros(F.round(secs * F.lit(1_000_000.0)).cast("bigint")))
-        .when(is_string(v) & text.rlike(_NUMBER_TEXT),
-              F.timestamp_micros(F.round(text.try_cast("double") * F.lit(1_000_000.0)).cast("bigint")))
+        F.when(is_number(v), epoch_instant(secs))
+        .when(is_string(v) & text.rlike(_NUMBER_TEXT), epoch_instant(text.try_cast("double")))
         .when(is_string(v), instant_text(text))
     )
 

@@ -113,7 +113,7 @@ def _decoded_columns() -> tuple[Column, tuple[Column, ...]]:
 def decode_replies(replies: DataFrame) -> DataFrame:
     """Every model reply with ``valid``, ``errors`` and the typed brief fields (null when rejected)."""
     errors, outputs = _decoded_columns()
-    parsed = replies.withColumn("_m", V.as_object(F.try_parse_json(F.col("response_text"))))
+    parsed = replies.withColumn("_m", V.as_object(V.parse_document(F.col("response_text"))))
     return parsed.withColumn("errors", errors).select(*outputs)
 
 

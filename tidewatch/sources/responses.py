@@ -9,10 +9,10 @@ quarantined whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.variant import as_array
+from tidewatch.functions.variant import as_array, parse_document
 
 RESPONSE_COLUMNS = ["response_id", "cycle_id", "feed", "request_key", "fetched_at", "http_status", "body"]
 
@@ -23,29 +23,6 @@ def successful(responses: DataFrame, *feeds: str) -> DataFrame:
     return ok.where(F.col("feed").isin(*feeds)) if feeds else ok
 
 
-SPREAD_FACTOR = 8
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding more tasks when the input has few partitions.
-
-    A landed table stored as a few large row groups is read by a few tasks;
-    body parsing then runs on a few cores.  Such an input is round-robin
-    repartitioned (a shuffle of the selected responses only) to at most
-    ``SPREAD_FACTOR`` times its partitions and at most the default
-    parallelism, so a small micro-batch on a large cluster does not turn into
-    thousands of tiny tasks.  Inputs with enough partitions are left alone.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
-        return df
-    target = min(cores, parts * SPREAD_FACTOR)
-    return df.repartition(target) if target > parts else df
-
-
 def json_items(responses: DataFrame) -> DataFrame:
     """One row per element of each JSON-array body (``item_pos`` from 1).
 
@@ -53,7 +30,7 @@ def json_items(responses: DataFrame) -> DataFrame:
     gives one row with ``item_pos`` 0 and a null ``item``; an empty array
     gives no rows.
     """
-    parsed = spread(responses).withColumn("_arr", as_array(F.try_parse_json(F.col("body"))))
+    parsed = responses.withColumn("_arr", as_array(parse_document(F.col("body"))))
     entries = F.when(
         F.col("_arr").isNotNull(),
         F.transform(F.col("_arr"), lambda x, i: F.struct((i + 1).alias("pos"), x.alias("item"))),
@@ -63,13 +40,28 @@ def json_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def is_well_formed_json(body) -> F.Column:
-    return F.try_parse_json(body).isNotNull()
+def is_well_formed_json(body: Column) -> Column:
+    return parse_document(body).isNotNull()
+
 
+def parse_xml(body: Column, root: str, fields: str) -> Column:
+    """Parse a text that is one XML document and nothing else.
 
-def is_well_formed_xml(body) -> F.Column:
-    parsed = F.from_xml(body, "channel struct<title:string>")
-    return parsed.isNotNull() & parsed["channel"].isNotNull()
+    The parser stops after the first root element, so the document is read as a
+    part of another one that closes with a mark. Gives a struct with ``well_formed``
+    and ``root``, the typed root element (null when it has another name).
+    """
+    inner = F.regexp_replace(body, r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?", "")
+    x = F.from_xml(
+        F.concat(F.lit("<document>"), inner, F.lit("<_end>1</_end></document>")),
+        f"{root} array<struct<{fields}>>, _end string, _VALUE string, _corrupt_record string",
+    )
+    well_formed = (
+        inner.startswith("<") & (x["_end"] == "1") & x["_VALUE"].isNull() & x["_corrupt_record"].isNull()
+        & (F.coalesce(F.size(x[root]), F.lit(0)) <= 1)
+    )
+    well_formed = F.coalesce(well_formed, F.lit(False))
+    return F.struct(well_formed.alias("well_formed"), F.when(well_formed, F.get(x[root], F.lit(0))).alias("root"))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
@@ -77,7 +69,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     (XML for rss, JSON for the rest).  A well-formed object where an array is
     expected is not a failure here; item decoding rejects it."""
     ok_status = F.col("http_status").between(200, 299)
-    well_formed = F.when(F.col("feed") == "rss", is_well_formed_xml(F.col("body"))).otherwise(
+    well_formed = F.when(F.col("feed") == "rss", parse_xml(F.col("body"), "rss", "channel:string")["well_formed"]).otherwise(
         is_well_formed_json(F.col("body"))
     )
     reason = F.when(~ok_status, F.lit("http_status")).when(~F.coalesce(well_formed, F.lit(False)), F.lit("unparseable"))

@@ -25,7 +25,7 @@ def _first_of(feed: str):
 def weather_samples_from_responses(responses: DataFrame) -> DataFrame:
     """One scored weather sample per (cycle_id, zone) with both responses present."""
     objects = successful(responses, "forecast", "marine").where(
-        V.as_object(F.try_parse_json(F.col("body"))).isNotNull()
+        V.as_object(V.parse_document(F.col("body"))).isNotNull()
     )
     pairs = objects.groupBy("cycle_id", "request_key").agg(
         _first_of("forecast").alias("f"), _first_of("marine").alias("m")
