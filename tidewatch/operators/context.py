@@ -18,7 +18,6 @@ from tidewatch.functions.payloads import vessel_list_json
 from tidewatch.functions.scoring import round_half_up
 from tidewatch.functions.variant import derived_uuid
 from tidewatch.operators.latest import latest_news, latest_weather, top_active_incidents
-from tidewatch.operators.ranking import rank_rows
 
 NO_ACTIVE_INCIDENTS = "No active cable incidents currently in the system."
 NO_WEATHER = "- WEATHER: no marine samples available"
@@ -79,21 +78,28 @@ def incident_line() -> Column:
     )
 
 
-def _with_placeholder(spark: SparkSession, lines: DataFrame, placeholder: str) -> DataFrame:
-    """``lines`` (rank, line), or a single rank-1 placeholder row when it is empty.
+ENTRY = "array<struct<rank:int,line:string,incident_id:string>>"
 
-    The placeholder row is kept only when no real line exists; the check is a
-    left anti join against a one-row aggregate, not a collect.
+
+def _section(entries: DataFrame, placeholder: str) -> DataFrame:
+    """One row with the section's ``entries`` (rank, line, incident_id) in order, or a placeholder when there are none.
+
+    A global aggregate gives a row for no input too, so the lines are computed once.
+    Sections are bounded: newest-N lists, and one line per weather zone.
     """
-    present = lines.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).select(F.lit(1).alias("rank"))
-    fallback = spark.createDataFrame([(1, placeholder)], "rank int, line string")
-    return lines.unionByName(fallback.join(present, on="rank", how="left_anti"))
+    found = F.sort_array(F.collect_list(F.struct("rank", "line", "incident_id"))).cast(ENTRY)
+    none = F.array(F.struct(F.lit(1).alias("rank"), F.lit(placeholder).alias("line"), F.lit(None).alias("incident_id"))).cast(ENTRY)
+    return entries.agg(found.alias("entries")).select(F.when(F.size("entries") > 0, F.col("entries")).otherwise(none).alias("entries"))
+
+
+def _incident_section(incidents: DataFrame, n: int) -> DataFrame:
+    top = top_active_incidents(incidents, n)
+    return _section(top.select("rank", incident_line().alias("line"), "incident_id"), NO_ACTIVE_INCIDENTS)
 
 
 def incident_context(spark: SparkSession, incidents: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` newest active incidents as ranked text lines, or the no-incident sentence."""
-    top = top_active_incidents(incidents, n)
-    return _with_placeholder(spark, top.select("rank", incident_line().alias("line")), NO_ACTIVE_INCIDENTS)
+    return _incident_section(incidents, n).select(F.inline("entries")).select("rank", "line")
 
 
 @functools.lru_cache(maxsize=1)
@@ -105,31 +111,34 @@ def _weather_line() -> Column:
     )
 
 
-def weather_lines(spark: SparkSession, weather: DataFrame) -> DataFrame:
-    latest = latest_weather(weather)
-    ranked = rank_rows(latest.select("zone", "weather_fault_probability", _weather_line().alias("line")),
-                       [F.desc("weather_fault_probability"), F.asc("zone")])
-    return _with_placeholder(spark, ranked.select("rank", "line"), NO_WEATHER)
+def _weather_section(weather: DataFrame) -> DataFrame:
+    """The latest reading of each zone, most likely faults first."""
+    order = F.struct(F.col("weather_fault_probability").isNull(), -F.col("weather_fault_probability"), F.col("zone"))
+    lines = latest_weather(weather).select(order.alias("order"), _weather_line().alias("line"))
+    sorted_lines = lines.agg(F.sort_array(F.collect_list(F.struct("order", "line"))).alias("l"))
+    ranked = sorted_lines.select(F.posexplode("l").alias("pos", "l"))
+    return _section(ranked.select((F.col("pos") + 1).alias("rank"), "l.line", F.lit(None).alias("incident_id")), NO_WEATHER)
 
 
-def news_lines(spark: SparkSession, news: DataFrame, n: int = 12) -> DataFrame:
-    top = latest_news(news, n)
+def _news_section(news: DataFrame, n: int) -> DataFrame:
     line = F.concat(
         F.lit("- NEWS ["), text_or_none(F.col("zone")), F.lit("/"), text_or_none(F.col("severity")), F.lit("] "),
         text_or_none(F.col("title")), F.lit(" ("), text_or_none(F.col("source")), F.lit(")"),
     )
-    return _with_placeholder(spark, top.select("rank", line.alias("line")), NO_NEWS)
+    return _section(latest_news(news, n).select("rank", line.alias("line"), F.lit(None).alias("incident_id")), NO_NEWS)
+
+
+def _sections(incidents: DataFrame, weather: DataFrame, news: DataFrame, n_incidents: int, n_news: int) -> DataFrame:
+    """(section, rank, line, incident_id), each table read once."""
+    parts = (_incident_section(incidents, n_incidents), _weather_section(weather), _news_section(news, n_news))
+    named = [p.select(F.lit(name).alias("section"), F.inline("entries")) for name, p in zip(SECTIONS, parts, strict=True)]
+    return named[0].unionByName(named[1]).unionByName(named[2])
 
 
 def signal_context(spark: SparkSession, incidents: DataFrame, weather: DataFrame, news: DataFrame,
                    n_incidents: int = 20, n_news: int = 12) -> DataFrame:
     """Incident, weather and news lines as (section, rank, line)."""
-    parts = [
-        incident_context(spark, incidents, n_incidents).select(F.lit("incidents").alias("section"), "rank", "line"),
-        weather_lines(spark, weather).select(F.lit("weather").alias("section"), "rank", "line"),
-        news_lines(spark, news, n_news).select(F.lit("news").alias("section"), "rank", "line"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _sections(incidents, weather, news, n_incidents, n_news).select("section", "rank", "line")
 
 
 def brief_request(spark: SparkSession, incidents: DataFrame, weather: DataFrame, news: DataFrame,
@@ -145,18 +154,13 @@ def brief_request(spark: SparkSession, incidents: DataFrame, weather: DataFrame,
         raise ValueError("template must contain {context}")
     prefix, suffix = template.split("{context}", 1)
     order = F.create_map(*[x for i, s in enumerate(SECTIONS) for x in (F.lit(s), F.lit(i))])
-    lines = signal_context(spark, incidents, weather, news, n).select(
-        F.lit("line").alias("kind"), F.try_element_at(order, F.col("section")).alias("s"), "rank", F.col("line").alias("v"))
-    ids = top_active_incidents(incidents, n).select(
-        F.lit("id").alias("kind"), F.lit(0).alias("s"), "rank", F.col("incident_id").alias("v"))
-    both = lines.unionByName(ids)
-    entry = F.struct("s", "rank", "v")
-    gathered = both.agg(
-        F.sort_array(F.collect_list(F.when(F.col("kind") == "id", entry))).alias("_ids"),
-        F.sort_array(F.collect_list(F.when(F.col("kind") == "line", entry))).alias("_lines"),
+    lines = _sections(incidents, weather, news, n, 12)
+    entry = F.struct(F.try_element_at(order, F.col("section")).alias("s"), "rank", "line", "incident_id")
+    gathered = lines.agg(F.sort_array(F.collect_list(entry)).alias("_lines")).withColumn(
+        "_ids", F.filter("_lines", lambda e: e["incident_id"].isNotNull())
     ).where(F.size("_ids") > 0)
-    ids_col = F.transform(F.col("_ids"), lambda e: e["v"])
-    lines_col = F.transform(F.col("_lines"), lambda e: e["v"])
+    ids_col = F.transform(F.col("_ids"), lambda e: e["incident_id"])
+    lines_col = F.transform(F.col("_lines"), lambda e: e["line"])
     return gathered.select(
         derived_uuid(F.lit("brief-request"), F.lit(as_of).cast("timestamp"), F.array_join(ids_col, ",")).alias("request_id"),
         ids_col.alias("related_incident_ids"),

@@ -90,8 +90,8 @@ def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: f
     any non-null value of that MMSI among the matching positions and the
     shadow-fleet flag is true if any position says so.  Positions whose MMSI
     is not exactly 9 characters are ignored.  The join key is (cube, time
-    bucket): incidents are expanded over the 27 neighbouring cubes, positions
-    over the two detection-time buckets that can see them.
+    bucket): incidents, the smaller side, are expanded over the 27 neighbouring
+    cubes and the two time buckets their window can touch; positions stay single.
     """
     edge = _cube_edge(radius_km)
     span_us = int(lookback_hours * 3600 * 1_000_000)
@@ -103,13 +103,11 @@ def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: f
         incidents.select("incident_id", F.col("lat").alias("_ilat"), F.col("lon").alias("_ilon"),
                          F.col("detected_at").alias("_det")),
         "_ilat", "_ilon", edge,
-    ).withColumn("_tb", bucket(F.col("_det")))
+    ).withColumn("_tb", F.explode(F.array(bucket(F.col("_det")) - 1, bucket(F.col("_det")))))
     pos = positions.where(F.length("mmsi") == 9).select(
         "mmsi", "vessel_name", "flag_state", "is_flagged_shadow_fleet", "lat", "lon", "observed_at"
     )
-    pos = with_cube(pos, "lat", "lon", edge).withColumn(
-        "_tb", F.explode(F.array(bucket(F.col("observed_at")), bucket(F.col("observed_at")) + 1))
-    )
+    pos = with_cube(pos, "lat", "lon", edge).withColumn("_tb", bucket(F.col("observed_at")))
     dist = haversine_km(F.col("_ilat"), F.col("_ilon"), F.col("lat"), F.col("lon"))
     start = F.col("_det") - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600.0))
     near = (
@@ -157,13 +155,15 @@ def flagged_vessels_near_active_faults(incidents: DataFrame, positions: DataFram
 def region_risk_exposure(pairs: DataFrame, scores: DataFrame, region_anomaly: DataFrame) -> DataFrame:
     """Regions near active faults, with the worst score of the affected cables and their anomaly.
 
-    ``pairs`` are incident-region pairs; only active incidents count.  The
-    score table is joined on cable id before the per-region aggregation.
+    ``pairs`` are incident-region pairs, each one once; only active incidents
+    count.  They are summed up per region and cable before the score table is joined.
     """
-    active = pairs.where(is_active(F.col("status")))
+    active = pairs.where(is_active(F.col("status"))).groupBy("region_id", "provider", "cable_id").agg(
+        F.count(F.lit(1)).alias("incidents"), F.min("distance_km").alias("distance_km")
+    )
     scored = active.join(scores.select("cable_id", "composite_score"), on="cable_id", how="left")
     agg = scored.groupBy("region_id", "provider").agg(
-        F.countDistinct("incident_id").alias("active_incident_count"),
+        F.sum("incidents").alias("active_incident_count"),
         F.min("distance_km").alias("nearest_km"),
         F.sort_array(F.collect_set("cable_id")).alias("exposed_cable_ids"),
         F.coalesce(F.max("composite_score"), F.lit(0.0)).alias("max_composite_score"),

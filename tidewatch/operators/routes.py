@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import EARTH_RADIUS_KM, unit_vector
-from tidewatch.operators.joins import broadcast_if_small
 
 
 def _vec(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -68,13 +67,12 @@ def incident_route_distance(incidents: DataFrame, cables: DataFrame) -> DataFram
     """Each incident with its distance to its cable's route and whether the zones agree.
 
     Incidents on unlisted cables keep a row with ``listed`` false and null
-    distance.  The cable side is one row per cable (counted, broadcast when
-    small); otherwise the join shuffles and adaptive execution can split the
-    partition of a hot cable on the preserved incident side.
+    distance.  Routes are wide, so Spark decides by their measured size how to
+    join them; adaptive execution can split the partition of a hot cable.
     """
     routes = cables.select("cable_id", F.col("zone").alias("cable_zone"), "route", F.lit(True).alias("_listed"))
     joined = incidents.select("incident_id", "cable_id", "zone", "lat", "lon").join(
-        broadcast_if_small(routes), on="cable_id", how="left")
+        routes, on="cable_id", how="left")
     return joined.select(
         "incident_id", "cable_id", "zone", "cable_zone",
         F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"),
