@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.operators import briefs, context
-from tidewatch.plans.feeds import append_quarantine
 from tidewatch.session import new_run_dir
+from tidewatch.stored import JobTables, append_quarantine
 
 
 def incident_context(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -65,23 +65,27 @@ def generate_briefs(prompts: DataFrame, make_client: Callable[[], Callable[[str]
 
 
 def ingest_replies(spark: SparkSession, replies: DataFrame, stored_briefs: DataFrame,
-                   as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                   as_of: datetime = DEFAULT_AS_OF, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate replies, quarantine rejected ones, and upsert accepted briefs by brief id.
 
-    Returns (accepted briefs with their request id, new brief table).
+    Returns (accepted briefs with their request id, new brief table). When several
+    replies carry one brief id, the latest is stored.
     """
     decoded = store.write(briefs.decode_replies(replies), new_run_dir(spark, "brief_replies"))
     append_quarantine(spark, briefs.rejected_replies(decoded, F.lit(as_of).cast("timestamp")))
     accepted = briefs.accepted_briefs(decoded)
-    new_state = store.replace_by_key(stored_briefs, accepted.select(*briefs.BRIEF_COLUMNS), "brief_id")
-    written = store.write(new_state, new_run_dir(spark, "risk_briefs"))
+    latest = store.latest_per_key(accepted, "brief_id", ["generated_at", "request_id"])
+    new_state = store.replace_by_key(stored_briefs, latest.select(*briefs.BRIEF_COLUMNS), "brief_id")
+    written = store.write(new_state, path or new_run_dir(spark, "risk_briefs"))
     return accepted, written
 
 
-def brief_response_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def brief_response_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                          stored: bool = False) -> DataFrame:
     """Accept valid model replies as stored briefs (model id stamped), quarantine the rest."""
-    t = Tables(spark, tables_dir)
-    accepted, _ = ingest_replies(spark, t.model_responses, t.risk_briefs, as_of)
+    t, path = JobTables(spark, tables_dir, stored), new_run_dir(spark, "risk_briefs")
+    accepted, written = ingest_replies(spark, t.model_responses, t.risk_briefs, as_of, path)
+    t.keep("risk_briefs", path, written)
     return accepted.select("request_id", *briefs.BRIEF_COLUMNS)
 
 

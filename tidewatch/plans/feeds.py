@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
-from tidewatch.functions.dates import utc_date, utc_month
+from tidewatch.functions.dates import utc_month
 from tidewatch.operators import quality, scoring
 from tidewatch.plans.geo import refresh_risk_cells
 from tidewatch.plans.scores import refresh_cable_scores
-from tidewatch.session import new_run_dir, store_dir
+from tidewatch.session import new_run_dir
 from tidewatch.sources import incidents, latency, responses, rss, vessels, weather
+from tidewatch.stored import FEED_ORDER, JobTables, append_quarantine
 
 QUARANTINE_COLUMNS = ["response_id", "item_pos", "feed", "payload", "reason", "quarantined_at"]
 
-# Within and across batches the latest landed copy of an item wins.
-FEED_ORDER = ["fetched_at", "response_id", "item_pos"]
-
 
 def reject_rows(decoded: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Quarantine rows for the invalid items of a decoded feed (position 0 is a whole body)."""
@@ -31,12 +29,6 @@ def reject_rows(decoded: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     )
 
 
-def append_quarantine(spark: SparkSession, rejects: DataFrame) -> None:
-    """Append rejects to the quarantine table, partitioned by quarantine date."""
-    (rejects.withColumn("quarantine_date", utc_date(F.col("quarantined_at")))
-     .write.mode("append").partitionBy("quarantine_date").parquet(f"{store_dir(spark)}/rejected_records"))
-
-
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).feed_responses
 
@@ -94,9 +86,7 @@ def feed_rejects(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 
 def quarantine_feed_rejects(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build the quarantine rows of all item feeds, append them to the reject store, return them."""
-    written = store.write(feed_rejects(_responses(spark, tables_dir), as_of), new_run_dir(spark, "feed_rejects"))
-    append_quarantine(spark, written.select("quarantined_at", "feed", "reason", "payload"))
-    return written.select(*QUARANTINE_COLUMNS)
+    return append_quarantine(spark, feed_rejects(_responses(spark, tables_dir), as_of)).select(*QUARANTINE_COLUMNS)
 
 
 # Ingest jobs ---------------------------------------------------------------
@@ -110,7 +100,7 @@ def incident_batch_winners(spark: SparkSession, raw: DataFrame, as_of: datetime
     those three columns follow the stored incident columns.
     """
     decoded = store.write(incidents.decode_incident_items(raw), new_run_dir(spark, "incident_batches"))
-    append_quarantine(spark, reject_rows(decoded, as_of).select("quarantined_at", "feed", "reason", "payload"))
+    append_quarantine(spark, reject_rows(decoded, as_of))
     valid = decoded.where(F.col("valid"))
     quality.require_gate(quality.incident_gate(valid), "incident")
     return store.latest_per_key(valid, "incident_id", FEED_ORDER).select(
@@ -127,23 +117,18 @@ def apply_incident_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
 
 
 def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                         layout: str = "rewrite") -> DataFrame:
+                         layout: str = "log", stored: bool = False) -> DataFrame:
     """Apply all landed incident responses to the stored incidents, then rebuild cells and scores.
 
-    ``layout="rewrite"`` writes the whole new incident state; ``layout="log"``
-    writes only the batch's winners into a keyed update log and works from
-    the merged state (see ``latency_feed_ingest``).
+    ``layout="log"`` writes only the batch's winners, next to the incident table,
+    and works from the merged state; ``layout="rewrite"`` writes the whole new state.
+    With ``stored`` the run starts from what earlier such runs left.
     """
-    from tidewatch.streaming.keyed_log import KeyedLog
-
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, stored)
     if layout == "log":
-        log = KeyedLog(spark, new_run_dir(spark, "incident_updates"), "incident_id", FEED_ORDER)
-        log.write_batch(0, incident_batch_winners(spark, t.feed_responses, as_of))
-        new_state = log.merged(t.cable_incidents)
+        new_state = t.update("cable_incidents", incident_batch_winners(spark, t.feed_responses, as_of))
     elif layout == "rewrite":
-        new_state = store.write(apply_incident_batch(spark, t.feed_responses, t.cable_incidents, as_of),
-                                new_run_dir(spark, "cable_incidents"))
+        new_state = t.save("cable_incidents", apply_incident_batch(spark, t.feed_responses, t.cable_incidents, as_of))
     else:
         raise ValueError(f"unknown layout: {layout}")
     refresh_risk_cells(spark, new_state, as_of=as_of)
@@ -160,7 +145,7 @@ def latency_batch_winners(spark: SparkSession, raw: DataFrame, as_of: datetime =
     log of batches can be merged later in the same order.
     """
     decoded = store.write(latency.decode_latency_items(raw), new_run_dir(spark, "latency_batches"))
-    append_quarantine(spark, reject_rows(decoded, as_of).select("quarantined_at", "feed", "reason", "payload"))
+    append_quarantine(spark, reject_rows(decoded, as_of))
     valid = decoded.where(F.col("valid"))
     quality.require_gate(quality.latency_gate(valid), "latency")
     return store.latest_per_key(valid, "metric_id", FEED_ORDER).select(*latency.PROJECTED_COLUMNS, *FEED_ORDER)
@@ -174,28 +159,23 @@ def apply_latency_batch(spark: SparkSession, raw: DataFrame, state: DataFrame,
 
 
 def latency_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                        layout: str = "rewrite") -> DataFrame:
+                        layout: str = "log", stored: bool = False) -> DataFrame:
     """Apply all landed probe responses to the latency store and return its new state.
 
-    ``layout="rewrite"`` writes the whole new state, partitioned by the
-    samples' UTC month (the layout retention pruning prunes on).  For a large
-    store, ``layout="log"`` writes only the batch's winners into a keyed
-    update log next to the stored table and returns the merged state, so a
-    run costs O(batch) in writes; ``KeyedLog.compact`` later folds the log
-    into a new base.
+    ``layout="log"`` writes only the batch's winners, next to the latency table, and
+    returns the merged state, so a run costs O(batch) in writes. ``layout="rewrite"``
+    writes the whole new state, partitioned by the samples' UTC month (the layout
+    retention pruning prunes on). With ``stored`` the run starts from what earlier
+    such runs left.
     """
-    from tidewatch.streaming.keyed_log import KeyedLog
-
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, stored)
     if layout == "log":
-        log = KeyedLog(spark, new_run_dir(spark, "latency_updates"), "metric_id", FEED_ORDER)
-        log.write_batch(0, latency_batch_winners(spark, t.feed_responses, as_of))
-        return log.merged(t.latency_samples, latency.PROJECTED_COLUMNS)
+        return t.update("latency_samples", latency_batch_winners(spark, t.feed_responses, as_of), latency.PROJECTED_COLUMNS)
     if layout != "rewrite":
         raise ValueError(f"unknown layout: {layout}")
-    new_state = apply_latency_batch(spark, t.feed_responses, t.latency_samples, as_of)
-    written = store.write(new_state.withColumn("sample_month", utc_month(F.col("sampled_at"))),
-                          new_run_dir(spark, "latency_samples"), partition_by=["sample_month"])
+    new_state = apply_latency_batch(spark, t.feed_responses, t.latency_samples.select(*latency.PROJECTED_COLUMNS), as_of)
+    written = t.save("latency_samples", new_state.withColumn("sample_month", utc_month(F.col("sampled_at"))),
+                     partition_by=["sample_month"])
     return written.select(*latency.PROJECTED_COLUMNS)
 
 
@@ -213,20 +193,21 @@ def weather_rejects(samples: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
     )
 
 
-def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        stored: bool = False) -> DataFrame:
     """Append one scored sample per zone and cycle to the weather store, then rescore cables.
 
     The scored batch is written once before the stored ids are checked, so
     counting its keys does not re-run the pairing.
     """
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, stored)
     scored = store.write(weather.weather_sample_errors(weather.weather_samples_from_responses(t.feed_responses)),
                          new_run_dir(spark, "weather_batches"))
     append_quarantine(spark, weather_rejects(scored, as_of))
     valid = scored.where(F.size("errors") == 0).drop("errors")
-    added = store.write(store.insert_new(t.weather_samples, valid, ["sample_id"]).select(*valid.columns),
-                        new_run_dir(spark, "weather_samples"))
-    all_weather = t.weather_samples.unionByName(weather.as_stored_weather(added))
+    before = t.weather_samples
+    added = store.write(store.insert_new(before, valid, ["sample_id"]).select(*valid.columns), new_run_dir(spark, "new_weather"))
+    all_weather = before.unionByName(t.save("weather_samples", weather.as_stored_weather(added), replaces=False))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, all_weather,
                                                           t.news_signals, as_of))
     return added
@@ -238,24 +219,25 @@ def new_headlines(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return store.insert_new(stored, fresh, ["link", "news_id"]).select(*fresh.columns)
 
 
-def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                     stored: bool = False) -> DataFrame:
     """Insert new scored headlines into the news store, list failed responses, then rescore cables.
 
     The first headline per link is written once before the stored links and
     ids are checked, so the RSS bodies are parsed a single time.
     """
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, stored)
     checked = store.write(rss.news_errors(rss.first_per_link(rss.parse_rss_items(t.feed_responses))),
                           new_run_dir(spark, "news_batches"))
     append_quarantine(spark, checked.where(F.size("errors") > 0).select(
         F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit("rss").alias("feed"),
         F.array_join("errors", ";").alias("reason"), F.col("raw_payload").alias("payload")))
     fresh = rss.as_stored_news(checked.where(F.size("errors") == 0))
-    added = store.write(store.insert_new(t.news_signals, fresh, ["link", "news_id"]).select(*fresh.columns),
-                        new_run_dir(spark, "news_signals"))
+    before = t.news_signals
+    added = t.save("news_signals", store.insert_new(before, fresh, ["link", "news_id"]).select(*fresh.columns), replaces=False)
     store.write(responses.failed_responses(t.feed_responses.where(F.col("feed") == "rss")),
                 new_run_dir(spark, "failed_responses"))
-    all_news = t.news_signals.unionByName(added.select(*t.news_signals.columns))
+    all_news = before.unionByName(added.select(*before.columns))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples,
                                                           all_news, as_of))
     return added

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import broadcast_if_small
@@ -69,6 +70,16 @@ def insert_new(state: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return out
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; any other problem is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the written table.
 
@@ -83,7 +94,7 @@ def write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Seque
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # the schema of an empty table cannot be inferred
 
 
 def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> tuple[DataFrame, int]:

@@ -18,15 +18,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, SCHEMAS, column_names
 from tidewatch.operators import cells, quality, scoring
-from tidewatch.plans.feeds import FEED_ORDER, reject_rows
+from tidewatch.plans.feeds import reject_rows
+from tidewatch.session import new_run_dir
 from tidewatch.sources import incidents, latency, rss, weather
+from tidewatch.stored import FEED_ORDER
 from tidewatch.streaming.keyed_log import KeyedLog
 
 INCIDENT_COLUMNS = column_names("cable_incidents")
@@ -40,11 +41,17 @@ def _stream(spark: SparkSession, landing_dir: str, feeds: list[str], max_files:
     return reader.parquet(landing_dir).where(F.col("feed").isin(*feeds))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def zone_extremes(spark: SparkSession, weather_samples: DataFrame, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the cable scores need of all stored weather and news, written once: a few rows per zone.
+
+    Scores take maxima per zone, so these rows can stand for the whole tables in
+    every micro-batch.
+    """
+    worst = weather_samples.groupBy("zone").agg(
+        F.max("weather_fault_probability").alias("weather_fault_probability"), F.bool_or("repair_vessel_delayed").alias("repair_vessel_delayed")
+    )
+    return (store.write(worst, new_run_dir(spark, "zone_weather_extremes")),
+            store.write(news.select("zone", "severity").distinct(), new_run_dir(spark, "zone_news_severities")))
 
 
 class IngestCycle:
@@ -56,7 +63,8 @@ class IngestCycle:
         self.out = out_dir.rstrip("/")
         self.base_incidents = base_incidents
         self.base_latency = base_latency
-        self.cables, self.weather, self.news = cables, weather_samples, news
+        self.cables = cables
+        self.weather, self.news = zone_extremes(spark, weather_samples, news)
         self.as_of = as_of
         self.incident_log = KeyedLog(spark, f"{self.out}/incident_updates", "incident_id", FEED_ORDER)
         self.latency_log = KeyedLog(spark, f"{self.out}/latency_updates", "metric_id", FEED_ORDER)
@@ -121,6 +129,7 @@ class SignalCycle:
         self.out = out_dir.rstrip("/")
         self.cables, self.incidents_df = cables, incidents_df
         self.base_weather, self.base_news = base_weather, base_news
+        self.worst_weather, self.worst_news = zone_extremes(spark, base_weather, base_news)
         self.as_of = as_of
         self.news_log = KeyedLog(spark, f"{self.out}/news_candidates", "link",
                                  ["cycle_id", "watch_pos", "entry_pos", "response_id"], latest_wins=False)
@@ -144,8 +153,8 @@ class SignalCycle:
         return store.insert_new(self.base_news, fresh, ["link", "news_id"]).select(*self.base_news.columns)
 
     def scores(self) -> DataFrame:
-        all_weather = self.base_weather.unionByName(self.added_weather())
-        all_news = self.base_news.unionByName(self.added_news())
+        all_weather = self.worst_weather.unionByName(self.added_weather().select(*self.worst_weather.columns))
+        all_news = self.worst_news.unionByName(self.added_news().select(*self.worst_news.columns))
         return scoring.cable_risk_scores(self.cables, self.incidents_df, all_weather, all_news, self.as_of)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +163,7 @@ class SignalCycle:
         (kinds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cycle_id", "batch_id").parquet(raw_path))
         touched = kinds.select("cycle_id", "request_key").distinct()
-        seen = _read_or_none(self.spark, raw_path)
+        seen = store.read_if_exists(self.spark, raw_path)
         if seen is not None:
             pairs = seen.drop("batch_id").join(touched, ["cycle_id", "request_key"], "left_semi")
             samples = (weather.weather_sample_errors(weather.weather_samples_from_responses(pairs))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +32,8 @@ class KeyedLog:
 
     def updates(self) -> DataFrame | None:
         """Winner per key over all logged batches, or None before the first batch."""
-        try:
-            logged = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        logged = store.read_if_exists(self.spark, self.path)
+        if logged is None:
             return None
         logged = logged.drop("batch_id")
         pick = store.latest_per_key if self.latest_wins else store.earliest_per_key
@@ -49,7 +47,6 @@ class KeyedLog:
             return base.select(*cols)
         return store.replace_by_key(base.select(*cols), upd.select(*cols), self.key)
 
-
     def compact(self, base: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Write the merged table to ``path`` as a new base and return it.
 
