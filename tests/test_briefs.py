@@ -9,15 +9,18 @@ REPLY_DDL = "request_id string, model string, received_at timestamp, response_te
 
 # Model replies below are made up for the tests.
 GOOD = {
-    "related_incident_ids": ["2ED8F068-E8EE-40A0-ABBB-7672033C44BA"],
-    "headline": "Red Sea cuts raise exposure",
-    "executive_summary": "Two faults overlap.",
-    "risk_level": "high",
-    "affected_zones": ["red_sea_bab_el_mandeb"],
-    "affected_cloud_providers": ["aws"],
-    "estimated_impacted_traffic_pct": 35.0,
-    "confidence_score": 0.85,
-    "recommended_actions": [{"action": "Reroute", "priority": "high", "rationale": "Capacity"}],
+    "headline": "Amber Ring cut leaves northern links thin",
+    "executive_summary": "One cut and heavy seas put two regions on a single path.",
+    "risk_level": "critical",
+    "confidence_score": 0.6,
+    "estimated_impacted_traffic_pct": 12.5,
+    "affected_zones": ["baltic_sea", "other"],
+    "affected_cloud_providers": ["gcp", "azure"],
+    "related_incident_ids": ["0F1E2D3C-4B5A-6978-8796-A5B4C3D2E1F0"],
+    "recommended_actions": [
+        {"action": "Shift replication south", "priority": "medium", "rationale": "The southern path has room"},
+        {"action": "Book a repair ship", "priority": "high", "rationale": "The nearest one is idle"},
+    ],
 }
 
 
@@ -51,7 +54,7 @@ def test_reply_validation_and_stamp(spark):
     assert len(accepted) == 1
     a = accepted[0]
     assert a["headline"] == "retry" and a["model_version"] == "model-b"
-    assert a["related_incident_ids"] == ["2ed8f068-e8ee-40a0-abbb-7672033c44ba"]
+    assert a["related_incident_ids"] == ["0f1e2d3c-4b5a-6978-8796-a5b4c3d2e1f0"]
     assert json.loads(a["raw_llm_response"])["model_version"] == "model-b"
     assert a["generated_at"] == datetime(2026, 1, 1, 0, 5)
     first = [r for r in decoded.collect() if r["request_id"] == "r1" and r["model"] == "model-a"][0]
@@ -78,7 +81,7 @@ def test_actions_and_audit(spark):
 def test_context_lines(spark):
     vessels = [("412345678", "SHIP", "XX", 2.3, True)]
     inc = B.incidents(spark, [
-        dict(incident_id="i1", cable_id="aae-1", status="cut", zone="red_sea_bab_el_mandeb", lat=12.605, lon=43.5,
+        dict(incident_id="i1", cable_id="coral-arc", status="cut", zone="red_sea_bab_el_mandeb", lat=12.605, lon=43.5,
              detected_at=datetime(2026, 1, 2, 3, 4, 5, 600, tzinfo=timezone.utc), estimated_repair_days=21,
              vessel_correlations=vessels),
         dict(incident_id="i2", cable_id="eq", status="degraded", zone="west_africa_coast", lat=-0.001, lon=3.4,
@@ -86,7 +89,7 @@ def test_context_lines(spark):
         dict(incident_id="i3", cable_id="ok", status="active"),
     ])
     lines = [r["line"] for r in context.incident_context(spark, inc).orderBy("rank").collect()]
-    assert lines[0] == ("- [red_sea_bab_el_mandeb] aae-1 | type=anchor_drag | status=cut | location=(12.61, 43.50) | "
+    assert lines[0] == ("- [red_sea_bab_el_mandeb] coral-arc | type=anchor_drag | status=cut | location=(12.61, 43.50) | "
                         "detected=2026-01-02 03:04:05.000600+00:00 | repair_eta=21d | vessels=[{\"mmsi\": \"412345678\", "
                         "\"vessel_name\": \"SHIP\", \"flag_state\": \"XX\", \"distance_to_fault_km\": 2.3, "
                         "\"is_flagged_shadow_fleet\": true}]")

@@ -9,12 +9,14 @@ from tidewatch.sources import incidents, latency, responses, rss, vessels, weath
 # All feed bodies below are made up for the tests.
 
 
-def incident(**over):
-    base = {"cable_id": "equiano", "cable_name": "Equiano", "fault_type": "equipment_failure", "status": "degraded",
-            "zone": "west_africa_coast", "fault_location": {"lat": 6.5, "lon": 3.4},
-            "detected_at": "2026-08-01T00:00:00", "reported_by": "ops"}
-    base.update(over)
-    return {k: v for k, v in base.items() if v is not ...}
+def incident(**changed):
+    """A valid incident item; a value of ``...`` leaves the key out."""
+    item = {
+        "zone": "baltic_sea", "status": "cut", "fault_type": "anchor_drag", "reported_by": "harbour watch",
+        "cable_id": "amber-ring", "cable_name": "Amber Ring", "detected_at": "2026-03-14T09:26:53",
+        "fault_location": {"lon": 17.75, "lat": 56.25},
+    } | changed
+    return {key: value for key, value in item.items() if value is not ...}
 
 
 def vessel(**over):
@@ -35,12 +37,12 @@ def test_incident_rules(spark):
     items = [
         incident(),
         {"bad": 1},
-        incident(fault_location={"lat": 91, "lon": 3.4}),
+        incident(fault_location={"lat": 91, "lon": 17.75}),
         incident(extra_key=1),
         incident(vessel_correlations=[vessel(), vessel(mmsi="123")]),
-        incident(fault_location={"lat": "12.5", "lon": 3.4}),
+        incident(fault_location={"lat": "12.5", "lon": 17.75}),
         incident(estimated_repair_days=5.5),
-        incident(estimated_repair_days=5.0, cable_id="  equiano "),
+        incident(estimated_repair_days=5.0, cable_id="  amber-ring "),
         incident(cable_id="   "),
         incident(status="CUT"),
         incident(incident_id="ABCDEF00-1111-2222-3333-444455556666", detected_at=1767225600),
@@ -48,23 +50,23 @@ def test_incident_rules(spark):
         incident(estimated_repair_days=400),
         incident(vessel_correlations=[vessel(is_flagged_shadow_fleet=None)], raw_source_payload={"a": [1, 2]}),
         incident(raw_source_payload="text"),
-        incident(detected_at="2026-08-01T07:00:00+07:00"),
+        incident(detected_at="2026-03-14T16:26:53+07:00"),
     ]
     rows = decode(spark, items)
     valid = [r["valid"] for r in rows]
     assert valid == [True, False, False, False, False, True, False, True, False, False, True, False, False, True,
                      False, True]
-    assert rows[0]["detected_at"] == datetime(2026, 8, 1)
+    assert rows[0]["detected_at"] == datetime(2026, 3, 14, 9, 26, 53)
     assert rows[0]["vessel_correlations"] == [] and rows[0]["raw_source_payload"] == "{}"
     assert rows[2]["errors"] == ["fault_location"] and rows[3]["errors"] == ["unknown_key"]
     assert rows[4]["errors"] == ["vessel_correlations"]
     assert rows[5]["lat"] == 12.5
-    assert rows[7]["cable_id"] == "equiano" and rows[7]["estimated_repair_days"] == 5
+    assert rows[7]["cable_id"] == "amber-ring" and rows[7]["estimated_repair_days"] == 5
     assert rows[10]["incident_id"] == "abcdef00-1111-2222-3333-444455556666"
     assert rows[10]["detected_at"] == datetime(2026, 1, 1)
     assert rows[13]["vessel_correlations"][0]["is_flagged_shadow_fleet"] is False
     assert json.loads(rows[13]["raw_source_payload"]) == {"a": [1, 2]}
-    assert rows[15]["detected_at"] == datetime(2026, 8, 1)
+    assert rows[15]["detected_at"] == datetime(2026, 3, 14, 9, 26, 53)
     assert all(r["incident_id"] is None and r["cable_id"] is None for r in rows if not r["valid"])
     ids = [r["incident_id"] for r in rows if r["valid"]]
     assert len(set(ids)) == len(ids)
@@ -88,8 +90,8 @@ def test_vessel_feed(spark):
 
 
 def probe(**over):
-    base = {"origin_region": "us-east-1", "destination_region": "eu-west-1", "sampled_at": "2026-08-01T00:00:00Z",
-            "latency_ms": 120, "baseline_latency_ms": 100, "packet_loss_pct": 1.0, "anomaly_score": 0.5}
+    base = {"origin_region": "sa-west-2", "destination_region": "af-north-3", "sampled_at": "2026-08-01T00:00:00Z",
+            "latency_ms": 88, "baseline_latency_ms": 80, "packet_loss_pct": 0.25, "anomaly_score": 0.3}
     base.update(over)
     return base
 
@@ -155,8 +157,8 @@ def test_link_dedup_prefers_earliest_query(spark):
 
 
 def test_weather_pairs(spark):
-    fc = {"latitude": 6.5, "longitude": 3.4, "current": {"wind_speed_10m": 30, "wind_gusts_10m": 40, "precipitation": 6}}
-    mr = {"latitude": 6.5, "longitude": 3.4, "current": {"wave_height": 2.0}}
+    fc = {"latitude": -3.25, "longitude": 8.5, "current": {"wind_speed_10m": 24, "wind_gusts_10m": 56, "precipitation": 3}}
+    mr = {"latitude": -3.25, "longitude": 8.5, "current": {"wave_height": 2.4}}
     df = B.responses(spark, [
         (1, 1, "forecast", "west_africa_coast", json.dumps(fc)), (2, 1, "marine", "west_africa_coast", json.dumps(mr)),
         (3, 1, "marine", "west_africa_coast", json.dumps({"current": {"wave_height": 9.0}})),
@@ -169,14 +171,14 @@ def test_weather_pairs(spark):
     rows = {(r["cycle_id"], r["zone"]): r for r in weather.weather_samples_from_responses(df).collect()}
     assert set(rows) == {(1, "west_africa_coast"), (1, "baltic_sea")}
     w = rows[(1, "west_africa_coast")]
-    assert w["weather_fault_probability"] == 0.6 and w["repair_vessel_delayed"] is False and w["wave_height_m"] == 2.0
-    assert (w["sample_lat"], w["sample_lon"]) == (6.5, 3.4)
+    assert w["weather_fault_probability"] == 0.47 and w["repair_vessel_delayed"] is False and w["wave_height_m"] == 2.4
+    assert (w["sample_lat"], w["sample_lon"]) == (-3.25, 8.5)
     b = rows[(1, "baltic_sea")]
     assert b["weather_fault_probability"] == 0.0 and b["wind_speed_kmh"] == 0.0
 
 
 def test_weather_sample_rules(spark):
-    fc_bad = {"latitude": 95.0, "longitude": 3.4, "current": {"wind_speed_10m": -3}}
+    fc_bad = {"latitude": 95.0, "longitude": 8.5, "current": {"wind_speed_10m": -3}}
     mr = {"current": {"wave_height": 1.0}}
     df = B.responses(spark, [(1, 1, "forecast", "baltic_sea", json.dumps(fc_bad)),
                              (2, 1, "marine", "baltic_sea", json.dumps(mr))])
@@ -184,12 +186,12 @@ def test_weather_sample_rules(spark):
     assert rows[0]["errors"] == ["sample_lat", "wind_speed_kmh"]
 
 
-def test_rss_summary_is_cut(spark):
+def test_rss_summary_is_kept_whole(spark):
     long_text = "word " * 200
     df = B.responses(spark, [(10, 3, "rss", "bab el mandeb subsea link",
                               rss_body([{"title": "T", "link": "https://t/1", "description": long_text}]))])
     payload = json.loads(rss.parse_rss_items(df).first()["raw_payload"])
-    assert len(payload["summary"]) == 500 and payload["title"] == "T"
+    assert payload["summary"] == long_text.strip() and payload["title"] == "T"
 
 
 def _python_rss_rows(table_path):
@@ -254,12 +256,12 @@ def test_rss_scan_equals_independent_parse(spark, data_root, folder):
 
 
 def test_news_rules_fill_defaults_and_flag_missing(spark):
-    df = spark.createDataFrame([("s", "t", "l", B.T0, "z", None, None), (None, "t", "l2", B.T0, "z", "high", ["cut"])],
+    df = spark.createDataFrame([("s", "t", "l", B.T0, "z", None, None), (None, None, "l2", B.T0, "z", "high", ["cut"])],
                                "source string, title string, link string, published_at timestamp, zone string, "
                                "severity string, matched_keywords array<string>")
     rows = sorted(rss.news_errors(df).collect(), key=lambda r: r["link"])
     assert rows[0]["errors"] == [] and rows[0]["severity"] == "medium" and rows[0]["matched_keywords"] == []
-    assert rows[1]["errors"] == ["source"] and rows[1]["severity"] == "high"
+    assert rows[1]["errors"] == ["title"] and rows[1]["severity"] == "high"
 
 
 def test_repeated_keys_keep_the_last_value(spark):

@@ -24,7 +24,7 @@ def test_read_reference_seeds(spark, scratch_dir):
     with open(csv_path, "w") as f:
         f.write("cable_id,cable_name,owner_consortium,rfs_year,capacity_tbps,length_km,route_wkt,zone,"
                 "hyperscaler_owned,metadata,updated_at\n")
-        f.write('aae-1,AAE-1,,2017,40,25000,"LINESTRING(43.5 12.6, 32.5 30.0)",red_sea_bab_el_mandeb,,,'
+        f.write('reef-nine,Reef Nine,,2011,36,4100,"LINESTRING(43.5 12.6, 32.5 30.0)",red_sea_bab_el_mandeb,,,'
                 "2026-01-01T00:00:00Z\n")
     cables = read_reference(spark, "cable_systems", csv_path, "csv").collect()
     assert len(cables) == 1 and cables[0]["hyperscaler_owned"] is False

@@ -8,11 +8,11 @@ from tidewatch.operators import latest, layers, network, quality, summaries
 
 def test_risk_summary_and_alert(spark):
     inc = B.incidents(spark, [
-        dict(incident_id="1", cable_id="aae-1", status="cut", zone="red_sea_bab_el_mandeb", estimated_repair_days=21),
-        dict(incident_id="2", cable_id="c-lion1", status="under_repair", zone="baltic_sea", estimated_repair_days=14),
+        dict(incident_id="1", cable_id="coral-arc", status="cut", zone="red_sea_bab_el_mandeb", estimated_repair_days=20),
+        dict(incident_id="2", cable_id="amber-ring", status="under_repair", zone="baltic_sea", estimated_repair_days=15),
         dict(incident_id="3", cable_id="topaz", status="degraded", zone="taiwan_luzon_strait", estimated_repair_days=28),
-        dict(incident_id="4", cable_id="seacom", status="degraded", zone="red_sea_bab_el_mandeb", estimated_repair_days=18),
-        dict(incident_id="5", cable_id="equiano", status="degraded", zone="west_africa_coast", estimated_repair_days=10),
+        dict(incident_id="4", cable_id="coral-spur", status="degraded", zone="red_sea_bab_el_mandeb", estimated_repair_days=18),
+        dict(incident_id="5", cable_id="jade-loop", status="degraded", zone="west_africa_coast", estimated_repair_days=10),
         dict(incident_id="6", cable_id="x", status="active", zone="other", estimated_repair_days=99),
     ])
     row = summaries.risk_summary(inc).first()

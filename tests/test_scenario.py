@@ -1,5 +1,4 @@
-"""A worked scenario: 17 cables, five incidents, four zone weather pulls and five headlines,
-with the composite scores, summary figures and region distances that follow from the rules."""
+"""A worked scenario on invented cables: scores, summary figures and distances follow by hand from the rules."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,90 +9,59 @@ from tidewatch.operators import network, proximity, scoring, summaries
 from tidewatch.sources import incidents as incident_source
 from tidewatch.sources import responses
 
-RED, BALTIC, TAIWAN = "red_sea_bab_el_mandeb", "baltic_sea", "taiwan_luzon_strait"
-MALACCA, WEST_AFRICA = "malacca_singapore_strait", "west_africa_coast"
+RED, BALTIC, TAIWAN, MALACCA = "red_sea_bab_el_mandeb", "baltic_sea", "taiwan_luzon_strait", "malacca_singapore_strait"
 
-CABLES = [("aae-1", RED), ("seacom", RED), ("eig", RED), ("tgn-gulf", RED), ("c-lion1", BALTIC),
-          ("bcs-ew", BALTIC), ("estlink-2", BALTIC), ("equiano", WEST_AFRICA), ("2africa", WEST_AFRICA),
-          ("topaz", TAIWAN), ("bifrost", MALACCA), ("curie", "other"), ("dunant", "other"),
-          ("grace-hopper", "other"), ("firmina", "other"), ("anjan", "other"), ("marea", "other")]
+CABLES = [("coral-arc", RED), ("coral-spur", RED), ("amber-ring", BALTIC), ("jade-loop", TAIWAN),
+          ("monsoon-east", MALACCA), ("quiet-deep", "other")]
 
 INCIDENTS = [
-    dict(incident_id="i1", cable_id="aae-1", fault_type="suspected_sabotage", status="cut", zone=RED,
-         lat=12.6, lon=43.5, estimated_repair_days=21),
-    dict(incident_id="i2", cable_id="c-lion1", fault_type="anchor_drag", status="under_repair", zone=BALTIC,
-         lat=58.5, lon=20.0, estimated_repair_days=14),
-    dict(incident_id="i3", cable_id="topaz", fault_type="seismic_activity", status="degraded", zone=TAIWAN,
-         lat=22.0, lon=121.5, estimated_repair_days=28),
-    dict(incident_id="i4", cable_id="seacom", fault_type="fishing_trawler", status="degraded", zone=RED,
-         lat=14.5, lon=42.0, estimated_repair_days=18),
-    dict(incident_id="i5", cable_id="equiano", fault_type="equipment_failure", status="degraded", zone=WEST_AFRICA,
-         lat=6.5, lon=3.4, estimated_repair_days=10),
+    dict(incident_id="a", cable_id="coral-arc", status="degraded", zone=RED, lat=0.0, lon=10.0, estimated_repair_days=12),
+    dict(incident_id="b", cable_id="coral-arc", status="under_repair", zone=RED, lat=50.0, lon=0.0, estimated_repair_days=30),
+    dict(incident_id="c", cable_id="amber-ring", status="cut", zone=BALTIC, lat=-70.0, lon=90.0, estimated_repair_days=9),
+    dict(incident_id="d", cable_id="quiet-deep", status="degraded", zone="other", lat=-70.0, lon=-90.0),
+    dict(incident_id="e", cable_id="jade-loop", status="planned", zone=TAIWAN, lat=0.0, lon=10.0, estimated_repair_days=99),
 ]
 
-# (zone, wind, gust, wave, rain, expected probability, expected delay)
-WEATHER = [(RED, 38, 72, 3.4, 2, 0.652, True), (BALTIC, 25, 55, 2.8, 1, 0.5, True),
-           (TAIWAN, 20, 40, 1.6, 0.5, 0.337, False), (WEST_AFRICA, 15, 30, 1.2, 8, None, False)]
-
-NEWS = [("n1", RED, "high"), ("n2", RED, "critical"), ("n3", BALTIC, "high"), ("n4", TAIWAN, "medium"),
-        ("n5", WEST_AFRICA, "medium")]
-
-
-def _weather_rows(spark):
-    rows = []
-    for k, (zone, wind, gust, wave, rain, _, delay) in enumerate(WEATHER):
-        p = spark.range(1).select(weather_fault_probability(*[F.lit(float(x)) for x in (wind, gust, wave, rain)])
-                                  .alias("p")).first()["p"]
-        rows.append((f"w{k}", zone, p, delay, B.T0, float(wind), float(gust), float(wave), float(rain)))
-    return rows
+# zone: (wind, gust, wave, rain), probability, delay
+WEATHER = {
+    RED: ((12, 16, 3, 0), 0.325, True),  # 0.2 * 0.2 + 0.3 * 0.2 + 0.3 * 0.75
+    BALTIC: ((90, 80, 1, 9), 0.775, True),  # 0.2 + 0.3 + 0.3 * 0.25 + 0.2
+    MALACCA: ((0, 0, 0, 5), 0.0, False),
+}
+NEWS = [("n1", RED, "medium"), ("n2", BALTIC, "high"), ("n3", BALTIC, "medium"), ("n4", TAIWAN, "critical")]
 
 
 def test_weather_probabilities(spark):
-    got = {r[1]: r[2] for r in _weather_rows(spark)}
-    for zone, *_, expected, _ in WEATHER:
-        if expected is not None:
-            assert got[zone] == pytest.approx(expected, abs=1e-12)
-    # 0.4525 sits on a rounding tie; floor(p * 1000 + 0.5) / 1000 may land on either side.
-    assert got[WEST_AFRICA] in (0.452, 0.453)
+    for (wind, gust, wave, rain), expected, _ in WEATHER.values():
+        p = weather_fault_probability(*(F.lit(float(x)) for x in (wind, gust, wave, rain)))
+        assert spark.range(1).select(p.alias("p")).first()["p"] == pytest.approx(expected, abs=1e-12)
 
 
 def test_composite_scores(spark):
-    cab = B.cables(spark, CABLES)
-    inc = B.incidents(spark, INCIDENTS)
-    wea = B.weather(spark, _weather_rows(spark))
-    nws = B.news(spark, NEWS)
-    got = {r["cable_id"]: r["composite_score"] for r in scoring.cable_risk_scores(cab, inc, wea, nws).collect()}
-    west = [r[2] for r in _weather_rows(spark) if r[1] == WEST_AFRICA][0]
-    expected = {"aae-1": 1.0, "seacom": 0.7956, "eig": 0.5956, "tgn-gulf": 0.5956, "c-lion1": 0.8,
-                "bcs-ew": 0.45, "estlink-2": 0.45, "equiano": 0.2 + 0.3 * west + 0.18,
-                "2africa": 0.3 * west + 0.18, "topaz": 0.4811, "bifrost": 0.0}
-    expected.update({c: 0.0 for c, z in CABLES if z == "other"})
-    assert set(got) == set(expected)
-    for cable, value in expected.items():
-        assert got[cable] == pytest.approx(value, abs=1e-9), cable
-    summary = summaries.risk_summary(inc).first()
-    assert (summary["active_faults"], summary["cuts"], summary["active_zones"], summary["mean_repair_days"]) == (
-        5, 1, 4, 17.5)
-    assert summaries.fault_alert_level(inc).first()["alert_level"] == "crit"
+    weather = B.weather(spark, [(f"w-{zone}", zone, p, delay) for zone, (_, p, delay) in WEATHER.items()])
+    incidents = B.incidents(spark, INCIDENTS)
+    got = {r["cable_id"]: r["composite_score"] for r in
+           scoring.cable_risk_scores(B.cables(spark, CABLES), incidents, weather, B.news(spark, NEWS)).collect()}
+    assert got == pytest.approx({
+        "coral-arc": 0.6275,  # 0.5 * 0.7 + 0.3 * 0.325 + 0.4 * 0.45
+        "coral-spur": 0.2775,  # 0.3 * 0.325 + 0.4 * 0.45
+        "amber-ring": 1.0,  # 0.5 + 0.3 * 0.775 + 0.4 * 0.75, capped
+        "jade-loop": 0.4, "monsoon-east": 0.0, "quiet-deep": 0.2,
+    })
+    summary = summaries.risk_summary(incidents).first()
+    assert (summary["active_faults"], summary["cuts"], summary["active_zones"], summary["mean_repair_days"]) == (4, 1, 3, 19.5)  # repair estimates of cut and under-repair cables
+    assert summaries.fault_alert_level(incidents).first()["alert_level"] == "crit"
 
 
 def test_region_distances(spark):
+    """Ten degrees of a great circle are 1,112 km."""
     regions = spark.createDataFrame([
-        ("aws:me-south-1", "aws", "me-south-1", "Bahrain", 26.07, 50.55, None),
-        ("azure:westeurope", "azure", "westeurope", "Netherlands", 52.37, 4.90, None),
-        ("oci:eu-frankfurt-1", "oci", "eu-frankfurt-1", "Frankfurt", 50.11, 8.68, None),
-        ("gcp:europe-west1", "gcp", "europe-west1", "Belgium", 50.85, 4.35, None),
-        ("aws:eu-west-1", "aws", "eu-west-1", "Ireland", 53.35, -6.26, None),
+        ("east", "aws", "east", None, 0.0, 20.0, None), ("north", "gcp", "north", None, 60.0, 0.0, None),
+        ("far", "oci", "far", None, 0.0, 40.0, None),
     ], B.REGION_DDL)
-    inc = B.incidents(spark, INCIDENTS)
     got = {(r["incident_id"], r["region_id"]): r["distance_km"]
-           for r in proximity.incident_region_proximity(inc, regions).collect()}
-    expected = {("i1", "aws:me-south-1"): 1669.4, ("i4", "aws:me-south-1"): 1564.1,
-                ("i2", "azure:westeurope"): 1167.1, ("i2", "oci:eu-frankfurt-1"): 1184.1,
-                ("i2", "gcp:europe-west1"): 1312.0, ("i2", "aws:eu-west-1"): 1720.1}
-    assert set(got) == set(expected)
-    for pair, km in expected.items():
-        assert got[pair] == pytest.approx(km, abs=0.1)
+           for r in proximity.incident_region_proximity(B.incidents(spark, INCIDENTS), regions).collect()}
+    assert got == pytest.approx({("a", "east"): 1111.95, ("e", "east"): 1111.95, ("b", "north"): 1111.95}, abs=0.1)
 
 
 def test_failed_sources_add_nothing(spark):
