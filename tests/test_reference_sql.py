@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tidewatch.plans import briefs, geo, maintenance, reports, scores
+from tidewatch.plans import assessments, briefs, geo, maintenance, reports, scores
 
 UTC = timezone.utc
 
@@ -56,6 +56,11 @@ CASES = {
     "quarantine_purge": (maintenance.quarantine_purge, maintenance.QUARANTINE_PURGE_SQL),
     "reference_load": (maintenance.reference_load, maintenance.ORPHAN_LANDING_STATIONS_SQL),
     "brief_actions": (briefs.brief_actions, briefs.BRIEF_ACTIONS_SQL),
+    "brief_grounding_audit": (assessments.brief_grounding_audit, assessments.BRIEF_GROUNDING_AUDIT_SQL),
+    "region_path_risk": (assessments.region_path_risk, assessments.REGION_PATH_RISK_SQL),
+    "vessel_fault_record": (assessments.vessel_fault_record, assessments.VESSEL_FAULT_RECORD_SQL),
+    "cable_risk_by_month": (assessments.cable_risk_by_month, assessments.CABLE_RISK_BY_MONTH_SQL),
+    "cable_path_anomaly": (assessments.cable_path_anomaly, assessments.CABLE_PATH_ANOMALY_SQL),
 }
 
 # Distances within this many kilometres of a radius may fall either way.
