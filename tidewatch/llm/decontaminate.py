@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.frames import read_table, saved
 from tidewatch.llm.keyfilter import key_filter, may_contain
 from tidewatch.llm.words import span_bounds, span_hashes, windows, word_hashes
+from tidewatch.operators.joins import broadcast_if_small
 
 UNITS = (
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces lb "
@@ -179,7 +180,7 @@ def benchmark_leaks(
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold a benchmark item; all columns stay as they are."""
     leaked = saved(benchmark_leaks(documents, benchmark).select("text_key").distinct(), "leaked-texts")
-    return documents.join(leaked, F.xxhash64(documents["text"]) == leaked["text_key"], "left_anti")
+    return documents.join(broadcast_if_small(leaked), F.xxhash64(documents["text"]) == leaked["text_key"], "left_anti")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ come first; what is left of its budget is a subset-sum problem over document
 lengths. Spark counts the documents of each length, so that the problem has one
 entry per distinct length and not one per document: most of the budget is spent
 in proportion to those counts, and a bounded-knapsack table fits the rest to the
-word. The documents of a length are then picked in a seeded order.
+word. The documents of a length are then picked in a seeded order, up to a cutoff:
+the rule for the whole corpus is one row per source and length, and texts never move.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.frames import read_table, saved
+from tidewatch.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 TABLE_WORDS = 1 << 17  # largest remainder, in words, that the knapsack table covers
-ORDER_BINS = 1024
+BIN_SHIFT = 54  # the first ten bits of a document's place in the seeded order
 
 
 def word_count(text: Column) -> Column:
@@ -105,6 +107,70 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def seeded_order(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("doc_id"))
+
+
+def mixing_rule(
+    sizes: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int
+) -> DataFrame:
+    """One row per source and document length: what the source should give, and who of that length goes in.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size``. A document enters ``passes`` times, and once
+    more if its place in the seeded order is not beyond ``cutoff`` (null: nobody does).
+    """
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = saved(source_targets(totals, weights, share, most), "source-targets")
+    placed = sizes.withColumn("order", seeded_order(seed)).withColumn("bin", F.shiftright("order", BIN_SHIFT))
+    bins = saved(placed.groupBy("source", "size", "bin").agg(F.count("*").alias("docs")), "length-counts")
+    lengths = bins.groupBy("source", "size").agg(F.sum("docs").alias("docs"))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("size")
+        words, target = int(part.source_size.iloc[0]), float(part.target.iloc[0])
+        passes = min(int(target // words), int(most)) if words else 0
+        part["passes"], part["extra"] = passes, 0
+        filled = (part["size"] > 0).to_numpy()
+        if passes < most and filled.any():
+            counts = part.docs.to_numpy(np.int64)[filled]
+            part.loc[filled, "extra"] = choose_counts(part["size"].to_numpy(np.int64)[filled], counts, round(target - passes * words))
+        return part[["source", "size", "source_size", "target", "passes", "extra"]]
+
+    same_source = F.col("t.source").eqNullSafe(F.col("l.source"))
+    budgets = saved(
+        lengths.alias("l").join(targets.alias("t"), same_source).select("l.source", "size", "docs", "source_size", "target")
+        .groupBy("source").applyInPandas(fit, "source string, size long, source_size long, target double, passes long, extra long"),
+        "length-budgets",
+    )
+
+    # The cutoff lies in the first bin by whose end enough documents have come; only that bin is ranked.
+    earlier = Window.partitionBy("source", "size").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    counted = bins.withColumn("before", F.coalesce(F.sum("docs").over(earlier), F.lit(0)))
+    last_bin = counted.alias("c").join(
+        budgets.where("extra > 0").alias("b"), F.col("c.source").eqNullSafe(F.col("b.source")) & (F.col("c.size") == F.col("b.size"))
+    ).where("before < extra AND before + docs >= extra").select("c.source", "c.size", "bin", (F.col("extra") - F.col("before")).alias("need"))
+    rank = F.row_number().over(Window.partitionBy("source", "size").orderBy("order"))
+    cutoffs = placed.alias("p").join(
+        last_bin.alias("n"), F.col("p.source").eqNullSafe(F.col("n.source")) & (F.col("p.size") == F.col("n.size")) & (F.col("p.bin") == F.col("n.bin"))
+    ).select("p.source", "p.size", "order", "need").withColumn("rank", rank).where("rank = need").select("source", "size", F.col("order").alias("cutoff"))
+    return saved(
+        budgets.alias("b").join(cutoffs.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")) & (F.col("b.size") == F.col("c.size")), "left")
+        .select("b.source", "b.size", "source_size", "target", "passes", "cutoff"),
+        "mixing-rule",
+    )
+
+
+def apply_rule(sized: DataFrame, rule: DataFrame, seed: int) -> DataFrame:
+    """Add ``source_size``, ``target``, ``copies`` and ``taken`` to rows with ``doc_id``, ``source`` and ``size``."""
+    renamed = broadcast_if_small(rule.withColumnsRenamed({"source": "_source", "size": "_size"}))
+    extra = F.coalesce(seeded_order(seed) <= F.col("cutoff"), F.lit(False)).cast("long")
+    return (
+        sized.join(renamed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+        .withColumn("copies", F.col("passes") + extra).withColumn("taken", F.col("size") * F.col("copies"))
+        .drop("_source", "_size", "passes", "cutoff")
+    )
+
+
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0,
     seed: int = 17,
@@ -116,62 +182,25 @@ def mix_sources(
     than ``most`` times its own. Returns ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target``, ``copies`` and ``taken`` (size * copies). Null
     texts have no words and enter as often as their source's whole passes.
-    Repeated rows are separate documents. The same rows and seed give the same
-    mix in any row order.
+    Repeated rows are separate documents, which enter together. The same rows and
+    seed give the same mix in any row order.
     """
-    docs = saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = saved(source_targets(sizes, weights, share, most), "source-targets")
+    sizes = saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    return apply_rule(sizes, mixing_rule(sizes, weights, share, most, seed), seed)
 
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    binned = docs.withColumn("order", order).withColumn("bin", F.pmod("order", F.lit(ORDER_BINS)))
-    by_bin = saved(binned.groupBy("source", "size", "bin").agg(F.count("*").alias("docs")), "length-counts")
-    lengths = by_bin.where("size > 0").groupBy("source", "size").agg(F.sum("docs").alias("docs"))
-
-    def fit(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("size")
-        size, target = int(part.source_size.iloc[0]), float(part.target.iloc[0])
-        passes = min(int(target // size), int(most))
-        part["extra"] = choose_counts(
-            part["size"].to_numpy(np.int64), part.docs.to_numpy(np.int64), round(target - passes * size)
-        ) if passes < most else 0
-        return part[["source", "size", "extra"]]
-
-    same_source = F.col("t.source").eqNullSafe(F.col("l.source"))
-    extras = (
-        lengths.alias("l").join(F.broadcast(targets).alias("t"), same_source)
-        .select("l.source", "size", "docs", "source_size", "target")
-        .groupBy("source").applyInPandas(fit, "source string, size long, extra long")
-    )
 
-    # The extra documents of a length are its first ones in seeded order. Whole bins are
-    # taken by their counts, so only the documents of one bin per length are ever ranked.
-    earlier = Window.partitionBy("source", "size").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    need = (
-        by_bin.where("size > 0").withColumn("before", F.coalesce(F.sum("docs").over(earlier), F.lit(0))).alias("b")
-        .join(extras.alias("e"), F.col("b.source").eqNullSafe(F.col("e.source")) & (F.col("b.size") == F.col("e.size")))
-        .where("extra > before")
-        .select("b.source", "b.size", "bin", "docs", (F.col("extra") - F.col("before")).alias("need"))
-    )
-    need = saved(need, "length-picks")
-    matched = (
-        binned.alias("d")
-        .join(need.alias("n"), F.col("d.source").eqNullSafe(F.col("n.source"))
-              & (F.col("d.size") == F.col("n.size")) & (F.col("d.bin") == F.col("n.bin")), "left")
-        .select("d.doc_id", "d.source", "d.size", "d.bin", "d.order", "n.docs", "n.need")
-    )
-    split = (F.col("need") < F.col("docs"))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "bin").orderBy("order", "doc_id"))
-    picked = matched.where(split).withColumn("extra", (rank <= F.col("need")).cast("long")).unionByName(
-        matched.where(~split | F.col("need").isNull()).withColumn("extra", F.col("need").isNotNull().cast("long"))
-    )
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    return (
-        picked.alias("p").join(F.broadcast(targets).alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-        .withColumn("copies", F.least(passes, F.lit(int(most))).cast("long") + F.col("extra"))
-        .select("doc_id", "p.source", "size", "source_size", "target", "copies",
-                (F.col("size") * F.col("copies")).alias("taken"))
+def mixed_documents(
+    documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0,
+    seed: int = 17,
+) -> DataFrame:
+    """The documents of the mix that ``mix_sources`` describes, with all their columns and ``copies``."""
+    rule = mixing_rule(
+        saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes"), weights, share, most, seed
     )
+    names = [c for c in documents.columns if c != "copies"]
+    entry = F.struct(*names).alias("_row")
+    sized = documents.select(entry, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return apply_rule(sized, rule, seed).where("copies > 0").select("_row.*", "copies")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
