@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tidewatch.llm.decontaminate import drop_leaked
 from tidewatch.llm.frames import read_table, saved
 from tidewatch.llm.line_dedup import drop_repeated_lines
-from tidewatch.llm.mixing import mix_sources
+from tidewatch.llm.mixing import mixed_documents
 from tidewatch.llm.near_dedup import near_duplicates
 from tidewatch.llm.quality import score_quality
+from tidewatch.operators.joins import broadcast_if_small
 
 LEAST_QUALITY = 0.3
 
@@ -40,7 +41,7 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir:
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, and all that have no near duplicate."""
     copies = saved(near_duplicates(documents).where("NOT kept").select("doc_id").distinct(), "near-duplicates")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(broadcast_if_small(copies), "doc_id", "left_anti").select(documents.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,9 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir:
 
 def mix(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the mix, with ``copies``: how often each one enters it. Documents outside the mix are left out."""
-    counts = mix_sources(documents).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    counts = saved(counts.withColumnRenamed("doc_id", "mixed_id"), "mix-copies")
-    return documents.join(counts, documents["doc_id"].eqNullSafe(counts["mixed_id"])).drop("mixed_id")
+    return mixed_documents(documents)
 
 
 STAGES = [
