@@ -26,7 +26,7 @@ from tidewatch.llm.words import word_hashes
 CLASS = 64  # words in a class, and classes
 PLACES = (-2, -1, 1, 2)
 SIZE = 32
-RATE, BATCH = 0.1, 4096
+RATE, BATCH = 0.1, 8192
 BLOCK = 4096  # weights averaged together
 RARE, PAD = 0, CLASS * CLASS
 
@@ -76,37 +76,45 @@ class WindowNetwork:
 
     def predict(self, ids: np.ndarray, at: np.ndarray, learn: bool = False) -> tuple[np.ndarray, list]:
         """Log-probability of each word at ``at`` given its surroundings; with ``learn`` also the loss's slopes."""
+        target = ids[at] // CLASS
+        order = np.argsort(target, kind="stable")  # so that the words of a class lie together
+        at, target = at[order], target[order]
         near = [ids[at + p] for p in PLACES]
-        hidden = self.bias.copy()[None]
+        hidden = np.ones((len(at), SIZE + 1), self.around.dtype)
+        inner = hidden[:, :-1]
+        inner[:] = self.bias
         for table, own in zip(self.around, near, strict=True):
-            hidden = hidden + table[own]
-        hidden = np.column_stack([np.tanh(hidden), np.ones(len(at), np.float32)])
-        target, inner = np.divmod(ids[at], CLASS)
-        rows = np.arange(len(at))
+            inner += table[own]
+        np.tanh(inner, out=inner)
 
-        def softmax(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def softmax(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            """Log-probability of the wanted columns; turns the scores into slopes when learning."""
+            rows = np.arange(len(wanted))
             scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(wanted)), wanted]
+            chosen = scores[rows, wanted]
             np.exp(scores, out=scores)
             total = scores.sum(axis=1)
             if learn:
                 scores /= total[:, None]
-                scores[np.arange(len(wanted)), wanted] -= 1
-            return chosen - np.log(total), scores
-
-        log, off = softmax(hidden @ self.classes, target)
-        slopes = [hidden.T @ off] if learn else []
-        back = off @ self.classes.T if learn else None
-        order = np.argsort(target, kind="stable")
-        for own in np.split(rows[order], np.flatnonzero(np.diff(target[order])) + 1):
-            if len(own):
-                table = self.words[target[own[0]]]
-                more, off = softmax(hidden[own] @ table, inner[own])
-                log[own] += more
-                if learn:
-                    slopes.append((target[own[0]], hidden[own].T @ off))
-                    back[own] += off @ table.T
-        return log, [near, back[:, :-1] * (1 - hidden[:, :-1] ** 2), slopes] if learn else []
+                scores[rows, wanted] -= 1
+            return chosen - np.log(total)
+
+        scores = hidden @ self.classes
+        log = softmax(scores, target)
+        slopes = [hidden.T @ scores] if learn else []
+        back = scores @ self.classes.T if learn else None
+        place = ids[at] % CLASS
+        first = np.flatnonzero(np.diff(target, prepend=-1)).tolist()
+        for start, stop in zip(first, [*first[1:], len(at)], strict=True):
+            table = self.words[target[start]]
+            scores = hidden[start:stop] @ table
+            log[start:stop] += softmax(scores, place[start:stop])
+            if learn:
+                slopes.append((target[start], hidden[start:stop].T @ scores))
+                back[start:stop] += scores @ table.T
+        out = np.empty_like(log)
+        out[order] = log
+        return out, [near, back[:, :-1] * (1 - inner * inner), slopes] if learn else []
 
 
 class Trainer:
@@ -156,18 +164,31 @@ def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return known[order], order + 1, np.concatenate([[total - times.sum()], times])
 
 
+def encoded(documents: DataFrame, known: np.ndarray, ids: np.ndarray) -> DataFrame:
+    """The word ids of all texts, some hundred texts to a row, two bytes to a word."""
+    held = documents.sparkSession.sparkContext.broadcast((known, ids))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            rows = [word_ids([(t.as_py() or "").encode() for t in texts.slice(start, 500)], *held.value)[0] for start in range(0, len(texts), 500)]
+            yield pa.RecordBatch.from_arrays([pa.array([r.astype(np.int16).tobytes() for r in rows], pa.binary())], names=["ids"])
+
+    return documents.select("text").mapInArrow(encode, "ids binary")
+
+
 def train(documents: DataFrame, net: WindowNetwork, known: np.ndarray, ids: np.ndarray, rounds: int) -> WindowNetwork:
     """Train on all documents. In each round a task takes every ``rounds``-th word, so all words are learned once."""
+    texts = saved(encoded(documents, known, ids), "word-ids")
     for turn in range(rounds):
-        held = documents.sparkSession.sparkContext.broadcast((net.flat(), known, ids))
+        held = documents.sparkSession.sparkContext.broadcast(net.flat())
 
         def learn(batches: Iterator[pa.RecordBatch], held=held, turn=turn) -> Iterator[pa.RecordBatch]:
-            weights, known, ids = held.value
+            weights = held.value
             trainer, seen = Trainer(WindowNetwork.unflat(weights)), 0
-            for whole in batches:
-                for start in range(0, whole.num_rows, 500):
-                    texts = [(t.as_py() or "").encode() for t in whole.column("text").slice(start, 500)]
-                    words, _ = word_ids(texts, known, ids)
+            for rows in batches:
+                for row in rows.column("ids"):
+                    words = np.frombuffer(row.as_py(), np.int16).astype(np.int32)
                     at = np.flatnonzero(words != PAD)[turn::rounds]
                     for batch in range(0, len(at), BATCH):
                         trainer.step(words, at[batch : batch + BATCH])
@@ -189,7 +210,7 @@ def train(documents: DataFrame, net: WindowNetwork, known: np.ndarray, ids: np.n
                 means.append(np.average(rows, axis=0, weights=own.column("seen").to_numpy()).astype(np.float32).tobytes())
             return pa.table({"block": pa.array(blocks, pa.int32()), "weights": pa.array(means, pa.binary())})
 
-        learned = documents.select("text").mapInArrow(learn, "block int, seen long, weights binary")
+        learned = texts.mapInArrow(learn, "block int, seen long, weights binary")
         means = learned.groupBy("block").applyInArrow(average, "block int, weights binary").orderBy("block").toArrow()
         if means.num_rows:
             net = WindowNetwork.unflat(np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32))
