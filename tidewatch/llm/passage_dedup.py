@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.frames import read_table, saved
-from tidewatch.llm.keyfilter import key_filter, may_contain
+from tidewatch.llm.keyfilter import BitSet, key_filter, may_contain
 from tidewatch.llm.words import powers, mixed
 
 GRAM = 20
 PIECE = 1 << 17  # window starts read at a time
 KEY_BITS = 28  # of the bit set of repeated anchors
 BUCKET_KEYS = 1_000_000
+SLICE_ANCHORS = 50_000  # whose windows one task compares
+GRAM_KINDS = 50_000  # kinds of surroundings of one anchor that are compared in one task
 
 
 @dataclass
@@ -213,7 +215,7 @@ def repeated_grams(documents: DataFrame, copies: Copies, length: int) -> Broadca
     out = np.zeros((1 << bits, (1 << own) // 8), np.uint8)
     for bucket, held in zip(parts.column("bucket").to_pylist(), parts.column("held").to_pylist(), strict=True):
         out[bucket] = np.frombuffer(held, np.uint8)
-    return documents.sparkSession.sparkContext.broadcast(out.ravel())
+    return documents.sparkSession.sparkContext.broadcast(BitSet(out.ravel().view(np.int64)))
 
 
 def repeated_spans(documents: DataFrame, copies: Copies, length: int) -> DataFrame:
@@ -222,7 +224,7 @@ def repeated_spans(documents: DataFrame, copies: Copies, length: int) -> DataFra
 
     def shared(anchors: Anchors) -> np.ndarray:
         place = (anchors.gram >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-        return np.flatnonzero((held.value[place >> 3] >> (place & 7)) & 1)
+        return np.flatnonzero(held.value.has(place))
 
     def list_anchors(ids: np.ndarray, entries: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
         found = [a.take(shared(a)) for a, *_ in find_anchors(texts, length)]
@@ -238,16 +240,71 @@ def repeated_spans(documents: DataFrame, copies: Copies, length: int) -> DataFra
     whole = anchors.join(kinds.where("first < last").select("around", "first"), "around").where("doc_id > first").select("entry", "start", "stop")
 
     # One anchor for each kind of surroundings stands for all; its windows are compared where an anchor has several kinds.
-    mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("first").alias("a"), F.max("last").alias("b")).where("kinds > 1 AND a < b")
-    asked = key_filter(
-        kinds.join(mixed_grams.select("gram"), "gram"), F.expr("around ^ shiftleft(first, 17) ^ first"), bits=1 << KEY_BITS
+    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("first").alias("a"), F.max("last").alias("b")).where("kinds > 1 AND a < b")
+    asked = saved(kinds.join(several.select("gram", "kinds"), "gram").select("around", "first", "kinds"), "compared-anchors")
+    one_task, spread = F.col("kinds") <= GRAM_KINDS, F.col("kinds") > GRAM_KINDS
+    name = F.expr("around ^ shiftleft(first, 17) ^ first")
+    together = windows_in_tasks(documents, copies, key_filter(asked.where(one_task), name, bits=1 << KEY_BITS), asked.where(one_task).count(), length)
+    return whole.unionByName(together).unionByName(
+        windows_in_join(documents, copies, key_filter(asked.where(spread), name), length) if not asked.where(spread).isEmpty() else together.limit(0)
     )
 
+
+def asked_for(held: BitSet, anchors: Anchors, doc: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(may_contain(held, anchors.around.view(np.int64) ^ (doc << 17) ^ doc))
+
+
+def windows_in_tasks(documents: DataFrame, copies: Copies, asked: Broadcast, n_anchors: int, length: int) -> DataFrame:
+    """Repeated stretches among the windows of the anchors asked for.
+
+    Equal windows have equal anchors, so all windows of an anchor's bytes are compared
+    in one task. They travel packed, one row for each anchor.
+    """
+    slices = max(1, -(-n_anchors // SLICE_ANCHORS))
+
+    def pack(ids: np.ndarray, entries: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+        slice_, doc, entry, start, packed = [], [], [], [], []
+        for anchors, hasher, at in find_anchors(texts, length):
+            keep = asked_for(asked.value, anchors, ids[anchors.owner])
+            own, at = anchors.take(keep), at[keep]
+            _, place = _ranges(at, own.count)
+            data, ends = hasher.stretch(place, place + length).tobytes(), 8 * np.cumsum(own.count)
+            packed += [data[a:b] for a, b in zip((ends - 8 * own.count).tolist(), ends.tolist(), strict=True)]
+            slice_.append((own.gram % np.uint64(slices)).astype(np.int64))
+            doc.append(ids[own.owner])
+            entry.append(entries[own.owner])
+            start.append(own.start)
+        return pa.RecordBatch.from_arrays(
+            [joined(slice_), joined(doc), joined(entry), joined(start), pa.array(packed, pa.binary())], names=["slice", "doc_id", "entry", "start", "windows"]
+        )
+
+    def compare(part: pa.Table) -> pa.Table:
+        packed = part.column("windows").to_pylist()
+        windows = np.frombuffer(b"".join(packed), np.uint64)
+        row, place = _ranges(part.column("start").to_numpy(), np.array([len(p) // 8 for p in packed]))
+        doc = part.column("doc_id").to_numpy()[row]
+        order = np.lexsort((doc, windows))
+        new = np.concatenate([[True], np.diff(windows[order]) != 0])
+        first = doc[order][new][np.cumsum(new) - 1]
+        found = np.zeros(len(windows), bool)
+        found[order] = doc[order] > first
+        at = np.flatnonzero(found)
+        opens = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row[at]) != 0)])[: len(at)]
+        closes = np.append(opens[1:], True)[: len(at)]
+        return pa.table({"entry": part.column("entry").to_numpy()[row[at[opens]]], "start": place[at[opens]], "stop": place[at[closes]] + length})
+
+    rows = scan(documents, copies, pack, "slice long, doc_id long, entry long, start long, windows binary")
+    return rows.groupBy("slice").applyInArrow(compare, "entry long, start long, stop long")
+
+
+def windows_in_join(documents: DataFrame, copies: Copies, asked: Broadcast, length: int) -> DataFrame:
+    """The same for anchors with so many kinds of surroundings that their windows must be spread over tasks."""
+
     def list_windows(ids: np.ndarray, entries: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
         hashes, owner, start = [], [], []
         for anchors, hasher, at in find_anchors(texts, length):
             doc = ids[anchors.owner]
-            keep = np.flatnonzero(may_contain(asked.value, anchors.around.view(np.int64) ^ (doc << 17) ^ doc))
+            keep = asked_for(asked.value, anchors, doc)
             row, place = _ranges(at[keep], anchors.count[keep])
             hashes.append(hasher.stretch(place, place + length))
             owner.append(anchors.owner[keep][row])
@@ -259,8 +316,7 @@ def repeated_spans(documents: DataFrame, copies: Copies, length: int) -> DataFra
 
     windows = saved(scan(documents, copies, list_windows, "window long, doc_id long, entry long, start long"), "text-windows")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = windows.join(first, "window").where("doc_id > first").select("entry", "start", (F.col("start") + length).alias("stop"))
-    return whole.unionByName(single)
+    return windows.join(first, "window").where("doc_id > first").select("entry", "start", (F.col("start") + length).alias("stop"))
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
