@@ -35,6 +35,25 @@ def test_prefers_texts_that_follow_the_rule(spark):
     assert next(r.n_words for r in got if r.doc_id == 904) == 100_000
 
 
+def test_gibberish_scores_below_clean_text(spark, monkeypatch):
+    """The gibberish is made up for the test: words that hardly occur elsewhere, more than the network has entries for."""
+    rng = random.Random(4)
+    listed = [f"l{i}" for i in range(4500)] * 5
+    rng.shuffle(listed)
+    rows = [(i, " ".join(ruled(rng, 300))) for i in range(100)]
+    rows += [(100 + i, " ".join(listed[i * 500 : i * 500 + 500])) for i in range(45)]
+    junk = [f"XQ{i // 2}ZK" for i in range(20_000)]
+    rng.shuffle(junk)
+    rows += [(200 + i, " ".join(junk[i * 500 : i * 500 + 500])) for i in range(40)] + [(200, " ".join(junk[:500]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scores = lambda: {r.doc_id: r.log_likelihood / r.n_words for r in fluency.score_fluency(docs).collect()}
+    got = scores()
+    assert max(got[i] for i in range(200, 240)) < min(got[i] for i in range(100)) - 1
+    monkeypatch.setattr(fluency, "SENT_WORDS", 0)
+    again = scores()
+    assert all(abs(again[i] - got[i]) < 0.01 for i in got)
+
+
 def test_probabilities_add_up_and_slopes_match():
     rng = np.random.default_rng(2)
     net = fluency.WindowNetwork.fresh(rng.integers(1, 50, 4096))

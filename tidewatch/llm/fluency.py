@@ -1,7 +1,8 @@
 """Score documents by masked pseudo-likelihood: how well both sides of each word predict it.
 
-The vocabulary is the most frequent words of all documents; rarer ones share one
-entry. A small network sums a vector for each of the words around a position, with
+The most frequent words of all documents have an entry of their own in a small network;
+rarer ones share one entry, whose probability is divided among them by how often each
+occurs, so that every word of the corpus is predicted. The network sums a vector for each of the words around a position, with
 separate vectors for each place, and predicts the word in the middle in two steps:
 its class, then the word within the class. Every task trains the network on its own
 documents, and Spark averages the tasks' weights by the number of words they saw.
@@ -28,12 +29,12 @@ PLACES = (-2, -1, 1, 2)
 SIZE = 32
 RATE, BATCH = 0.1, 8192
 BLOCK = 4096  # weights averaged together
+SENT_WORDS = 4_000_000  # counts of up to so many words are sent to every task; more are joined
 RARE, PAD = 0, CLASS * CLASS
 
 
-def word_ids(texts: list[bytes], known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, with padding around each text, and the number of words of each text."""
-    found = word_hashes(texts)
+def word_ids(found: list[np.ndarray], known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, with padding around each text, and the number of words of each text, from the texts' word hashes."""
     pad = np.full(max(PLACES), PAD, np.int32)
     parts = [pad]
     for hashes in found:
@@ -145,8 +146,8 @@ class Trainer:
         weights -= RATE * slope / np.sqrt(total)
 
 
-def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of the frequent words, their ids (by rank, from 1), and counts by id with all rarer words at 0."""
+def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, DataFrame]:
+    """Sorted hashes of the frequent words, their ids (by rank, from 1), counts by id with all rarer words at 0, and every word's count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +162,39 @@ def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     top = counts.orderBy(F.desc("times"), "word").limit(CLASS * CLASS - 1).toArrow()
     known, times = top.column("word").to_numpy().view(np.uint64), top.column("times").to_numpy()
     order = np.argsort(known)
-    return known[order], order + 1, np.concatenate([[total - times.sum()], times])
+    return known[order], order + 1, np.concatenate([[total - times.sum()], times]), counts
+
+
+def log_counts(hashes: np.ndarray, words: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log of how often each word occurs; 0, as for words that occur once, where ``words`` (sorted) lacks it."""
+    if not len(words):
+        return np.zeros(len(hashes))
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, logs[at], 0.0)
+
+
+def joined_log_counts(documents: DataFrame, known: np.ndarray, repeated: DataFrame) -> DataFrame:
+    """``_text`` (hash of a text) and ``_logs``: the log counts of its rare words, added up, by a join with ``repeated``."""
+    held = documents.sparkSession.sparkContext.broadcast(known)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                found = word_hashes([(t.as_py() or "").encode() for t in batch.column("text")])
+                rare = [np.unique(h[~np.isin(h, held.value)], return_counts=True) for h in found]
+                sizes = [len(w) for w, _ in rare]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(batch.column("_text").to_numpy(zero_copy_only=False), sizes)),
+                     pa.array(np.concatenate([np.empty(0, np.uint64), *(w for w, _ in rare)]).view(np.int64)),
+                     pa.array(np.concatenate([np.empty(0, np.int64), *(n for _, n in rare)])),
+                     pa.array(np.concatenate([np.empty(0, np.int64), *(np.arange(n) == 0 for n in sizes)]).astype(np.int64))],
+                    names=["_text", "word", "n", "copies"],
+                )
+
+    words = documents.select(F.xxhash64("text").alias("_text"), "text").mapInArrow(cut, "_text long, word long, n long, copies long")
+    logs = F.sum(F.col("n") * F.coalesce(F.log("times"), F.lit(0.0)))
+    return words.join(repeated, "word", "left").groupBy("_text").agg((logs / F.sum("copies")).alias("_logs"))  # equal texts came in together
 
 
 def encoded(documents: DataFrame, known: np.ndarray, ids: np.ndarray) -> DataFrame:
@@ -171,7 +204,10 @@ def encoded(documents: DataFrame, known: np.ndarray, ids: np.ndarray) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            rows = [word_ids([(t.as_py() or "").encode() for t in texts.slice(start, 500)], *held.value)[0] for start in range(0, len(texts), 500)]
+            rows = [
+                word_ids(word_hashes([(t.as_py() or "").encode() for t in texts.slice(start, 500)]), *held.value)[0]
+                for start in range(0, len(texts), 500)
+            ]
             yield pa.RecordBatch.from_arrays([pa.array([r.astype(np.int16).tobytes() for r in rows], pa.binary())], names=["ids"])
 
     return documents.select("text").mapInArrow(encode, "ids binary")
@@ -221,27 +257,46 @@ def score_fluency(documents: DataFrame, rounds: int = 2) -> DataFrame:
     """Add ``n_words`` and ``log_likelihood``: the sum of every word's log-probability given the two words on either side.
 
     Vocabulary and network come from all rows of ``documents``, whole texts, and null
-    texts count as empty ones. A text without words has a sum of 0. Columns of these
-    names are replaced.
+    texts count as empty ones. A word without an entry of its own in the network has
+    the probability of a rare word there, times its share of all occurrences of rare
+    words. A text without words has a sum of 0. Columns of these names are replaced.
     """
-    known, ids, counts = vocabulary(documents)
+    known, ids, counts, every = vocabulary(documents)
     net = train(documents, WindowNetwork.fresh(counts), known, ids, rounds)
-    held = documents.sparkSession.sparkContext.broadcast((net, known, ids))
+    repeated = every.where("times > 1")
+    joined = counts[RARE] > 0 and repeated.count() > SENT_WORDS
+    sent = repeated.limit(0 if joined or not counts[RARE] else SENT_WORDS).toArrow()
+    words, times = sent.column("word").to_numpy().view(np.uint64), sent.column("times").to_numpy()
+    order = np.argsort(words)
+    own = words[order], np.log(times[order]).astype(np.float32)
+    rare_total = np.log(max(1, counts[RARE]))
+    held = documents.sparkSession.sparkContext.broadcast((net, known, ids, own))
 
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        net, known, ids = held.value
+        net, known, ids, own = held.value
         sizes, sums = [np.empty(0, np.int64)], [np.empty(0)]
         for start in range(0, batch.num_rows, 200):
-            words, n = word_ids([(t.as_py() or "").encode() for t in batch.column("text").slice(start, 200)], known, ids)
+            found = word_hashes([(t.as_py() or "").encode() for t in batch.column("text").slice(start, 200)])
+            words, n = word_ids(found, known, ids)
             at = np.flatnonzero(words != PAD)
-            log = [net.predict(words, at[i : i + BATCH])[0] for i in range(0, len(at), BATCH)]
-            running = np.concatenate([[0.0], np.cumsum(np.concatenate([np.empty(0), *log]))])
+            log = np.concatenate([np.empty(0), *(net.predict(words, at[i : i + BATCH])[0] for i in range(0, len(at), BATCH))])
+            rare = np.flatnonzero(words[at] == RARE)
+            if len(rare):
+                log[rare] += log_counts(np.concatenate(found)[rare], *own) - rare_total
+            running = np.concatenate([[0.0], np.cumsum(log)])
             ends = np.cumsum(n)
             sizes.append(n)
             sums.append(running[ends] - running[ends - n])
         return {"n_words": pa.array(np.concatenate(sizes)), "log_likelihood": pa.array(np.concatenate(sums))}
 
-    return with_computed(documents, [StructField("n_words", LongType()), StructField("log_likelihood", DoubleType())], score)
+    scored = with_computed(documents, [StructField("n_words", LongType()), StructField("log_likelihood", DoubleType())], score)
+    if not joined:
+        return scored
+    logs = saved(joined_log_counts(documents, known, repeated), "rare-words")
+    return (
+        scored.join(logs, F.xxhash64(scored["text"]) == logs["_text"], "left")
+        .withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_logs", F.lit(0.0))).select(scored.columns)
+    )
 
 
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
