@@ -57,6 +57,28 @@ def test_placeholders_must_agree():
     assert len(dc.agreeing(wrong)) < len(wrong)
 
 
+def test_versions_of_one_item_in_a_document(spark):
+    rng = random.Random(8)
+    words, values = filler(rng, 18).split(), ["3", "5", "8", "9"]
+
+    def version(turn):
+        own = list(words)
+        own[3::4] = values[turn:] + values[:turn]
+        return " ".join(own)
+
+    docs = spark.createDataFrame([(1, ". ".join(map(version, range(4)))), (2, filler(rng, 90))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, version(0).replace("3", "41").replace("5", "52").replace("8", "63").replace("9", "74"))], "item_id long, text string")
+    assert [(r.item_id, r.words_found, r.item_words) for r in dc.benchmark_leaks(docs, items).collect()] == [(7, 18, 18)]
+
+
+def test_phrases_far_apart_are_no_leak(spark):
+    rng = random.Random(9)
+    item = filler(rng, 30).split()
+    phrases = [" ".join(item[i : i + 6]) for i in (0, 12, 24)]
+    docs = spark.createDataFrame([(1, f" {filler(rng, 200)} ".join(phrases))], "doc_id long, text string")
+    assert dc.benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).count() == 0
+
+
 def test_empty_tables(tables):
     docs, items = tables
     assert dc.drop_leaked(docs.limit(0), items).count() == 0

@@ -4,7 +4,8 @@ Words are canonicalised into templates: a number, a name (a capitalised word ins
 a sentence) or a unit after a number becomes a placeholder of its type. Windows of
 words from documents and items meet in a hash join, once as they are written and
 once as templates. Where templates meet, the placeholders must be filled
-consistently: one value of the item always stands for one value of the document.
+consistently within a passage: one value of the item always stands for one value of
+the document. Another passage may hold the same item with other values.
 """
 
 from __future__ import annotations
@@ -133,14 +134,42 @@ def found_words(places: list[tuple[int, int]], width: int) -> tuple[int, int]:
     return len(covered), best
 
 
+def best_passage(
+    matches: list[tuple[int, int, list[int], list[int]]], words: int, width: int, share: float, in_a_row: int
+) -> tuple[int, int]:
+    """``found_words`` of the passage that holds most of an item of ``words`` words; (0, 0) if none can hold enough.
+
+    Windows of one passage lie about as far into it as into the item: document place
+    minus item place varies by less than half the item, while the next version of the
+    item is a whole item away.
+    """
+    matches = sorted(matches, key=lambda m: m[0] - m[1])
+    shifts = [at - place for at, place, _, _ in matches]
+    best, stop = (0, 0), 0
+    for start, shift in enumerate(shifts):
+        if start and shifts[start - 1] == shift:
+            continue
+        while stop < len(shifts) and shifts[stop] - shift <= words // 2:
+            stop += 1
+        n = stop - start
+        if n * width < share * words and n + width - 1 < in_a_row:
+            continue
+        covered, run = found_words(agreeing(matches[start:stop]), width)
+        if covered >= share * words or run >= in_a_row:
+            best = max(best, (covered, run))
+        if covered == words:
+            break
+    return best
+
+
 def benchmark_leaks(
     documents: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.5, in_a_row: int = 13
 ) -> DataFrame:
     """Texts that hold a benchmark item: ``text_key``, ``item_id``, ``words_found``, ``item_words``.
 
     An item counts as leaked when at least ``share`` of its words, or ``in_a_row``
-    of them in one piece, lie in common windows of ``width`` words whose
-    placeholders agree. ``text_key`` is ``xxhash64(text)``, so equal texts share one
+    of them in one piece, lie in common windows of ``width`` words of one passage,
+    whose placeholders agree. ``text_key`` is ``xxhash64(text)``, so equal texts share one
     verdict and rows without an id have one too. Null texts and items of fewer
     than ``width`` words match nothing. Repeated items are reported once.
     """
@@ -164,8 +193,8 @@ def benchmark_leaks(
             pairs[key, item, words].append((at, place, fills, given))
         out = []
         for (key, item, words), found in pairs.items():
-            covered, run = found_words(agreeing(found), width)
-            if covered >= share * words or run >= in_a_row:
+            covered, _ = best_passage(found, words, width, share, in_a_row)
+            if covered:
                 out.append((key, item, covered, words))
         return pa.table({n: pa.array([r[i] for r in out], pa.int64()) for i, n in enumerate(("text_key", "item", "words_found", "item_words"))})
 
