@@ -79,6 +79,15 @@ def test_phrases_far_apart_are_no_leak(spark):
     assert dc.benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).count() == 0
 
 
+def test_one_phrase_of_a_short_item_is_no_leak(spark):
+    rng = random.Random(10)
+    item = filler(rng, 9).split()
+    texts = [filler(rng, 30) + " " + " ".join(part) + " " + filler(rng, 30) for part in (item, item[2:7])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = dc.drop_leaked(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [r.doc_id for r in leaks.collect()] == [1]
+
+
 def test_empty_tables(tables):
     docs, items = tables
     assert dc.drop_leaked(docs.limit(0), items).count() == 0

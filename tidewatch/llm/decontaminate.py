@@ -29,6 +29,7 @@ UNITS = (
     "days week weeks month months year years cent cents dollar dollars euro euros percent degrees mph kmh watt watts volts"
 ).encode()
 SLOTS_SHARE = 0.4  # of a window's words may be placeholders
+SHORT_SHARE = 0.8  # of a short item's words must be found, so that one common phrase is not enough
 _BYTE = np.arange(256)
 _DIGIT = np.isin(_BYTE, list(b"0123456789"))
 _CAPITAL = (_BYTE >= 65) & (_BYTE <= 90)
@@ -135,9 +136,9 @@ def found_words(places: list[tuple[int, int]], width: int) -> tuple[int, int]:
 
 
 def best_passage(
-    matches: list[tuple[int, int, list[int], list[int]]], words: int, width: int, share: float, in_a_row: int
+    matches: list[tuple[int, int, list[int], list[int]]], words: int, width: int, least: float, in_a_row: int
 ) -> tuple[int, int]:
-    """``found_words`` of the passage that holds most of an item of ``words`` words; (0, 0) if none can hold enough.
+    """``found_words`` of the passage that holds most of an item of ``words`` words; (0, 0) if none holds ``least`` of them.
 
     Windows of one passage lie about as far into it as into the item: document place
     minus item place varies by less than half the item, while the next version of the
@@ -152,10 +153,10 @@ def best_passage(
         while stop < len(shifts) and shifts[stop] - shift <= words // 2:
             stop += 1
         n = stop - start
-        if n * width < share * words and n + width - 1 < in_a_row:
+        if n * width < least and n + width - 1 < in_a_row:
             continue
         covered, run = found_words(agreeing(matches[start:stop]), width)
-        if covered >= share * words or run >= in_a_row:
+        if covered >= least or run >= in_a_row:
             best = max(best, (covered, run))
         if covered == words:
             break
@@ -169,7 +170,8 @@ def benchmark_leaks(
 
     An item counts as leaked when at least ``share`` of its words, or ``in_a_row``
     of them in one piece, lie in common windows of ``width`` words of one passage,
-    whose placeholders agree. ``text_key`` is ``xxhash64(text)``, so equal texts share one
+    whose placeholders agree. Short items need ``SHORT_SHARE`` of their words, up to
+    two windows' worth. ``text_key`` is ``xxhash64(text)``, so equal texts share one
     verdict and rows without an id have one too. Null texts and items of fewer
     than ``width`` words match nothing. Repeated items are reported once.
     """
@@ -193,7 +195,8 @@ def benchmark_leaks(
             pairs[key, item, words].append((at, place, fills, given))
         out = []
         for (key, item, words), found in pairs.items():
-            covered, _ = best_passage(found, words, width, share, in_a_row)
+            least = max(share * words, min(SHORT_SHARE * words, 2 * width))
+            covered, _ = best_passage(found, words, width, least, in_a_row)
             if covered:
                 out.append((key, item, covered, words))
         return pa.table({n: pa.array([r[i] for r in out], pa.int64()) for i, n in enumerate(("text_key", "item", "words_found", "item_words"))})
