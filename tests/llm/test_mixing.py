@@ -38,6 +38,15 @@ def test_exact_fit_is_the_best_sum_below_the_budget(items, budget):
     assert (take * lengths).sum() == max(s for s in sums if s <= budget)
 
 
+def test_very_long_documents_fill_the_budget():
+    rng = random.Random(7)
+    lengths = np.array(sorted(rng.sample(range(195_000, 205_000), 10)))
+    take = mixing.choose_counts(lengths, np.ones(10, np.int64), 1_250_000)
+    assert take.max() == 1 and take.sum() == 6 and (take * lengths).sum() <= 1_250_000
+    take = mixing.choose_counts(np.array([200_000, 300_000]), np.array([2, 1]), 400_000)
+    assert take.tolist() == [2, 0]
+
+
 def test_mix(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "b", "b", "c", None, "é"]), " ".join(["w"] * rng.choice([3, 7, 20, 20, 55])))

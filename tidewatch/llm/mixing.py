@@ -20,7 +20,8 @@ from tidewatch.llm.frames import read_table, saved
 from tidewatch.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
-TABLE_WORDS = 1 << 17  # largest remainder, in words, that the knapsack table covers
+LEAST_ROOM = 1 << 16  # words left to the exact fit, at least
+ROOM_DOCS = 4  # documents of middling length that the exact fit has room for, at least
 BIN_SHIFT = 54  # the first ten bits of a document's place in the seeded order
 
 
@@ -60,21 +61,27 @@ def fit_exactly(lengths: np.ndarray, free: np.ndarray, budget: int) -> np.ndarra
 
 
 def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Documents to take per length for ``budget`` words: a proportional share, then single ones, then an exact fit."""
+    """Documents to take per length for ``budget`` words: a proportional share, then single ones, then an exact fit.
+
+    The exact fit covers all words that are left, however long the documents are.
+    """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     take = np.array([int(c) * budget // total for c in counts], np.int64)
     left = budget - int((lengths * take).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if left - lengths[i] >= TABLE_WORDS // 2 and take[i] < counts[i]:
-            more = min(int(counts[i] - take[i]), int(left - TABLE_WORDS // 2) // int(lengths[i]))
+    by_length = np.argsort(lengths, kind="stable")
+    middling = lengths[by_length][np.searchsorted(np.cumsum(counts[by_length]), counts.sum() / 2)]
+    room = max(LEAST_ROOM, ROOM_DOCS * int(middling))
+    for i in by_length[::-1]:
+        if left - lengths[i] >= room and take[i] < counts[i]:
+            more = min(int(counts[i] - take[i]), int(left - room) // int(lengths[i]))
             take[i] += more
             left -= more * int(lengths[i])
     usable = (take < counts) & (lengths <= left)
     if left and usable.any():
         at = np.flatnonzero(usable)
-        take[at] += fit_exactly(lengths[at], (counts - take)[at], min(left, TABLE_WORDS))
+        take[at] += fit_exactly(lengths[at], (counts - take)[at], left)
     return take
 
 
