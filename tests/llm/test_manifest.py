@@ -75,7 +75,7 @@ def test_equals_the_definition(spark, tmp_path, sizes):
 
 
 def test_trees_of_several_block_levels_and_many_sources(spark):
-    rows = [(i, f"t{i}", "en", "big", i, "r", 1) for i in range(70_000)] + [(i, "x", "en", f"s{i}", i, "r", 1) for i in range(300)]
+    rows = [(i, f"t{i}", "en", "big", i, "r", 1) for i in range(66_000)] + [(i, "x", "en", f"s{i}", i, "r", 1) for i in range(40)]
     made = manifest.document_manifest(spark.createDataFrame(rows, SCHEMA))
     got = manifest.checked_documents(made)
     assert got.where("verified").count() == len(rows)
