@@ -307,5 +307,6 @@ def personal_data_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s.base)
     as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(base, lambda s: s.kind)
+    counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("personal_data")).alias("spans"))
