@@ -60,6 +60,8 @@ CASES = {
     "region_path_risk": (assessments.region_path_risk, assessments.REGION_PATH_RISK_SQL),
     "vessel_fault_record": (assessments.vessel_fault_record, assessments.VESSEL_FAULT_RECORD_SQL),
     "cable_risk_by_month": (assessments.cable_risk_by_month, assessments.CABLE_RISK_BY_MONTH_SQL),
+    "incident_report_merge": (assessments.incident_report_merge, assessments.INCIDENT_REPORT_MERGE_SQL),
+    "fault_latency_confirmation": (assessments.fault_latency_confirmation, assessments.FAULT_LATENCY_CONFIRMATION_SQL),
     "cable_path_anomaly": (assessments.cable_path_anomaly, assessments.CABLE_PATH_ANOMALY_SQL),
 }
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
-from tidewatch.operators import assessments, cells, latest, proximity, scoring
-from tidewatch.plans.geo import VESSELS_NEAR_FAULTS_SQL
+from tidewatch.operators import assessments, cells, faults, latest, proximity, scoring, weights
+from tidewatch.plans.geo import VESSELS_NEAR_FAULTS_SQL, _haversine_sql
 from tidewatch.plans.scores import CABLE_RISK_SCORES_SQL
 from tidewatch.session import new_run_dir
 
@@ -51,9 +51,64 @@ def cable_path_anomaly(spark: SparkSession, tables_dir: str, as_of: datetime = D
     return found
 
 
+def incident_report_merge(spark: SparkSession, tables_dir: str, radius_km: float = 50.0, days: int = 14) -> DataFrame:
+    """The physical fault behind every incident report, so that several reporters don't inflate fault counts."""
+    return faults.merged_reports(Tables(spark, tables_dir).cable_incidents, radius_km, days)
+
+
+def fault_latency_confirmation(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Whether traffic that used a faulty cable got slower once the fault was detected."""
+    t = Tables(spark, tables_dir)
+    return faults.latency_confirmation(t.cable_incidents, t.path_traces, t.latency_samples, days)
+
+
+def score_weight_fit(spark: SparkSession, tables_dir: str, first_month: date = date(2025, 1, 1), last_month: date = date(2026, 11, 1)) -> DataFrame:
+    """How well each signal of one month foretold the faults of the next, next to the weights the score uses."""
+    t = Tables(spark, tables_dir)
+    return weights.score_weight_fit(t.cable_systems, t.cable_incidents, t.weather_samples, t.news_signals, first_month, last_month)
+
+
 # Reference SQL (DuckDB, tables registered under their names) stating what the
 # jobs above return; the tests compare the jobs with it.
 
+INCIDENT_REPORT_MERGE_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT a.incident_id AS a, b.incident_id AS b FROM cable_incidents a JOIN cable_incidents b
+  ON a.cable_id = b.cable_id AND abs(epoch_us(a.detected_at) - epoch_us(b.detected_at)) <= 14 * 86400000000
+  WHERE {_haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 50.0),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+named AS (SELECT a AS incident_id, MIN(b) AS fault_id FROM reached GROUP BY a),
+placed AS (SELECT i.*, n.fault_id FROM cable_incidents i JOIN named n USING (incident_id)),
+faults AS (
+  SELECT fault_id, COUNT(*) AS reports, COUNT(DISTINCT reported_by) AS reporters, MIN(detected_at) AS first_detected_at,
+         arg_max(status, (detected_at, incident_id)) AS latest_status
+  FROM placed GROUP BY fault_id)
+SELECT p.incident_id, f.* FROM placed p JOIN faults f USING (fault_id)
+"""
+
+FAULT_LATENCY_CONFIRMATION_SQL = """
+WITH spans AS (
+  SELECT *, LEAD(traced_at) OVER (PARTITION BY provider, origin_region, destination_region ORDER BY traced_at, trace_id) AS until
+  FROM path_traces),
+routes AS (
+  SELECT i.incident_id, i.detected_at, s.provider, s.origin_region, s.destination_region
+  FROM cable_incidents i JOIN spans s ON i.detected_at >= s.traced_at AND (s.until IS NULL OR i.detected_at < s.until)
+  WHERE i.status IN ('cut', 'degraded', 'under_repair') AND list_contains(s.cable_ids, i.cable_id)),
+probes AS (
+  SELECT r.incident_id, p.sampled_at < r.detected_at AS early,
+         CASE WHEN p.baseline_latency_ms = 0 THEN 0.0 ELSE (p.latency_ms - p.baseline_latency_ms) / p.baseline_latency_ms * 100 END AS delta
+  FROM routes r JOIN (SELECT DISTINCT * FROM latency_samples) p USING (provider, origin_region, destination_region)
+  WHERE p.sampled_at >= r.detected_at - INTERVAL 168 HOUR AND p.sampled_at < r.detected_at + INTERVAL 168 HOUR),
+sides AS (
+  SELECT incident_id, COUNT(*) FILTER (early) AS nb, COUNT(*) FILTER (NOT early) AS na,
+         AVG(delta) FILTER (early) AS db, AVG(delta) FILTER (NOT early) AS da
+  FROM probes GROUP BY incident_id)
+SELECT i.incident_id, i.cable_id, (SELECT COUNT(*) FROM routes r WHERE r.incident_id = i.incident_id) AS routes,
+       COALESCE(nb, 0) AS probes_before, COALESCE(na, 0) AS probes_after, db AS delta_before, da AS delta_after, da - db AS shift_pct
+FROM cable_incidents i LEFT JOIN sides USING (incident_id)
+WHERE i.status IN ('cut', 'degraded', 'under_repair')
+"""
+
 BRIEF_GROUNDING_AUDIT_SQL = """
 WITH cited AS (
   SELECT DISTINCT brief_id, generated_at, lower(id) AS id FROM (
