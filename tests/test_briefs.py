@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 from tests import builders as B
 from tidewatch.catalog import SCHEMAS
 from tidewatch.operators import briefs, context
+from tidewatch.plans import briefs as plans
 
 REPLY_DDL = "request_id string, model string, received_at timestamp, response_text string"
 
@@ -137,3 +138,34 @@ def test_generate_briefs_calls_client_per_prompt(spark):
     assert json.loads(rows["q1"]["response_text"]) == {"headline": "alpha"}
     assert rows["q2"]["response_text"] == ""
     assert all(r["model"] == "stub-model" and r["received_at"] is not None for r in rows.values())
+
+
+def test_prompts_are_asked_again_until_a_usable_answer(spark, tmp_path, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    prompts = spark.createDataFrame([(r, t, "text") for r in ("good", "later", "never", "silent")], "request_id string, created_at timestamp, prompt string")
+    answers = [("good", 1, 200, reply(headline="first")), ("good", 2, 200, reply(headline="not asked for")),
+               ("later", 1, 503, reply(headline="failed call")), ("later", 2, 200, "Sure!"), ("later", 3, 200, reply(headline="third")),
+               ("never", 1, 200, "no"), ("never", 2, 500, None)]
+    rows = [(n, r, k, "model-a", t + timedelta(minutes=k), status, text) for n, (r, k, status, text) in enumerate(answers)]
+    prompts.write.parquet(f"{tmp_path}/brief_prompts.parquet")
+    spark.createDataFrame(rows, "exchange_id bigint, request_id string, attempt int, model string, answered_at timestamp, http_status int, response_text string"
+                          ).write.parquet(f"{tmp_path}/model_exchanges.parquet")
+    got = {r.request_id: r for r in plans.brief_generation(spark, str(tmp_path)).collect()}
+    assert {k: r.usable for k, r in got.items()} == {"good": True, "later": True, "never": False, "silent": False}
+    assert json.loads(got["good"].response_text)["headline"] == "first" and got["good"].attempts == 1
+    assert json.loads(got["later"].response_text)["headline"] == "third" and got["later"].attempts == 3
+    assert got["never"].errors == ["not_json_object"] and got["silent"].errors == ["no_answer"]
+
+
+def test_a_live_client_is_called_again_after_an_unusable_answer(spark, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    good = reply()
+
+    def make_client():  # answers prompts that start with "good" only
+        return lambda prompt: good if prompt.startswith("good") else "no"
+
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    prompts = spark.createDataFrame([("a", t, "good one"), ("b", t, "bad one")], "request_id string, created_at timestamp, prompt string")
+    got = {r.request_id: (r.usable, r.attempts) for r in plans.answered_prompts(prompts, plans.model_calls(make_client, "m"), attempts=2).collect()}
+    assert got == {"a": (True, 1), "b": (False, 2)}

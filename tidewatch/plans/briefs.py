@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
@@ -35,6 +36,7 @@ def brief_request_build(spark: SparkSession, tables_dir: str, as_of: datetime =
     return store.write(prompts, new_run_dir(spark, "brief_requests"))
 
 
+REPLY_COLUMNS = ["request_id", "model", "received_at", "response_text"]
 REPLY_SCHEMA = "request_id string, model string, received_at timestamp, response_text string"
 
 
@@ -64,6 +66,59 @@ def generate_briefs(prompts: DataFrame, make_client: Callable[[], Callable[[str]
     return prompts.select("request_id", "prompt").mapInPandas(call, REPLY_SCHEMA)
 
 
+Call = Callable[[DataFrame, int], DataFrame]
+
+
+def answered_prompts(prompts: DataFrame, call: Call, attempts: int = 6) -> DataFrame:
+    """Call a model on every prompt until it gives a usable brief, at most ``attempts`` times.
+
+    ``call`` gets the prompts still open and the number of the attempt, and returns the
+    replies: ``request_id``, ``model``, ``received_at`` and ``response_text`` (null when a call
+    failed; no row when it went unanswered). Each round's replies are written before the next
+    one starts, so a lost executor never repeats earlier calls.
+
+    Returns one row per prompt: its usable reply, or else the last one there was, with
+    ``attempts`` (the calls made), ``usable`` and ``errors`` (why the reply can't be used).
+    """
+    spark = prompts.sparkSession
+    pending, done = prompts, []
+    for attempt in range(1, attempts + 1):
+        replies = briefs.decode_replies(call(pending, attempt)).select(*REPLY_COLUMNS, "valid", "errors", F.lit(attempt).alias("attempt"))
+        done.append(store.write(replies, new_run_dir(spark, "model_calls")))
+        pending = pending.join(done[-1].where("valid"), "request_id", "left_anti")
+        if pending.isEmpty():
+            break
+    replies = functools.reduce(DataFrame.unionByName, done)
+    best = store.latest_per_key(replies, "request_id", ["valid", "attempt", "received_at", "response_text"])
+    made = F.when(F.col("valid"), F.col("attempt")).otherwise(F.lit(len(done)))
+    return prompts.select("request_id", "created_at").join(best, "request_id", "left").select(
+        "request_id", "created_at", *REPLY_COLUMNS[1:], made.cast("int").alias("attempts"), F.coalesce("valid", F.lit(False)).alias("usable"),
+        F.coalesce("errors", F.array(F.lit("no_answer"))).alias("errors"),
+    )
+
+
+def brief_generation(spark: SparkSession, tables_dir: str, attempts: int = 6, stored: bool = False) -> DataFrame:
+    """Get a brief for every waiting prompt, and land the usable replies as model responses.
+
+    The answers come from ``model_exchanges``, a record of what the hosted model says to
+    each call. ``answered_prompts`` takes a live client in the same place (see ``model_calls``).
+    """
+    t = JobTables(spark, tables_dir, stored)
+    exchanges = t.model_exchanges.select(
+        "request_id", "attempt", "model", F.col("answered_at").alias("received_at"),
+        F.when(F.col("http_status").between(200, 299), F.col("response_text")).alias("response_text"),
+    )
+    recorded = lambda pending, attempt: pending.select("request_id").join(exchanges.where(F.col("attempt") == attempt), "request_id").select(*REPLY_COLUMNS)
+    answered = store.write(answered_prompts(t.brief_prompts, recorded, attempts), new_run_dir(spark, "answered_prompts"))
+    t.save("model_responses", answered.where("usable").select(*REPLY_COLUMNS), replaces=False)
+    return answered
+
+
+def model_calls(make_client: Callable[[], Callable[[str], str]], model: str) -> Call:
+    """Calls to a live model for ``answered_prompts``; see ``generate_briefs`` for the client."""
+    return lambda pending, attempt: generate_briefs(pending, make_client, model)
+
+
 def ingest_replies(spark: SparkSession, replies: DataFrame, stored_briefs: DataFrame,
                    as_of: datetime = DEFAULT_AS_OF, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate replies, quarantine rejected ones, and upsert accepted briefs by brief id.

@@ -185,10 +185,10 @@ def new_weather_samples(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return store.insert_new(stored, samples, ["sample_id"]).select(*samples.columns)
 
 
-def weather_rejects(samples: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Quarantine rows for samples that break the weather rules."""
-    return samples.where(F.size("errors") > 0).select(
-        F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit("weather").alias("feed"),
+def rule_rejects(checked: DataFrame, feed: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantine rows for weather samples or headlines that break their rules."""
+    return checked.where(F.size("errors") > 0).select(
+        F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit(feed).alias("feed"),
         F.array_join("errors", ";").alias("reason"), F.col("raw_payload").alias("payload"),
     )
 
@@ -203,7 +203,7 @@ def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     t = JobTables(spark, tables_dir, stored)
     scored = store.write(weather.weather_sample_errors(weather.weather_samples_from_responses(t.feed_responses)),
                          new_run_dir(spark, "weather_batches"))
-    append_quarantine(spark, weather_rejects(scored, as_of))
+    append_quarantine(spark, rule_rejects(scored, "weather", as_of))
     valid = scored.where(F.size("errors") == 0).drop("errors")
     before = t.weather_samples
     added = store.write(store.insert_new(before, valid, ["sample_id"]).select(*valid.columns), new_run_dir(spark, "new_weather"))
@@ -229,9 +229,7 @@ def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
     t = JobTables(spark, tables_dir, stored)
     checked = store.write(rss.news_errors(rss.first_per_link(rss.parse_rss_items(t.feed_responses))),
                           new_run_dir(spark, "news_batches"))
-    append_quarantine(spark, checked.where(F.size("errors") > 0).select(
-        F.lit(as_of).cast("timestamp").alias("quarantined_at"), F.lit("rss").alias("feed"),
-        F.array_join("errors", ";").alias("reason"), F.col("raw_payload").alias("payload")))
+    append_quarantine(spark, rule_rejects(checked, "rss", as_of))
     fresh = rss.as_stored_news(checked.where(F.size("errors") == 0))
     before = t.news_signals
     added = t.save("news_signals", store.insert_new(before, fresh, ["link", "news_id"]).select(*fresh.columns), replaces=False)
