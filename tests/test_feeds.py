@@ -2,6 +2,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as B
 from tidewatch.sources import incidents, latency, responses, rss, vessels, weather
@@ -267,10 +268,17 @@ def test_news_rules_fill_defaults_and_flag_missing(spark):
 def test_repeated_keys_keep_the_last_value(spark):
     # A made-up body whose object repeats a key.
     body = '[{"mmsi": "000000000", "mmsi": "123456789", "distance_to_fault_km": 1.0}]'
-    previous = spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        rows = decode(spark, None, feed="vessels", raw=body)
-        assert rows[0]["valid"] and rows[0]["mmsi"] == "123456789"
-    finally:
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", previous)
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = decode(spark, None, feed="vessels", raw=body)
+    assert rows[0]["valid"] and rows[0]["mmsi"] == "123456789"
+
+
+def test_one_xml_document_and_nothing_else(spark):
+    # Made-up bodies: what may surround a root element, and what may not.
+    rss = "<rss version='2.0'><channel><title>a</title></channel></rss>"
+    good = [rss, "\ufeff<?xml version='1.0'?>" + rss, '<!DOCTYPE rss [<!ENTITY x "y"> <!ELEMENT a ANY>]>\n' + rss, "<!-- a --> " + rss + " <!-- b -->\n",
+            "<rss/>", "<feed><entry/><entry/></feed>", "<!DOCTYPE feed><feed/>"]
+    bad = [rss + "<foo/>", "<foo/>" + rss, rss + rss, rss + " Hope this helps!", "<rss><a></rss>", "<feed/><feed/>", "<feed/><foo/>", "words", "", "<rss>"]
+    df = spark.createDataFrame(list(enumerate(good + bad)), "n int, body string")
+    got = df.select("n", responses.parse_xml(F.col("body"), "rss", "channel string")["well_formed"].alias("ok")).collect()
+    assert {(good + bad)[r.n]: r.ok for r in got} == dict.fromkeys(good, True) | dict.fromkeys(bad, False)

@@ -5,14 +5,12 @@ turns numbers into strings.  Feed validation needs to know the JSON type of
 every field, so items are parsed once into VARIANT, objects become
 ``map<string, variant>`` (which also exposes their key set), and each field
 is read through the helpers below, which look at the value's JSON type before
-converting it.  With ``spark.sql.variant.allowDuplicateKeys`` (set by
-``tidewatch.session.apply_recommended_conf``) an object that repeats a key
-keeps the last value; without it such a body does not parse.
+converting it.  An object that repeats a key keeps the last value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import strip_text
@@ -32,6 +30,11 @@ _TRUE_TEXT = ("true", "1", "yes", "on", "t", "y")
 _FALSE_TEXT = ("false", "0", "no", "off", "f", "n")
 
 
+def keep_last_of_repeated_keys() -> None:
+    """Let the active session read objects that repeat a key; Spark looks this up once an expression joins a table."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The value of a text that is one JSON document and nothing else; null otherwise.
 
@@ -39,6 +42,7 @@ def parse_document(text: Column) -> Column:
     element of an array whose second one is a mark: text after the document
     keeps the mark from being found there.
     """
+    keep_last_of_repeated_keys()
     parts = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
     whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == _END_MARK)
     return F.when(whole, F.get(parts, F.lit(0)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.variant import as_array, parse_document
+from tidewatch.functions.variant import as_array, as_object, parse_document
 
 RESPONSE_COLUMNS = ["response_id", "cycle_id", "feed", "request_key", "fetched_at", "http_status", "body"]
 
@@ -44,6 +44,11 @@ def is_well_formed_json(body: Column) -> Column:
     return parse_document(body).isNotNull()
 
 
+# What may stand before the root element: a byte-order mark, a declaration, comments, and a document type with its own declarations.
+_XML_COMMENT = r"<!--(?:[^-]|-[^-])*-->"
+_XML_OPENING = rf"^\uFEFF?\s*(?:<\?xml[^>]*\?>)?(?:\s|{_XML_COMMENT})*(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>)?\s*"
+
+
 def parse_xml(body: Column, root: str, fields: str) -> Column:
     """Parse a text that is one XML document and nothing else.
 
@@ -51,16 +56,19 @@ def parse_xml(body: Column, root: str, fields: str) -> Column:
     part of another one that closes with a mark. Gives a struct with ``well_formed``
     and ``root``, the typed root element (null when it has another name).
     """
-    inner = F.regexp_replace(body, r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?", "")
-    x = F.from_xml(
-        F.concat(F.lit("<document>"), inner, F.lit("<_end>1</_end></document>")),
-        f"{root} array<struct<{fields}>>, _end string, _VALUE string, _corrupt_record string",
-    )
-    well_formed = (
-        inner.startswith("<") & (x["_end"] == "1") & x["_VALUE"].isNull() & x["_corrupt_record"].isNull()
-        & (F.coalesce(F.size(x[root]), F.lit(0)) <= 1)
+    inner = F.regexp_replace(body, _XML_OPENING, "")
+    whole = F.concat(F.lit("<document>"), inner, F.lit("<_end>1</_end></document>"))
+    x = F.from_xml(whole, f"{root} array<struct<{fields}>>, _end string, _VALUE string, _corrupt_record string")
+    parsed = F.coalesce(
+        inner.startswith("<") & (x["_end"] == "1") & x["_VALUE"].isNull() & x["_corrupt_record"].isNull(), F.lit(False)
     )
-    well_formed = F.coalesce(well_formed, F.lit(False))
+    # With a single element of the expected name, the text is that element if it both starts and ends with it.
+    alone = inner.rlike(rf"^<{root}[\s>/]") & inner.rlike(rf"(</{root}\s*>|^<{root}[^<>]*/>)(\s|{_XML_COMMENT})*$")
+    # Other documents are rare. Read without a schema, they show all their elements.
+    other = F.when(parsed & (F.coalesce(F.size(x[root]), F.lit(0)) != 1), F.concat(F.lit("<all>"), whole, F.lit("</all>")))
+    elements = as_object(F.from_xml(other, "document variant, _corrupt_record string")["document"])
+    single = (F.size(elements) == 2) & F.forall(F.map_values(elements), lambda e: as_array(e).isNull())
+    well_formed = F.coalesce(parsed & F.when(F.size(x[root]) == 1, alone).otherwise(single), F.lit(False))
     return F.struct(well_formed.alias("well_formed"), F.when(well_formed, F.get(x[root], F.lit(0))).alias("root"))
 
 
