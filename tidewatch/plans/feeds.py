@@ -11,8 +11,8 @@ from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.functions.dates import utc_month
 from tidewatch.operators import quality, scoring
-from tidewatch.plans.geo import refresh_risk_cells
 from tidewatch.plans.scores import refresh_cable_scores
+from tidewatch.plans.snapshots import refresh_snapshots
 from tidewatch.session import new_run_dir
 from tidewatch.sources import incidents, latency, responses, rss, vessels, weather
 from tidewatch.stored import FEED_ORDER, JobTables, append_quarantine
@@ -125,15 +125,15 @@ def incident_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     With ``stored`` the run starts from what earlier such runs left.
     """
     t = JobTables(spark, tables_dir, stored)
+    if layout not in ("log", "rewrite"):
+        raise ValueError(f"unknown layout: {layout}")
+    before = t.cable_incidents
+    batch = store.write(incident_batch_winners(spark, t.feed_responses, as_of), new_run_dir(spark, "incident_winners"))
     if layout == "log":
-        new_state = t.update("cable_incidents", incident_batch_winners(spark, t.feed_responses, as_of))
-    elif layout == "rewrite":
-        new_state = t.save("cable_incidents", apply_incident_batch(spark, t.feed_responses, t.cable_incidents, as_of))
+        new_state = t.update("cable_incidents", batch)
     else:
-        raise ValueError(f"unknown layout: {layout}")
-    refresh_risk_cells(spark, new_state, as_of=as_of)
-    refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, new_state, t.weather_samples,
-                                                          t.news_signals, as_of))
+        new_state = t.save("cable_incidents", store.replace_by_key(before, batch.select(*before.columns), "incident_id"))
+    refresh_snapshots(t, before, batch, new_state, as_of)
     return new_state
 
 
@@ -209,7 +209,7 @@ def weather_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime =
     added = store.write(store.insert_new(before, valid, ["sample_id"]).select(*valid.columns), new_run_dir(spark, "new_weather"))
     all_weather = before.unionByName(t.save("weather_samples", weather.as_stored_weather(added), replaces=False))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, all_weather,
-                                                          t.news_signals, as_of))
+                                                          t.news_signals, as_of), stored)
     return added
 
 
@@ -237,5 +237,5 @@ def news_feed_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
                 new_run_dir(spark, "failed_responses"))
     all_news = before.unionByName(added.select(*before.columns))
     refresh_cable_scores(spark, scoring.cable_risk_scores(t.cable_systems, t.cable_incidents, t.weather_samples,
-                                                          all_news, as_of))
+                                                          all_news, as_of), stored)
     return added

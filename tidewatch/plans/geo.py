@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.operators import cells, latest, proximity, scoring
-from tidewatch.session import new_run_dir
+from tidewatch.stored import JobTables, publish_counted
 
 
 def incident_region_proximity(spark: SparkSession, tables_dir: str, radius_km: float | None = 2000.0) -> DataFrame:
@@ -63,15 +62,18 @@ def provider_exposure_summary(spark: SparkSession, tables_dir: str, radius_km: f
 
 
 def refresh_risk_cells(spark: SparkSession, incidents: DataFrame, resolution: int = 3,
-                       as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, int]:
-    """Rebuild the risk-cell table; return the written table and its row count."""
-    return store.write_counted(cells.risk_cells(incidents, resolution, as_of), new_run_dir(spark, "risk_cells"))
+                       as_of: datetime = DEFAULT_AS_OF, stored: bool = False) -> tuple[DataFrame, int]:
+    """Rebuild the risk-cell table; return the written table and its row count.
+
+    With ``stored``, later runs that build on each other find it as ``risk_cells``.
+    """
+    return publish_counted(spark, "risk_cells", cells.risk_cells(incidents, resolution, as_of), stored)
 
 
 def risk_cell_refresh(spark: SparkSession, tables_dir: str, resolution: int = 3,
-                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                      as_of: datetime = DEFAULT_AS_OF, stored: bool = False) -> DataFrame:
     """Rebuild the hexagonal risk-cell table from all incidents and return it."""
-    written, _ = refresh_risk_cells(spark, Tables(spark, tables_dir).cable_incidents, resolution, as_of)
+    written, _ = refresh_risk_cells(spark, JobTables(spark, tables_dir, stored).cable_incidents, resolution, as_of, stored)
     return written
 
 

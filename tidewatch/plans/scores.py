@@ -6,10 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch import store
 from tidewatch.catalog import DEFAULT_AS_OF, Tables
 from tidewatch.operators import scoring
-from tidewatch.session import new_run_dir
+from tidewatch.stored import JobTables, publish_counted
 
 
 def _scores(t: Tables, as_of: datetime) -> DataFrame:
@@ -18,15 +17,18 @@ def _scores(t: Tables, as_of: datetime) -> DataFrame:
     )
 
 
-def refresh_cable_scores(spark: SparkSession, scores: DataFrame) -> tuple[DataFrame, int]:
-    """Rebuild the cable score table from ``scores``; return the written table and its row count."""
-    return store.write_counted(scores, new_run_dir(spark, "cable_risk_scores"))
+def refresh_cable_scores(spark: SparkSession, scores: DataFrame, stored: bool = False) -> tuple[DataFrame, int]:
+    """Rebuild the cable score table from ``scores``; return the written table and its row count.
 
+    With ``stored``, later runs that build on each other find it as ``cable_risk_scores``.
+    """
+    return publish_counted(spark, "cable_risk_scores", scores, stored)
 
-def cable_risk_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+
+def cable_risk_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: bool = False) -> DataFrame:
     """Fuse incidents, zone weather and zone news into one composite score per listed cable,
     rebuild the score table, and return it."""
-    written, _ = refresh_cable_scores(spark, _scores(Tables(spark, tables_dir), as_of))
+    written, _ = refresh_cable_scores(spark, _scores(JobTables(spark, tables_dir, stored), as_of), stored)
     return written
 
 

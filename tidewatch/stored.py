@@ -35,6 +35,15 @@ def record_version(table: str, path: str, written: DataFrame, replaces: bool) ->
     entry.coalesce(1).write.mode("append").parquet(f"{store_dir(spark)}/_history/{table}")
 
 
+def publish_counted(spark: SparkSession, table: str, df: DataFrame, stored: bool) -> tuple[DataFrame, int]:
+    """Write ``df`` as a new version of ``table`` and return it with its row count; with ``stored`` it becomes the current one."""
+    path = new_run_dir(spark, table)
+    written, rows = store.write_counted(df, path)
+    if stored:
+        record_version(table, path, written, replaces=True)
+    return written, rows
+
+
 def current_parts(spark: SparkSession, table: str) -> list[Row]:
     """The history entries that make up the current state of ``table``; none before its first version."""
     history = store.read_if_exists(spark, f"{store_dir(spark)}/_history/{table}")
@@ -93,6 +102,12 @@ class JobTables(Tables):
         log.write_batch(time.time_ns(), winners)
         return log.merged(base, columns)
 
+    def compact(self, name: str) -> DataFrame:
+        """Fold the updates logged for ``name`` into a new version of the table, which starts with an empty log."""
+        if not self.stored:
+            raise ValueError("only tables that carry over between runs have a log to fold in")
+        return self.save(name, getattr(self, name))
+
     def save(self, name: str, df: DataFrame, replaces: bool = True, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name``, or as rows added to it, and return what was written."""
         path = new_run_dir(self.spark, name)
