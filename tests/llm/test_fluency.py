@@ -80,5 +80,33 @@ def test_probabilities_add_up_and_slopes_match():
         array[place] += 1e-5
 
 
+def test_rare_words_are_told_apart_by_their_surroundings():
+    rare = np.array([5, 1024 * 7 + 9], np.uint64)  # hashes of words without an entry of their own
+    one, other = fluency.word_ids([rare], np.array([2**60], np.uint64), np.array([fluency.SHARED]))[0][2:4]
+    assert one != other and max(one, other) < fluency.SHARED
+    frequent = fluency.SHARED + np.arange(4)
+    lines = np.array([[fluency.PAD] * 2 + [frequent[0], one, frequent[1]] + [fluency.PAD] * 2, [fluency.PAD] * 2 + [frequent[2], other, frequent[3]] + [fluency.PAD] * 2])
+    ids = np.tile(lines.ravel(), 300)
+    trainer = fluency.Trainer(fluency.WindowNetwork.fresh(np.bincount(ids[ids != fluency.PAD], minlength=fluency.PAD).astype(float)))
+    for _ in range(30):
+        trainer.step(ids, np.flatnonzero(ids != fluency.PAD))
+    swapped = lines.copy()
+    swapped[:, 3] = swapped[::-1, 3]
+    right, wrong = (trainer.net.predict(x.ravel(), np.array([3, 10]))[0] for x in (lines, swapped))
+    assert (right > wrong + 2).all()
+
+
+def test_weights_are_averaged_alike_in_one_step_and_in_several(spark):
+    rng = np.random.default_rng(1)
+    weights = rng.standard_normal((40, 2, 8)).astype(np.float32)
+    seen = rng.integers(1, 99, 40)
+    rows = [(b, int(seen[k]), bytearray(weights[k, b].tobytes())) for k in range(40) for b in range(2)]
+    learned = spark.createDataFrame(rows, "block int, seen long, weights binary")
+    want = np.average(weights, axis=0, weights=seen)
+    for at_once in (256, 7, 2):
+        got = {r.block: np.frombuffer(r.weights, np.float32) for r in fluency.averaged(learned, 40, at_once).collect()}
+        assert np.allclose([got[0], got[1]], want, atol=1e-5)
+
+
 def test_empty_table(spark):
     assert fluency.score_fluency(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,10 +1,11 @@
 """Score documents by masked pseudo-likelihood: how well both sides of each word predict it.
 
-The most frequent words of all documents have an entry of their own in a small network;
-rarer ones share one entry, whose probability is divided among them by how often each
-occurs, so that every word of the corpus is predicted. The network sums a vector for each of the words around a position, with
-separate vectors for each place, and predicts the word in the middle in two steps:
-its class, then the word within the class. Every task trains the network on its own
+The most frequent words of all documents have an entry of their own in a small network.
+Rarer ones are dealt by their hash over a thousand shared entries, so that they too are
+predicted by, and tell something about, what stands around them. The probability of a shared
+entry is divided among its words by how often each occurs in the corpus. The network sums
+a vector for each of the words around a position, with separate vectors for each place,
+and predicts the word in the middle in two steps: its class, then the word within the class. Every task trains the network on its own
 documents, and Spark averages the tasks' weights by the number of words they saw.
 After some such rounds over all documents, the log-probabilities of a document's
 words add up to its score.
@@ -26,11 +27,15 @@ from tidewatch.llm.words import word_hashes
 
 CLASS = 64  # words in a class, and classes
 PLACES = (-2, -1, 1, 2)
-SIZE = 32
+SIZE = 23  # numbers in a word's vector; with the intercept, rows of 24
 RATE, BATCH = 0.1, 8192
 BLOCK = 4096  # weights averaged together
 SENT_WORDS = 4_000_000  # counts of up to so many words are sent to every task; more are joined
-RARE, PAD = 0, CLASS * CLASS
+SHARED, PAD = 1024, CLASS * CLASS  # entries below SHARED are those of rare words
+
+
+def shared_entry(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SHARED)).astype(np.int32)
 
 
 def word_ids(found: list[np.ndarray], known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +45,9 @@ def word_ids(found: list[np.ndarray], known: np.ndarray, ids: np.ndarray) -> tup
     for hashes in found:
         at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
         same = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-        parts += [np.where(same, ids[at] if len(known) else RARE, RARE).astype(np.int32), pad]
+        own = shared_entry(hashes)
+        own[same] = ids[at[same]]
+        parts += [own, pad]
     return np.concatenate(parts), np.array([len(f) for f in found], np.int64)
 
 
@@ -77,7 +84,7 @@ class WindowNetwork:
 
     def predict(self, ids: np.ndarray, at: np.ndarray, learn: bool = False) -> tuple[np.ndarray, list]:
         """Log-probability of each word at ``at`` given its surroundings; with ``learn`` also the loss's slopes."""
-        target = ids[at] // CLASS
+        target = (ids[at] // CLASS).astype(np.uint16)  # short numbers are sorted fast
         order = np.argsort(target, kind="stable")  # so that the words of a class lie together
         at, target = at[order], target[order]
         near = [ids[at + p] for p in PLACES]
@@ -85,16 +92,18 @@ class WindowNetwork:
         inner = hidden[:, :-1]
         inner[:] = self.bias
         for table, own in zip(self.around, near, strict=True):
-            inner += table[own]
+            inner += table.take(own, axis=0)
         np.tanh(inner, out=inner)
 
+        ones = np.ones(CLASS, self.around.dtype)  # a product with it adds rows up faster than a sum
+
         def softmax(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
             """Log-probability of the wanted columns; turns the scores into slopes when learning."""
             rows = np.arange(len(wanted))
-            scores -= scores.max(axis=1, keepdims=True)
+            scores -= scores.max()
             chosen = scores[rows, wanted]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
+            total = scores @ ones
             if learn:
                 scores /= total[:, None]
                 scores[rows, wanted] -= 1
@@ -105,7 +114,7 @@ class WindowNetwork:
         slopes = [hidden.T @ scores] if learn else []
         back = scores @ self.classes.T if learn else None
         place = ids[at] % CLASS
-        first = np.flatnonzero(np.diff(target, prepend=-1)).tolist()
+        first = np.flatnonzero(np.diff(target.astype(np.int32), prepend=-1)).tolist()
         for start, stop in zip(first, [*first[1:], len(at)], strict=True):
             table = self.words[target[start]]
             scores = hidden[start:stop] @ table
@@ -132,22 +141,22 @@ class Trainer:
         for which, slope in words:
             self._move(self.net.words[which], word_sum[which], slope, len(at))
         for place, own in enumerate(near):
-            order = np.argsort(own, kind="stable")
-            first = np.flatnonzero(np.concatenate([[True], np.diff(own[order]) > 0]))
-            slope, rows = np.add.reduceat(back[order], first), own[order][first]
-            table, total = self.net.around[place][rows], around[place][rows]
+            order = np.argsort(own.astype(np.uint16), kind="stable")
+            first = np.flatnonzero(np.diff(own[order], prepend=-1))
+            slope, rows = np.add.reduceat(back.take(order, axis=0), first), own[order][first]
+            table, total = self.net.around[place].take(rows, axis=0), around[place].take(rows, axis=0)
             self._move(table, total, slope, len(at))
             self.net.around[place][rows], around[place][rows] = table, total
 
     @staticmethod
     def _move(weights: np.ndarray, total: np.ndarray, slope: np.ndarray, n: int) -> None:
-        slope = slope / np.sqrt(n)
+        slope = slope / n**0.5  # a plain number, so that the slopes stay short floats
         total += slope * slope
         weights -= RATE * slope / np.sqrt(total)
 
 
 def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, DataFrame]:
-    """Sorted hashes of the frequent words, their ids (by rank, from 1), counts by id with all rarer words at 0, and every word's count."""
+    """Sorted hashes of the frequent words, their ids (by rank, from SHARED), counts by id, and every word's count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,11 +167,13 @@ def vocabulary(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     counts = saved(
         documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")), "word-counts"
     )
-    total = counts.agg(F.sum("times")).first()[0] or 0
-    top = counts.orderBy(F.desc("times"), "word").limit(CLASS * CLASS - 1).toArrow()
+    top = counts.orderBy(F.desc("times"), "word").limit(CLASS * CLASS - SHARED).toArrow()
     known, times = top.column("word").to_numpy().view(np.uint64), top.column("times").to_numpy()
+    shared = -np.bincount(shared_entry(known), times, SHARED)  # leaves the rare words of each entry
+    for entry, total in counts.groupBy(F.pmod("word", F.lit(SHARED))).agg(F.sum("times")).collect():
+        shared[entry] += total
     order = np.argsort(known)
-    return known[order], order + 1, np.concatenate([[total - times.sum()], times]), counts
+    return known[order], order + SHARED, np.concatenate([shared, times]), counts
 
 
 def log_counts(hashes: np.ndarray, words: np.ndarray, logs: np.ndarray) -> np.ndarray:
@@ -213,9 +224,30 @@ def encoded(documents: DataFrame, known: np.ndarray, ids: np.ndarray) -> DataFra
     return documents.select("text").mapInArrow(encode, "ids binary")
 
 
+def averaged(learned: DataFrame, tasks: int, at_once: int = 256) -> DataFrame:
+    """The mean of all tasks' weights, block by block, each counted by the words its task has seen.
+
+    The weights of many tasks are first averaged in groups of at most about ``at_once``,
+    so that no group grows with the corpus.
+    """
+
+    def average(part: pa.Table) -> pa.Table:
+        rows = np.stack([np.frombuffer(w, np.float32) for w in part.column("weights").to_pylist()])
+        seen = part.column("seen").to_numpy()
+        mean = np.average(rows, axis=0, weights=seen).astype(np.float32)
+        return pa.table({"block": part.column("block")[:1], "seen": pa.array([seen.sum()]), "weights": pa.array([mean.tobytes()], pa.binary())})
+
+    while tasks > at_once:
+        tasks = -(-tasks // at_once)
+        dealt = learned.withColumn("deal", F.pmod(F.xxhash64("weights"), F.lit(tasks)))
+        learned = dealt.groupBy("block", "deal").applyInArrow(average, "block int, seen long, weights binary")
+    return learned.groupBy("block").applyInArrow(average, "block int, seen long, weights binary")
+
+
 def train(documents: DataFrame, net: WindowNetwork, known: np.ndarray, ids: np.ndarray, rounds: int) -> WindowNetwork:
     """Train on all documents. In each round a task takes every ``rounds``-th word, so all words are learned once."""
     texts = saved(encoded(documents, known, ids), "word-ids")
+    tasks = texts.select(F.spark_partition_id()).distinct().count()
     for turn in range(rounds):
         held = documents.sparkSession.sparkContext.broadcast(net.flat())
 
@@ -236,18 +268,7 @@ def train(documents: DataFrame, net: WindowNetwork, known: np.ndarray, ids: np.n
                      pa.array([b.tobytes() for b in blocks], pa.binary())], names=["block", "seen", "weights"],
                 )
 
-        def average(part: pa.Table) -> pa.Table:
-            by = part.column("block").to_numpy()
-            blocks = np.unique(by)
-            means = []
-            for block in blocks:
-                own = part.filter(pa.array(by == block))
-                rows = np.stack([np.frombuffer(w, np.float32) for w in own.column("weights").to_pylist()])
-                means.append(np.average(rows, axis=0, weights=own.column("seen").to_numpy()).astype(np.float32).tobytes())
-            return pa.table({"block": pa.array(blocks, pa.int32()), "weights": pa.array(means, pa.binary())})
-
-        learned = texts.mapInArrow(learn, "block int, seen long, weights binary")
-        means = learned.groupBy("block").applyInArrow(average, "block int, weights binary").orderBy("block").toArrow()
+        means = averaged(texts.mapInArrow(learn, "block int, seen long, weights binary"), tasks).orderBy("block").toArrow()
         if means.num_rows:
             net = WindowNetwork.unflat(np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32))
     return net
@@ -258,18 +279,19 @@ def score_fluency(documents: DataFrame, rounds: int = 2) -> DataFrame:
 
     Vocabulary and network come from all rows of ``documents``, whole texts, and null
     texts count as empty ones. A word without an entry of its own in the network has
-    the probability of a rare word there, times its share of all occurrences of rare
-    words. A text without words has a sum of 0. Columns of these names are replaced.
+    the probability of its shared entry, times its share of all occurrences of that
+    entry's words. A text without words has a sum of 0. Columns of these names are replaced.
     """
     known, ids, counts, every = vocabulary(documents)
     net = train(documents, WindowNetwork.fresh(counts), known, ids, rounds)
     repeated = every.where("times > 1")
-    joined = counts[RARE] > 0 and repeated.count() > SENT_WORDS
-    sent = repeated.limit(0 if joined or not counts[RARE] else SENT_WORDS).toArrow()
+    any_rare = counts[:SHARED].any()
+    joined = any_rare and repeated.count() > SENT_WORDS
+    sent = repeated.limit(0 if joined or not any_rare else SENT_WORDS).toArrow()
     words, times = sent.column("word").to_numpy().view(np.uint64), sent.column("times").to_numpy()
     order = np.argsort(words)
     own = words[order], np.log(times[order]).astype(np.float32)
-    rare_total = np.log(max(1, counts[RARE]))
+    totals = np.log(np.maximum(1, counts[:SHARED]))
     held = documents.sparkSession.sparkContext.broadcast((net, known, ids, own))
 
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -280,9 +302,9 @@ def score_fluency(documents: DataFrame, rounds: int = 2) -> DataFrame:
             words, n = word_ids(found, known, ids)
             at = np.flatnonzero(words != PAD)
             log = np.concatenate([np.empty(0), *(net.predict(words, at[i : i + BATCH])[0] for i in range(0, len(at), BATCH))])
-            rare = np.flatnonzero(words[at] == RARE)
+            rare = np.flatnonzero(words[at] < SHARED)
             if len(rare):
-                log[rare] += log_counts(np.concatenate(found)[rare], *own) - rare_total
+                log[rare] += log_counts(np.concatenate(found)[rare], *own) - totals[words[at][rare]]
             running = np.concatenate([[0.0], np.cumsum(log)])
             ends = np.cumsum(n)
             sizes.append(n)
