@@ -47,10 +47,10 @@ def test_placeholders_must_agree():
     width = 5
 
     def matched(text):
-        a, b = dc.text_windows(words(text), width), dc.text_windows(words(ITEM), width)
-        rows = lambda w: [(int(h), int(p), [] if i < len(w[0]) - len(w[2]) else w[2][i - len(w[0]) + len(w[2])].tolist())
-                          for i, (h, p) in enumerate(zip(w[0], w[1], strict=True))]
-        return [(p, q, s, t) for h, p, s in rows(a) for g, q, t in rows(b) if h == g]
+        a, b = (dc.text_windows(words(t), width, []) for t in (text, ITEM))
+        rows = lambda w: [(int(h), int(p), [] if i < len(w[0]) - len(w[3]) else w[3][i - len(w[0]) + len(w[3])].tolist(), int(e - p))
+                          for i, (h, p, e) in enumerate(zip(*w[:3], strict=True))]
+        return [(p, q, s, t, n) for h, p, s, n in rows(a) for g, q, t, _ in rows(b) if h == g]
 
     right, wrong = matched(OTHER), matched(WRONG)
     assert len(dc.agreeing(right)) == len(right)
@@ -88,6 +88,69 @@ def test_one_phrase_of_a_short_item_is_no_leak(spark):
     assert [r.doc_id for r in leaks.collect()] == [1]
 
 
+def test_items_dense_in_numbers_and_short_items(spark):
+    rng = random.Random(12)
+    items = [(1, "What is 14 + 27 + 9 + 5?"), (2, "Mix 3 4 5 6 parts and 7 8 9 10 drops in a bowl"), (3, "Name the capital"), (4, "Yes"), (5, "7 8 9 10 11 12")]
+    docs = [(1, f"{filler(rng, 20)}. What is 3 + 8 + 12 + 6? {filler(rng, 20)}"), (2, f"{filler(rng, 20)} Mix 30 40 50 60 parts and 70 80 90 91 drops in a bowl"),
+            (3, f"{filler(rng, 9)}. Name the capital! {filler(rng, 9)}"), (10, "What is 3 + 8 + 12 + 6 and why?"), (11, "Please name the capital city"),
+            (12, f"Yes. {filler(rng, 9)}"), (13, "1 2 3 4 5 6 7 20 21 22"), (14, "What is 3 + 8 + 3 + 6?")]
+    docs_df, items_df = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    keys = {r.key: r.doc_id for r in docs_df.selectExpr("doc_id", "xxhash64(text) AS key").collect()}
+    assert sorted((keys[r.text_key], r.item_id) for r in dc.benchmark_leaks(docs_df, items_df).collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def plain_windows(words, lengths):
+    """(template or words, start, end, values) of all windows, from the definition; ``words`` are (word, type, opens a sentence)."""
+    out = []
+    shape = [("#", t) if t else w for w, t, _ in words]
+    values = lambda a, b: [w for w, t, _ in words[a:b] if t]
+    for a in range(len(words)):
+        if a + 5 <= len(words):
+            out.append((("written", *[w for w, _, _ in words[a : a + 5]]), a, a + 5, []))
+        b = a + 5
+        while b <= len(words) and sum(not t for _, t, _ in words[a:b]) < 3:
+            b += 1
+        if b <= len(words) and values(a, b):
+            out.append((tuple(shape[a:b]), a, b, values(a, b)))
+        for n in lengths:
+            b = a + n
+            if b <= len(words) and words[a][2] and (b == len(words) or words[b][2]):
+                out.append((("whole", *shape[a:b]), a, b, values(a, b)))
+    return out
+
+
+def test_equals_a_plain_version(spark):
+    rng = random.Random(13)
+    text = lambda n: " ".join(rng.choice(["sum", "of", "and", "give", "tell. ", "7", "8", "12", "30", "5 km"]) for _ in range(n))
+    items = [(i, text(rng.randint(0, 12))) for i in range(60)]
+    changed = lambda t: t.translate({ord("7"): "91", ord("8"): "5"})
+    docs = [(i, f"{text(rng.randint(0, 15))}. {changed(rng.choice(items)[1])}. {text(rng.randint(0, 15))}") for i in range(120)]
+
+    def read(t):
+        found = dc.word_hashes([t.encode()], dc.template_words, b".\n")[0]
+        return [(int(w.view("int64")), int(kind), bool(opens)) for w, kind, opens in found]
+
+    def length(words):
+        literals = sum(not t for _, t, _ in words)
+        return len(words) if (len(words) < 5 or literals < 3) and len(words) >= 3 and literals >= 2 else 0
+
+    own = {i: read(t) for i, t in items}
+    lengths = sorted({length(w) for w in own.values()} - {0})
+    want = set()
+    for i, t in docs:
+        windows = plain_windows(read(t), lengths)
+        for j, words in own.items():
+            met = {(a, p, tuple(v), tuple(u), e - p) for w, a, _, v in windows for x, p, e, u in plain_windows(words, [length(words)] if length(words) else []) if w == x}
+            least = max(0.5 * len(words), min(0.8 * len(words), 10))
+            if met and (found := dc.best_passage(sorted(met), len(words), least, 13)[0]):
+                want.add((t, j, found))
+    assert len(want) > 50
+    docs_df = spark.createDataFrame(docs, "doc_id long, text string")
+    texts = {r.key: r.text for r in docs_df.selectExpr("text", "xxhash64(text) AS key").collect()}
+    got = {(texts[r.text_key], r.item_id, r.words_found) for r in dc.benchmark_leaks(docs_df, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == want
+
+
 def test_empty_tables(tables):
     docs, items = tables
     assert dc.drop_leaked(docs.limit(0), items).count() == 0

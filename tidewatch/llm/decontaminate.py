@@ -3,7 +3,9 @@
 Words are canonicalised into templates: a number, a name (a capitalised word inside
 a sentence) or a unit after a number becomes a placeholder of its type. Windows of
 words from documents and items meet in a hash join, once as they are written and
-once as templates. Where templates meet, the placeholders must be filled
+once as templates. Where placeholders are dense, a template window grows until it holds
+enough other words; an item too short for any window must be a whole sentence of
+the document. Where templates meet, the placeholders must be filled
 consistently within a passage: one value of the item always stands for one value of
 the document. Another passage may hold the same item with other values.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.frames import read_table, saved
 from tidewatch.llm.keyfilter import key_filter, may_contain
-from tidewatch.llm.words import span_bounds, span_hashes, windows, word_hashes
+from tidewatch.llm.words import mixed, powers, span_bounds, span_hashes, windows, word_hashes
 from tidewatch.operators.joins import broadcast_if_small
 
 UNITS = (
@@ -28,7 +31,8 @@ UNITS = (
     "pound pounds ton tons ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day "
     "days week weeks month months year years cent cents dollar dollars euro euros percent degrees mph kmh watt watts volts"
 ).encode()
-SLOTS_SHARE = 0.4  # of a window's words may be placeholders
+SLOTS_SHARE = 0.4  # of a window's words may be placeholders; with more of them it is made wider
+SHORTEST, LITERALS = 3, 2  # words of an item that is looked for as a whole, and those that are no placeholders
 SHORT_SHARE = 0.8  # of a short item's words must be found, so that one common phrase is not enough
 _BYTE = np.arange(256)
 _DIGIT = np.isin(_BYTE, list(b"0123456789"))
@@ -47,7 +51,7 @@ UNIT_HASHES = _unit_hashes()
 
 
 def template_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each word, and its hash beside its type: 0 as written, 1 number, 2 name, 3 unit."""
+    """Start of each word; its hash, type (0 as written, 1 number, 2 name, 3 unit) and whether it opens a sentence."""
     codes = np.frombuffer(data, np.uint8)
     digit = _DIGIT[codes]
     inside = digit | _LETTER[codes]
@@ -64,80 +68,119 @@ def template_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     name = (capitals[ends] - capitals[starts] == 1) & (capitals[starts + 1] > capitals[starts]) & (ends - starts > 1) & ~opens
     at = np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)
     unit = (UNIT_HASHES[at] == hashes) & np.concatenate([[False], number[:-1]])[: len(number)]
-    return starts, np.column_stack([hashes, np.where(number, 1, np.where(unit, 3, np.where(name, 2, 0))).astype(np.uint64)])
+    return starts, np.column_stack([hashes, np.where(number, 1, np.where(unit, 3, np.where(name, 2, 0))).astype(np.uint64), opens.astype(np.uint64)])
 
 
-def text_windows(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Hash, position and placeholder values of the windows of one text, as written and as templates."""
-    written, kinds = words[:, 0], words[:, 1]
-    plain = windows(written, width)
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of words, whatever its length: a polynomial, read off running sums."""
+    up, down = powers(1 << max(12, (len(words) + 1).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+    return mixed(mixed((sums[ends] - sums[starts]) * down[starts]) + (ends - starts).astype(np.uint64))
+
+
+def template_spans(kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the windows that hold a placeholder: ``width`` words, or more where too few of them are others."""
+    literal = np.flatnonzero(kinds == 0)
+    needed = width - int(SLOTS_SHARE * width)
+    before = np.searchsorted(literal, np.arange(len(kinds)))  # literal words left of each place
+    starts = np.flatnonzero(before + needed <= len(literal))
+    ends = np.maximum(literal[before[starts] + needed - 1] + 1, starts + width)
     slots = np.concatenate([[0], np.cumsum(kinds > 0)])
-    filled = slots[width:] - slots[:-width] if len(words) >= width else np.empty(0, np.int64)
-    at = np.flatnonzero((filled > 0) & (filled <= SLOTS_SHARE * width))
-    shaped = windows(np.where(kinds > 0, kinds, written), width)[at] if len(at) else np.empty(0, np.uint64)
-    values, place = written[kinds > 0].view(np.int64), slots[at]
-    fills = [values[a : a + n] for a, n in zip(place, filled[at], strict=True)]
-    return np.concatenate([plain, shaped]), np.concatenate([np.arange(len(plain)), at]), fills
+    inside = ends <= len(kinds)
+    starts, ends = starts[inside], ends[inside]
+    filled = slots[ends] > slots[starts]
+    return starts[filled], ends[filled]
 
 
-def _window_rows(table: DataFrame, key: str, width: int, held=None) -> DataFrame:
-    """``key``, ``window``, ``place``, ``fills`` and ``words`` of every window whose hash may be in the filter."""
+def whole_length(words: np.ndarray, width: int) -> int:
+    """The number of words of an item that has too few for windows, and must be found as a whole; 0 for others."""
+    literals = int((words[:, 1] == 0).sum())
+    short = len(words) < width or literals < width - int(SLOTS_SHARE * width)
+    return len(words) if short and len(words) >= SHORTEST and literals >= LITERALS else 0
+
+
+def text_windows(words: np.ndarray, width: int, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Hash, start, end and placeholder values of the windows of one text.
+
+    First those of ``width`` words as written, then the templates, then the templates of whole
+    sentences (or several) of ``lengths`` words.
+    """
+    written, kinds, opens = words[:, 0], words[:, 1], np.append(words[:, 2], 1)
+    plain = windows(written, width)
+    shape = np.where(kinds > 0, kinds, written)
+    spans = [template_spans(kinds, width)]
+    for n in lengths:
+        at = np.flatnonzero((opens[:-n] > 0) & (opens[n:] > 0)) if n <= len(words) else np.empty(0, np.int64)
+        spans.append((at, at + n))
+    hashes = [plain, *(run_hashes(shape, a, b) + np.uint64(k > 0) for k, (a, b) in enumerate(spans))]
+    starts, ends = (np.concatenate([s[side] for s in spans]) for side in (0, 1))
+    values, slots = written[kinds > 0].view(np.int64), np.concatenate([[0], np.cumsum(kinds > 0)])
+    fills = [values[a:b] for a, b in zip(slots[starts], slots[ends], strict=True)]
+    at = np.arange(len(plain))
+    return np.concatenate(hashes), np.concatenate([at, starts]), np.concatenate([at + width, ends]), fills
+
+
+def _window_rows(table: DataFrame, key: str, width: int, lengths: list[int] | None = None, held=None) -> DataFrame:
+    """``key``, ``window``, ``place``, ``span``, ``fills``, ``words`` and ``whole`` of every window whose hash may be in the filter.
+
+    Without ``lengths``, short texts are taken as a whole.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 texts = word_hashes([(t.as_py() or "").encode() for t in batch.column("text")], template_words, b".\n")
-                keys, hashes, places, fills, sizes = [], [], [], [], []
+                fills, columns = [], [[np.empty(0, np.int64)] for _ in range(6)]
                 for key_value, words in zip(batch.column("key").to_numpy(zero_copy_only=False), texts, strict=True):
-                    found, place, own = text_windows(words, width)
+                    own_length = whole_length(words, width) if lengths is None else 0
+                    found, place, end, own = text_windows(words, width, lengths or [own_length] * (own_length > 0))
                     keep = np.arange(len(found)) if held is None else np.flatnonzero(may_contain(held.value, found))
                     n_plain = len(found) - len(own)
-                    hashes.append(found[keep].view(np.int64))
-                    places.append(place[keep])
                     fills += [[] if i < n_plain else own[i - n_plain] for i in keep]
-                    keys.append(np.full(len(keep), key_value, np.int64))
-                    sizes.append(np.full(len(keep), len(words), np.int64))
-                none = np.empty(0, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([none, *x])) for x in (keys, hashes, places)]
-                    + [pa.array(fills, pa.list_(pa.int64())), pa.array(np.concatenate([none, *sizes]))],
-                    names=[key, "window", "place", "fills", "words"],
-                )
+                    same = [np.full(len(keep), v, np.int64) for v in (key_value, len(words), own_length)]
+                    for column, values in zip(columns, (same[0], found[keep].view(np.int64), place[keep], (end - place)[keep], *same[1:]), strict=True):
+                        column.append(values)
+                key_, window, place, span, size, length = (pa.array(np.concatenate(c)) for c in columns)
+                yield pa.RecordBatch.from_arrays([key_, window, place, span, pa.array(fills, pa.list_(pa.int64())), size, length],
+                                                 names=[key, "window", "place", "span", "fills", "words", "whole"])
+
+    return table.mapInArrow(cut, f"{key} long, window long, place long, span long, fills array<long>, words long, whole long")
+
 
-    return table.mapInArrow(cut, f"{key} long, window long, place long, fills array<long>, words long")
+Match = tuple[int, int, list[int], list[int], int]  # place in the document and in the item, their placeholder values, words
 
 
-def agreeing(matches: list[tuple[int, int, list[int], list[int]]]) -> list[tuple[int, int]]:
-    """Places (document, item) of the windows whose placeholders follow one assignment of values."""
+def agreeing(matches: list[Match]) -> list[tuple[int, int, int]]:
+    """Places (document, item) and words of the windows whose placeholders follow one assignment of values."""
     votes: dict[int, Counter] = defaultdict(Counter)
     back: dict[int, Counter] = defaultdict(Counter)
-    for _, _, own, item in matches:
+    for _, _, own, item, _ in matches:
         for a, b in zip(own, item, strict=True):
             votes[b][a] += 1
             back[a][b] += 1
     stands_for = {b: max(c, key=lambda a: (c[a], a)) for b, c in votes.items()}
     only = {a: max(c, key=lambda b: (c[b], b)) for a, c in back.items()}
     return [
-        (at, place) for at, place, own, item in matches
+        (at, place, span) for at, place, own, item, span in matches
         if all(stands_for[b] == a and only[a] == b for a, b in zip(own, item, strict=True))
     ]
 
 
-def found_words(places: list[tuple[int, int]], width: int) -> tuple[int, int]:
+def found_words(places: list[tuple[int, int, int]]) -> tuple[int, int]:
     """Item words that lie in a found window, and the most of them in a row at one alignment."""
-    covered = {p + i for _, p in places for i in range(width)}
-    best = run = 0
+    covered = {p + i for _, p, span in places for i in range(span)}
+    best = first = end = 0
     last = None
-    for shift, place in sorted({(at - p, p) for at, p in places}):
-        run = run + 1 if last == (shift, place - 1) else width
-        best, last = max(best, run), (shift, place)
+    for shift, place, span in sorted({(at - p, p, span) for at, p, span in places}):
+        if last not in ((shift, place - 1), (shift, place)):
+            first = end = place
+        end = max(end, place + span)
+        best, last = max(best, end - first), (shift, place)
     return len(covered), best
 
 
-def best_passage(
-    matches: list[tuple[int, int, list[int], list[int]]], words: int, width: int, least: float, in_a_row: int
-) -> tuple[int, int]:
+def best_passage(matches: list[Match], words: int, least: float, in_a_row: int) -> tuple[int, int]:
     """``found_words`` of the passage that holds most of an item of ``words`` words; (0, 0) if none holds ``least`` of them.
 
     Windows of one passage lie about as far into it as into the item: document place
@@ -145,17 +188,18 @@ def best_passage(
     item is a whole item away.
     """
     matches = sorted(matches, key=lambda m: m[0] - m[1])
-    shifts = [at - place for at, place, _, _ in matches]
+    shifts = [m[0] - m[1] for m in matches]
+    reach = [0, *accumulate(m[4] for m in matches)]
+    longest = max(m[4] for m in matches)
     best, stop = (0, 0), 0
     for start, shift in enumerate(shifts):
         if start and shifts[start - 1] == shift:
             continue
         while stop < len(shifts) and shifts[stop] - shift <= words // 2:
             stop += 1
-        n = stop - start
-        if n * width < least and n + width - 1 < in_a_row:
+        if reach[stop] - reach[start] < least and stop - start + longest - 1 < in_a_row:
             continue
-        covered, run = found_words(agreeing(matches[start:stop]), width)
+        covered, run = found_words(agreeing(matches[start:stop]))
         if covered >= least or run >= in_a_row:
             best = max(best, (covered, run))
         if covered == words:
@@ -171,19 +215,22 @@ def benchmark_leaks(
     An item counts as leaked when at least ``share`` of its words, or ``in_a_row``
     of them in one piece, lie in common windows of ``width`` words of one passage,
     whose placeholders agree. Short items need ``SHORT_SHARE`` of their words, up to
-    two windows' worth. ``text_key`` is ``xxhash64(text)``, so equal texts share one
-    verdict and rows without an id have one too. Null texts and items of fewer
-    than ``width`` words match nothing. Repeated items are reported once.
+    two windows' worth. Items of fewer than ``width`` words, or of hardly anything but
+    placeholders, count where they make up whole sentences; those of one or two words
+    match nothing. ``text_key`` is ``xxhash64(text)``, so equal texts share one verdict
+    and rows without an id have one too. Null texts match nothing. Repeated items are
+    reported once.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", "text", F.xxhash64("item_id", "text").alias("key")).distinct()
     cut = saved(_window_rows(items, "item", width), "benchmark-windows")
     held = key_filter(cut, F.col("window"))
     texts = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text")
-    own = _window_rows(texts, "text_key", width, held)
+    lengths = sorted(r.whole for r in cut.where("whole > 0").select("whole").distinct().collect())  # of short items, so only a few
+    own = _window_rows(texts, "text_key", width, lengths, held)
     matches = saved(
-        own.drop("words").distinct().alias("d").join(cut.alias("b"), "window").select(
+        own.drop("words", "whole").distinct().alias("d").join(cut.alias("b"), "window").select(
             "text_key", "item", F.col("d.place").alias("at"), F.col("b.place").alias("place"),
-            F.col("d.fills").alias("own"), F.col("b.fills").alias("given"), "words",
+            F.col("d.fills").alias("own"), F.col("b.fills").alias("given"), F.col("b.span").alias("span"), "words",
         ).where("size(own) = size(given)"),
         "window-matches",
     )
@@ -191,12 +238,12 @@ def benchmark_leaks(
 
     def judge(part: pa.Table) -> pa.Table:
         pairs = defaultdict(list)
-        for key, item, at, place, fills, given, words in zip(*(c.to_pylist() for c in part.columns[:7]), strict=True):
-            pairs[key, item, words].append((at, place, fills, given))
+        for key, item, at, place, fills, given, span, words in zip(*(c.to_pylist() for c in part.columns[:8]), strict=True):
+            pairs[key, item, words].append((at, place, fills, given, span))
         out = []
         for (key, item, words), found in pairs.items():
             least = max(share * words, min(SHORT_SHARE * words, 2 * width))
-            covered, _ = best_passage(found, words, width, least, in_a_row)
+            covered, _ = best_passage(found, words, least, in_a_row)
             if covered:
                 out.append((key, item, covered, words))
         return pa.table({n: pa.array([r[i] for r in out], pa.int64()) for i, n in enumerate(("text_key", "item", "words_found", "item_words"))})
