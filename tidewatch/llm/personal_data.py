@@ -276,12 +276,15 @@ def find_personal_data(documents: DataFrame, max_documents: int = 2000, max_byte
 
     Each has its ``kind``, its ``start`` and ``end`` in characters (the end is not part of it), and
     ``base``, whether a pattern found it. The random field learns from at most ``max_documents``
-    documents of at most ``max_bytes`` bytes that hold digits or an @, picked by a hash of their
-    text; all texts are searched whole. Null and empty texts have no spans, repeated rows
+    different texts of at most ``max_bytes`` bytes that hold digits or an @, picked by their
+    hash; all texts are searched whole. Null and empty texts have no spans, repeated rows
     the same ones. A column named ``personal_data`` is replaced.
     """
-    telling = documents.select("text").where((F.octet_length("text") <= max_bytes) & F.col("text").rlike("@|[0-9]{3}"))
-    sample = telling.orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(max_documents).toArrow()
+    telling = documents.select("text", F.xxhash64("text", F.lit(seed)).alias("place")).where(
+        (F.octet_length("text") <= max_bytes) & F.col("text").rlike("@|[0-9]{3}")
+    )
+    last = telling.select("place").distinct().orderBy("place").limit(max_documents).agg(F.max("place")).first()[0]  # only hashes are sorted
+    sample = telling.where(F.col("place") <= F.lit(last)).groupBy("place").agg(F.min("text").alias("text")).orderBy("place").toArrow()
     field = documents.sparkSession.sparkContext.broadcast(learn(sample.column("text").to_pylist(), seed))
     return with_computed(documents, [StructField("personal_data", SPANS)], span_finder(lambda: field.value))
 
