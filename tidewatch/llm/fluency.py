@@ -28,7 +28,7 @@ from tidewatch.llm.words import word_hashes
 CLASS = 64  # words in a class, and classes
 PLACES = (-2, -1, 1, 2)
 SIZE = 23  # numbers in a word's vector; with the intercept, rows of 24
-RATE, BATCH = 0.1, 8192
+RATE, BATCH = 0.14, 16384
 BLOCK = 4096  # weights averaged together
 SENT_WORDS = 4_000_000  # counts of up to so many words are sent to every task; more are joined
 SHARED, PAD = 1024, CLASS * CLASS  # entries below SHARED are those of rare words
@@ -87,7 +87,7 @@ class WindowNetwork:
         target = (ids[at] // CLASS).astype(np.uint16)  # short numbers are sorted fast
         order = np.argsort(target, kind="stable")  # so that the words of a class lie together
         at, target = at[order], target[order]
-        near = [ids[at + p] for p in PLACES]
+        near = [ids.take(at + p) for p in PLACES]
         hidden = np.ones((len(at), SIZE + 1), self.around.dtype)
         inner = hidden[:, :-1]
         inner[:] = self.bias
@@ -180,8 +180,11 @@ def log_counts(hashes: np.ndarray, words: np.ndarray, logs: np.ndarray) -> np.nd
     """Log of how often each word occurs; 0, as for words that occur once, where ``words`` (sorted) lacks it."""
     if not len(words):
         return np.zeros(len(hashes))
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, logs[at], 0.0)
+    order = np.argsort(hashes)  # sorted words are looked up several times faster
+    at = np.minimum(np.searchsorted(words, hashes[order]), len(words) - 1)
+    found = np.empty(len(hashes))
+    found[order] = np.where(words[at] == hashes[order], logs[at], 0.0)
+    return found
 
 
 def joined_log_counts(documents: DataFrame, known: np.ndarray, repeated: DataFrame) -> DataFrame:
@@ -297,8 +300,8 @@ def score_fluency(documents: DataFrame, rounds: int = 2) -> DataFrame:
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         net, known, ids, own = held.value
         sizes, sums = [np.empty(0, np.int64)], [np.empty(0)]
-        for start in range(0, batch.num_rows, 200):
-            found = word_hashes([(t.as_py() or "").encode() for t in batch.column("text").slice(start, 200)])
+        for start in range(0, batch.num_rows, 500):
+            found = word_hashes([(t.as_py() or "").encode() for t in batch.column("text").slice(start, 500)])
             words, n = word_ids(found, known, ids)
             at = np.flatnonzero(words != PAD)
             log = np.concatenate([np.empty(0), *(net.predict(words, at[i : i + BATCH])[0] for i in range(0, len(at), BATCH))])
