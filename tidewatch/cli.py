@@ -14,10 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans import assessments, briefs, feeds, geo, maintenance, reports, scores
+from tidewatch.plans import assessments, briefs, feeds, geo, ledger, maintenance, reports, scores
 from tidewatch.session import apply_recommended_conf
 
-MODULES = (scores, reports, geo, feeds, briefs, maintenance, assessments)
+MODULES = (scores, reports, geo, feeds, ledger, briefs, maintenance, assessments)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -52,7 +52,7 @@ def store_dir(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if not shared:
         shared = spark.conf.get("spark.sql.warehouse.dir")
-        if shared.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local["):
+        if shared.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
             raise ValueError(f"executors may not share {shared}: set {STORE_DIR_CONF} or spark.checkpoint.dir")
     return f"{shared.rstrip('/')}/tidewatch-store"
 
