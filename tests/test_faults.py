@@ -119,3 +119,14 @@ def test_latency_confirmation_equals_brute_force(spark, seed):
     rows = {(*r[:5], *(None if v is None else round(v, 8) for v in r[5:])) for r in got.collect()}
     want = confirmed(incidents, traces, probes)
     assert not rows ^ want, sorted(rows ^ want)[:6]
+
+
+def test_repeated_cells_are_not_sent_to_every_executor(spark, capsys):
+    point = "named_struct('detected_at', current_timestamp(), 'incident_id', 'i', 'lat', 0D, 'lon', 0D)"
+    cells = spark.range(3).selectExpr(
+        "'c' AS cable_id", "named_struct('t', 0L, 'x', id, 'y', 0L, 'z', 0L) AS cell", "string(id) AS node", "1L AS size", f"array({point}, {point}) AS ends"
+    )
+    pairs = faults._close_cells(cells)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r.a, r.b) for r in pairs.collect()} == {("0", "1"), ("0", "2"), ("1", "2")}

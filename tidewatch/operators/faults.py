@@ -19,6 +19,7 @@ from tidewatch.session import new_run_dir
 
 DAY_MICROS = 86_400_000_000
 REACH = 2  # linked incidents lie at most this many small cubes apart along each axis
+BLOCK = {"t": 4, "x": 8, "y": 8, "z": 8}  # small cells per side of the blocks in which they meet
 
 
 def merged_reports(incidents: DataFrame, radius_km: float = 50.0, days: int = 14) -> DataFrame:
@@ -73,20 +74,23 @@ def merged_reports(incidents: DataFrame, radius_km: float = 50.0, days: int = 14
 
 
 def _close_cells(cells: DataFrame) -> DataFrame:
-    """Pairs of cells of one cable that may hold linked reports, each pair once."""
-    wide = [F.floor(F.col(f"cell.{n}") / REACH).cast("long") for n in "xyz"]
-    steps = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip((t, x, y, z), "txyz", strict=True)])
-                      for t in (-1, 0, 1) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    """Pairs of cells of one cable that may hold linked reports, each pair once.
+
+    One side is repeated for every block it reaches into. That side is many times larger
+    than its files suggest, so the join is told not to send either side to every executor.
+    """
+    reach = {"t": 1, "x": REACH, "y": REACH, "z": REACH}
+    block = lambda n, step=0: F.floor((F.col(f"cell.{n}") + step) / BLOCK[n]).cast("long")
     side = lambda c: [F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("ends").alias(f"{c}_ends"), F.col("cell").alias(f"{c}_cell")]
-    one = cells.select("cable_id", *side("a"), F.col("cell.t").alias("t"), *[w.alias(n) for w, n in zip(wide, "xyz", strict=True)])
-    other = cells.withColumn("step", F.explode(steps)).select(
-        "cable_id", *side("b"), (F.col("cell.t") + F.col("step.t")).alias("t"),
-        *[(w + F.col(f"step.{n}")).alias(n) for w, n in zip(wide, "xyz", strict=True)],
-    )
+    one = cells.select("cable_id", *side("a"), *[block(n).alias(n) for n in BLOCK])
+    other = cells
+    for n in BLOCK:
+        other = other.withColumn(n, F.explode(F.array_distinct(F.array(block(n, -reach[n]), block(n, reach[n])))))
+    other = other.select("cable_id", *side("b"), *BLOCK)
     within = F.lit(True)
-    for n in "xyz":
-        within = within & (F.abs(F.col(f"a_cell.{n}") - F.col(f"b_cell.{n}")) <= REACH)
-    return one.join(other, ["cable_id", "t", *"xyz"]).where("a_cell < b_cell").where(within).drop("t", *"xyz")
+    for n in BLOCK:
+        within = within & (F.abs(F.col(f"a_cell.{n}") - F.col(f"b_cell.{n}")) <= reach[n])
+    return one.hint("merge").join(other, ["cable_id", *BLOCK]).where("a_cell < b_cell").where(within).drop(*BLOCK)
 
 
 def cable_routes_over_time(traces: DataFrame) -> DataFrame:
