@@ -1,9 +1,10 @@
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from tests import builders as B
 from tidewatch.plans import feeds
-from tidewatch.streaming.cycles import IngestCycle
+from tidewatch.streaming.cycles import IngestCycle, SignalCycle
 
 T = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -106,3 +107,11 @@ def test_ingest_cycle_scores_follow_the_state(spark, scratch_dir):
     assert cycle.scores().first()["incident_score"] == 1.0
     written = spark.read.parquet(f"{scratch_dir}/out/cable_risk_scores/batch_id=0")
     assert written.first()["incident_score"] == 1.0 and cycle.cells().count() >= 1
+
+
+def test_raw_weather_takes_one_folder_per_batch_however_many_cycles(spark, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    cycle = SignalCycle(spark, f"{scratch_dir}/out", B.cables(spark, [("c1", "other")]), B.incidents(spark, []), B.weather(spark, []), B.news(spark, []))
+    cycle.process(B.responses(spark, [(i, i, "forecast", "other", "{}", 200, T) for i in range(20)]), 0)
+    assert [p.name for p in Path(scratch_dir, "out/weather_responses").iterdir() if p.is_dir()] == ["batch_id=0"]
+    assert len(list(Path(scratch_dir, "out/weather_responses").rglob("*.parquet"))) <= 4

@@ -117,10 +117,10 @@ class IngestCycle:
 class SignalCycle:
     """Forecast, marine and RSS responses -> weather store, news store, cable scores.
 
-    Raw weather responses are kept partitioned by (cycle, batch); a micro-batch
-    recomputes only the (cycle, zone) samples it touched, from every response
-    of those pairs seen so far, so a late duplicate changes exactly what the
-    batch job would.
+    Raw weather responses are kept per batch, in order of their cycles, in a few
+    large files; a micro-batch recomputes only the (cycle, zone) samples it
+    touched, from every response of those pairs seen so far, so a late
+    duplicate changes exactly what the batch job would.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, cables: DataFrame, incidents_df: DataFrame,
@@ -159,13 +159,12 @@ class SignalCycle:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raw_path = f"{self.out}/weather_responses"
-        kinds = batch.where(F.col("feed").isin("forecast", "marine")).withColumn("batch_id", F.lit(batch_id))
-        (kinds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cycle_id", "batch_id").parquet(raw_path))
+        kinds = store.write(batch.where(F.col("feed").isin("forecast", "marine")).sortWithinPartitions("cycle_id"), f"{raw_path}/batch_id={batch_id}")
         touched = kinds.select("cycle_id", "request_key").distinct()
-        seen = store.read_if_exists(self.spark, raw_path)
-        if seen is not None:
-            pairs = seen.drop("batch_id").join(touched, ["cycle_id", "request_key"], "left_semi")
+        first, last = kinds.agg(F.min("cycle_id"), F.max("cycle_id")).first()
+        if first is not None:
+            seen = self.spark.read.parquet(raw_path).drop("batch_id").where(F.col("cycle_id").between(first, last))
+            pairs = seen.join(touched, ["cycle_id", "request_key"], "left_semi")
             samples = (weather.weather_sample_errors(weather.weather_samples_from_responses(pairs))
                        .where(F.size("errors") == 0).drop("errors").withColumn("_batch", F.lit(batch_id)))
             self.weather_log.write_batch(batch_id, samples)
