@@ -175,3 +175,21 @@ def test_narrowed_shadow_fleet_join_equals_full_join(spark):
     narrow = proximity.flagged_vessels_near_active_faults(inc, pos)
     assert full.count() > 0
     assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+
+
+def test_matches_of_vessels_and_faults_are_not_shuffled(spark, capsys):
+    inc = spark.range(3).selectExpr("string(id) AS incident_id", "'c' AS cable_id", "0D AS lat", "0D AS lon", "timestamp'2026-01-02' AS detected_at")
+    pos = spark.range(2).selectExpr("string(100000000 + id) AS mmsi", "'V' AS vessel_name", "'XX' AS flag_state", "true AS is_flagged_shadow_fleet",
+                                    "0.1D AS lat", "0D AS lon", "timestamp'2026-01-01' AS observed_at")
+    near = proximity.vessels_near_faults(inc, pos, keep=["cable_id"])
+    near.explain()
+    assert "hashpartitioning(incident_id" not in capsys.readouterr().out
+    assert near.count() == 6
+
+
+def test_vessels_near_an_id_that_repeats_in_two_places(spark):
+    inc = B.incidents(spark, [dict(incident_id="i", cable_id="c", lat=lat, lon=0.0, detected_at=B.T0) for lat in (0.0, 40.0)])
+    pos = spark.createDataFrame([("111111111", "V", "XX", False, lat, 0.0, B.T0) for lat in (0.1, 40.2)],
+                                "mmsi string, vessel_name string, flag_state string, is_flagged_shadow_fleet boolean, lat double, lon double, observed_at timestamp")
+    row, = proximity.vessels_near_faults(inc, pos).collect()
+    assert row.distance_to_fault_km == pytest.approx(11.1, abs=0.1)

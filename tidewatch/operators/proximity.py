@@ -5,13 +5,14 @@ chord of the search radius.  Two points within the radius differ by at most
 one cube along each axis, so one side is expanded to its 27 neighbouring
 cubes and the pair search becomes an ordinary equi-join on the cube key,
 followed by the exact haversine filter.  No special case is needed at the
-antimeridian or the poles.  The vessel join adds a time bucket to the key so
-that a busy sea area is also split by time.
+antimeridian or the poles.  The vessel join uses larger blocks, of space and
+time, and repeats the positions instead of the incidents.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.operators.latest import is_active
 
 _NEIGHBOURS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+BLOCK_CUBES = 4  # side of a block of the vessel join, in search radii
+BLOCK_SPANS = 2  # and its duration, in lookback times
 
 
 def _cube_edge(radius_km: float | None) -> float:
@@ -83,45 +86,66 @@ def incident_region_proximity(incidents: DataFrame, regions: DataFrame, radius_k
 
 
 def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: float = 50.0,
-                        lookback_hours: float = 72.0) -> DataFrame:
+                        lookback_hours: float = 72.0, keep: Sequence[str] = ()) -> DataFrame:
     """Vessels seen within ``radius_km`` of each fault in the ``lookback_hours`` before detection.
 
     One row per (incident, MMSI) with the closest distance; name and flag are
     any non-null value of that MMSI among the matching positions and the
     shadow-fleet flag is true if any position says so.  Positions whose MMSI
-    is not exactly 9 characters are ignored.  The join key is (cube, time
-    bucket): incidents, the smaller side, are expanded over the 27 neighbouring
-    cubes and the two time buckets their window can touch; positions stay single.
+    is not exactly 9 characters are ignored.  ``keep`` names columns of the
+    incident to add.
+
+    Incidents lie in one block of space and time each; positions are repeated
+    for the few blocks they reach into.  So all matches of an incident arise in
+    one task and are summed up there: busy seas have far more matches than
+    positions, and matches are never shuffled.
     """
     edge = _cube_edge(radius_km)
     span_us = int(lookback_hours * 3600 * 1_000_000)
+    axes = ["_cx", "_cy", "_cz"]
 
-    def bucket(ts: Column) -> Column:
-        return F.floor(F.unix_micros(ts) / F.lit(span_us)).cast("bigint")
+    def block(value: Column, side: float) -> Column:
+        return F.floor(value / F.lit(side)).cast("bigint")
 
-    inc = with_neighbour_cubes(
-        incidents.select("incident_id", F.col("lat").alias("_ilat"), F.col("lon").alias("_ilon"),
-                         F.col("detected_at").alias("_det")),
-        "_ilat", "_ilon", edge,
-    ).withColumn("_tb", F.explode(F.array(bucket(F.col("_det")) - 1, bucket(F.col("_det")))))
+    inc = incidents.select("incident_id", F.col("lat").alias("_ilat"), F.col("lon").alias("_ilon"), F.col("detected_at").alias("_det"),
+                           *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    for name, v in zip(axes, unit_vector(F.col("_ilat"), F.col("_ilon")), strict=True):
+        inc = inc.withColumn(name, block(v, edge * BLOCK_CUBES))
+    inc = inc.withColumn("_tb", block(F.unix_micros("_det"), span_us * BLOCK_SPANS))
     pos = positions.where(F.length("mmsi") == 9).select(
         "mmsi", "vessel_name", "flag_state", "is_flagged_shadow_fleet", "lat", "lon", "observed_at"
     )
-    pos = with_cube(pos, "lat", "lon", edge).withColumn("_tb", bucket(F.col("observed_at")))
+    for name, v in zip(axes, unit_vector(F.col("lat"), F.col("lon")), strict=True):
+        reached = F.array(*[block(v + step, edge * BLOCK_CUBES) for step in (-edge, edge)])
+        pos = pos.withColumn(name, F.explode(F.array_distinct(reached)))
+    seen_us = F.unix_micros("observed_at")
+    pos = pos.withColumn("_tb", F.explode(F.array_distinct(F.array(*[block(seen_us + step, span_us * BLOCK_SPANS) for step in (0, span_us)]))))
     dist = haversine_km(F.col("_ilat"), F.col("_ilon"), F.col("lat"), F.col("lon"))
     start = F.col("_det") - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600.0))
+    apart = F.abs(F.col("_ilat") - F.col("lat"))
     near = (
-        inc.join(pos, on=["_cx", "_cy", "_cz", "_tb"], how="inner")
+        inc.hint("merge").join(pos, on=[*axes, "_tb"], how="inner")
         .where(F.col("observed_at").between(start, F.col("_det")))
+        .where(apart <= F.lit(math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-6))  # spares most pairs the exact distance
         .withColumn("_d", dist)
         .where(F.col("_d") <= F.lit(float(radius_km)))
     )
-    return near.groupBy("incident_id", "mmsi").agg(
-        F.max("vessel_name").alias("vessel_name"),
-        F.max("flag_state").alias("flag_state"),
-        F.min("_d").alias("distance_to_fault_km"),
-        F.coalesce(F.bool_or("is_flagged_shadow_fleet"), F.lit(False)).alias("is_flagged_shadow_fleet"),
-    )
+
+    def closest(rows: DataFrame, keys: Sequence[str], distance: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.max("vessel_name").alias("vessel_name"),
+            F.max("flag_state").alias("flag_state"),
+            F.min(distance).alias("distance_to_fault_km"),
+            F.coalesce(F.bool_or("is_flagged_shadow_fleet"), F.lit(False)).alias("is_flagged_shadow_fleet"),
+        )
+
+    kept = [f"_keep_{c}" for c in keep]
+    found = closest(near, [*axes, "_tb", "incident_id", *kept, "mmsi"], "_d").withColumnsRenamed(dict(zip(kept, keep, strict=True)))
+    if not incidents.groupBy("incident_id").count().where("count > 1").isEmpty():  # then matches of one id may lie in several blocks
+        found = closest(found, ["incident_id", "mmsi"], "distance_to_fault_km")
+        if keep:
+            found = found.join(incidents.select("incident_id", *keep), "incident_id")
+    return found.select("incident_id", "mmsi", "vessel_name", "flag_state", "distance_to_fault_km", "is_flagged_shadow_fleet", *keep)
 
 
 def shadow_fleet_near_faults(incidents: DataFrame, near: DataFrame) -> DataFrame:
