@@ -76,11 +76,12 @@ def region_path_risk(regions: DataFrame, traces: DataFrame, statuses: DataFrame,
     )
 
 
-def vessel_fault_record(near: DataFrame, incidents: DataFrame, positions: DataFrame) -> DataFrame:
-    """Vessels seen near faults (``near``), weighed against the days on which each was seen anywhere."""
-    faults = near.select("incident_id", "mmsi", "distance_to_fault_km").join(
-        incidents.select("incident_id", "cable_id", "detected_at"), "incident_id"
-    ).groupBy("mmsi").agg(
+def vessel_fault_record(near: DataFrame, positions: DataFrame) -> DataFrame:
+    """Vessels seen near faults, weighed against the days on which each was seen anywhere.
+
+    ``near`` has a row per incident and vessel, with the incident's ``cable_id`` and ``detected_at``.
+    """
+    faults = near.groupBy("mmsi").agg(
         F.count("*").alias("faults"), F.countDistinct("cable_id").alias("cables"), F.min("distance_to_fault_km").alias("closest_km"),
         F.min("detected_at").alias("first_fault_at"), F.max("detected_at").alias("last_fault_at"),
     )

@@ -30,8 +30,8 @@ def region_path_risk(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
 def vessel_fault_record(spark: SparkSession, tables_dir: str, radius_km: float = 50.0, lookback_hours: float = 72.0) -> DataFrame:
     """Vessels that keep turning up near cables before faults, against how often they are seen at all."""
     t = Tables(spark, tables_dir)
-    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions, radius_km, lookback_hours)
-    return assessments.vessel_fault_record(near, t.cable_incidents, t.vessel_positions)
+    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions, radius_km, lookback_hours, keep=["cable_id", "detected_at"])
+    return assessments.vessel_fault_record(near, t.vessel_positions)
 
 
 def cable_risk_by_month(spark: SparkSession, tables_dir: str, first_month: date = date(2025, 1, 1),
