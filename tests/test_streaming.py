@@ -3,6 +3,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from tests import builders as B
+from tidewatch.catalog import SCHEMAS
 from tidewatch.plans import feeds
 from tidewatch.streaming.cycles import IngestCycle, SignalCycle
 
@@ -115,3 +116,12 @@ def test_raw_weather_takes_one_folder_per_batch_however_many_cycles(spark, scrat
     cycle.process(B.responses(spark, [(i, i, "forecast", "other", "{}", 200, T) for i in range(20)]), 0)
     assert [p.name for p in Path(scratch_dir, "out/weather_responses").iterdir() if p.is_dir()] == ["batch_id=0"]
     assert len(list(Path(scratch_dir, "out/weather_responses").rglob("*.parquet"))) <= 4
+
+
+def test_cells_and_scores_of_a_batch_share_one_merged_state(spark, scratch_dir):
+    spark.conf.set("spark.tidewatch.store.dir", scratch_dir)
+    state = B.incidents(spark, [dict(incident_id="kept", cable_id="c1", status="planned")])
+    latency = spark.createDataFrame([], SCHEMAS["latency_samples"])
+    cycle = IngestCycle(spark, f"{scratch_dir}/out", state, latency, B.cables(spark, [("c1", "other")]), B.weather(spark, []), B.news(spark, []))
+    cycle.process(B.responses(spark, [(1, 1, "incidents", "primary", json.dumps([item(ID_A, "cut")]), 200, T)]), 0)
+    assert {r.incident_id for r in spark.read.parquet(f"{scratch_dir}/out/incident_state/batch_id=0").collect()} == {"kept", ID_A}

@@ -77,13 +77,13 @@ class IngestCycle:
         """Current latency store (a multiset: base repeats are kept unless updated)."""
         return self.latency_log.merged(self.base_latency, LATENCY_COLUMNS)
 
-    def cells(self) -> DataFrame:
-        """Risk cells of the current incident state (what each micro-batch writes)."""
-        return cells.risk_cells(self.incidents(), as_of=self.as_of)
+    def cells(self, state: DataFrame | None = None) -> DataFrame:
+        """Risk cells of the current incident state, or of ``state`` (what each micro-batch writes)."""
+        return cells.risk_cells(self.incidents() if state is None else state, as_of=self.as_of)
 
-    def scores(self) -> DataFrame:
-        """Cable scores of the current incident state (what each micro-batch writes)."""
-        return scoring.cable_risk_scores(self.cables, self.incidents(), self.weather, self.news, self.as_of)
+    def scores(self, state: DataFrame | None = None) -> DataFrame:
+        """Cable scores of the current incident state, or of ``state`` (what each micro-batch writes)."""
+        return scoring.cable_risk_scores(self.cables, self.incidents() if state is None else state, self.weather, self.news, self.as_of)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         as_of_col = F.lit(self.as_of).cast("timestamp")
@@ -99,8 +99,9 @@ class IngestCycle:
             *INCIDENT_COLUMNS[:-1], as_of_col.alias("ingested_at"), *FEED_ORDER))
         self.latency_log.write_batch(batch_id, store.latest_per_key(good_lat, "metric_id", FEED_ORDER).select(
             *LATENCY_COLUMNS, *FEED_ORDER))
-        self.cells().write.mode("overwrite").parquet(f"{self.out}/risk_cells/batch_id={batch_id}")
-        self.scores().write.mode("overwrite").parquet(f"{self.out}/cable_risk_scores/batch_id={batch_id}")
+        state = store.write(self.incidents().drop("vessel_correlations", "raw_source_payload"), f"{self.out}/incident_state/batch_id={batch_id}")
+        self.cells(state).write.mode("overwrite").parquet(f"{self.out}/risk_cells/batch_id={batch_id}")
+        self.scores(state).write.mode("overwrite").parquet(f"{self.out}/cable_risk_scores/batch_id={batch_id}")
 
     def run(self, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Consume every landed file not consumed yet, then stop (``availableNow``)."""
