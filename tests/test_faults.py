@@ -130,3 +130,14 @@ def test_repeated_cells_are_not_sent_to_every_executor(spark, capsys):
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert {(r.a, r.b) for r in pairs.collect()} == {("0", "1"), ("0", "2"), ("1", "2")}
+
+
+def test_probes_are_shuffled_once(spark, capsys):
+    incidents = [{"incident_id": "i", "cable_id": "c", "status": "cut", "detected_at": B.T0}]
+    traces = spark.createDataFrame([(1, "aws", "x", "y", B.T0 - timedelta(days=1), ["c"])], TRACE_DDL)
+    probe = ("m", "aws", "x", "y", B.T0, 90.0, 60.0, 0.0, 0.1, None)
+    found = faults.latency_confirmation(B.incidents(spark, incidents), traces, spark.createDataFrame([probe, probe], SCHEMAS["latency_samples"]))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(metric_id" not in plan and plan.count("hashpartitioning(provider") == 1
+    assert [(r.routes, r.probes_before, r.probes_after, r.delta_after) for r in found.collect()] == [(1, 0, 1, 50.0)]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import store
-from tidewatch.functions.dates import utc_date, utc_month
+from tidewatch.functions.dates import utc_month
 from tidewatch.functions.geo import chord_for_km, haversine_km, unit_vector
 from tidewatch.functions.scoring import latency_delta_pct
 from tidewatch.operators.assessments import ROUTE
@@ -121,25 +120,36 @@ def routes_at_detection(faults: DataFrame, traces: DataFrame, bucket_days: int =
     return met.select("incident_id", "detected_at", *ROUTE)
 
 
-def running_totals(marks: DataFrame, probes: DataFrame) -> DataFrame:
-    """Number and summed change of the probes of a route before each instant ``at`` of ``marks``.
+def probes_around(routes: DataFrame, probes: DataFrame, days: int) -> DataFrame:
+    """Number and summed change of the probes on the ``routes`` of each fault, within ``days`` before and after its detection.
 
-    Probes and marks of a route meet per day, in order; the totals of earlier days are
-    added as one number. Changes are summed as decimals, so that the difference of two
-    totals is exact.
+    Time is cut into periods of ``days``. Each side of a fault then is the end of one period
+    and the start of the next, cut at the same place. So every period of a route is summed up
+    on its own, in order, with the faults that cut it, and each probe is shuffled once.
+    Changes are summed as decimals, so that the difference of two totals is exact.
     """
+    span = days * DAY_MICROS
+    key, marked = [*ROUTE, "period"], ["incident_id", "step"]
+    at = F.unix_micros("detected_at") + F.col("step") * span
+    marks = routes.withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).select(*ROUTE, *marked, at.alias("at"))
+    rows = probes.withColumn("at", F.unix_micros("sampled_at")).drop("sampled_at").unionByName(marks, allowMissingColumns=True)
+    rows = rows.withColumn("period", F.col("at") - F.pmod("at", F.lit(span))).repartition(*key)
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))  # exact repeats of a probe count once
     delta = latency_delta_pct(F.col("latency_ms"), F.col("baseline_latency_ms")).cast("decimal(28,12)")
-    rows = probes.select(*ROUTE, F.col("sampled_at").alias("at"), F.lit(1).alias("n"), delta.alias("delta")).unionByName(
-        marks.select(*ROUTE, "at", F.lit(0).alias("n"), F.lit(0).cast("decimal(28,12)").alias("delta"))
-    ).withColumn("day", utc_date(F.col("at")))
-    key = [*ROUTE, "day"]
-    earlier = Window.partitionBy(*ROUTE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("delta").alias("delta"))
-    before = days.select(*key, F.sum("n").over(earlier).alias("n_before"), F.sum("delta").over(earlier).alias("delta_before"))
-    so_far = Window.partitionBy(*key).orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
-    today = rows.select(*key, "at", "n", F.sum("n").over(so_far).alias("n_today"), F.sum("delta").over(so_far).alias("delta_today")).where("n = 0")
-    total = lambda c: (F.coalesce(F.col(f"{c}_before"), F.lit(0)) + F.col(f"{c}_today")).alias(c)
-    return today.drop("n").join(before, key).select(*ROUTE, "at", total("n"), total("delta"))
+    is_probe = F.col("step").isNull()
+    rows = rows.select(*key, *marked, "at", "copies", is_probe.cast("int").alias("n"), F.when(is_probe, delta).otherwise(0).alias("delta"))
+    period = Window.partitionBy(*key)
+    so_far = period.orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(c).over(w).alias(f"{c}_{name}") for c in ("n", "delta") for w, name in ((so_far, "start"), (period, "all"))]
+    cut = rows.select(*marked, "copies", *sums).where("step IS NOT NULL AND n_all > 0")
+
+    def side(c: str, first: int) -> Column:
+        start, end = F.col(f"{c}_start"), F.col(f"{c}_all") - F.col(f"{c}_start")
+        part = F.when(F.col("step") == first, end).when(F.col("step") == first + 1, start)
+        kinds = ("long", "long") if c == "n" else ("decimal(28,12)", "decimal(9,0)")  # their product keeps all twelve places
+        return F.sum(part.cast(kinds[0]) * F.col("copies").cast(kinds[1]))
+
+    return cut.groupBy("incident_id").agg(*(side(c, first).alias(f"{c}_{name}") for c in ("n", "delta") for first, name in ((-1, "before"), (0, "after"))))
 
 
 def latency_confirmation(incidents: DataFrame, traces: DataFrame, latency: DataFrame, days: int = 7) -> DataFrame:
@@ -149,18 +159,14 @@ def latency_confirmation(incidents: DataFrame, traces: DataFrame, latency: DataF
     detection belongs to the side after it.
     """
     faults = incidents.where(is_active(F.col("status"))).select("incident_id", "cable_id", "detected_at")
-    routes = store.write(routes_at_detection(faults, traces), new_run_dir(incidents.sparkSession, "fault_routes"))
-    span = F.lit(timedelta(days=days))
-    edges = F.array(*[
-        F.struct(at.alias("at"), F.lit(b).alias("before"), F.lit(a).alias("after"))
-        for at, b, a in ((F.col("detected_at") - span, -1, 0), (F.col("detected_at"), 1, -1), (F.col("detected_at") + span, 0, 1))
-    ])
-    marks = routes.select("incident_id", *ROUTE, F.inline(edges))
-    totals = running_totals(marks.select(*ROUTE, "at").distinct(), latency.distinct())
-    signed = lambda c, side: F.sum(F.when(F.col(side) == 1, F.col(c)).when(F.col(side) == -1, -F.col(c))).alias(f"{c}_{side}")
-    measured = marks.join(totals, [*ROUTE, "at"]).groupBy("incident_id").agg(
-        F.count_if(F.col("before") == 1).alias("routes"), *(signed(c, side) for c in ("n", "delta") for side in ("before", "after"))
-    )
+    # A busy cable's faults have many routes each, so these carry a short number instead of the id.
+    numbers = faults.select("incident_id").distinct().withColumn("number", F.monotonically_increasing_id())
+    numbers = store.write(numbers, new_run_dir(incidents.sparkSession, "fault_numbers"))
+    numbered = faults.join(numbers, "incident_id").select(F.col("number").alias("incident_id"), "cable_id", "detected_at")
+    routes = store.write(routes_at_detection(numbered, traces), new_run_dir(incidents.sparkSession, "fault_routes"))
+    used = routes.groupBy("incident_id").agg(F.count("*").alias("routes"))
+    measured = used.join(probes_around(routes, latency, days), "incident_id", "left").withColumnRenamed("incident_id", "number")
+    measured = measured.join(numbers, "number").drop("number")
     mean = lambda side: F.when(F.col(f"n_{side}") > 0, F.col(f"delta_{side}").cast("double") / F.col(f"n_{side}")).alias(f"delta_{side}")
     count = lambda c, name: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(name)
     found = faults.join(measured, "incident_id", "left").select(
