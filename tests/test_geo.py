@@ -187,6 +187,20 @@ def test_matches_of_vessels_and_faults_are_not_shuffled(spark, capsys):
     assert near.count() == 6
 
 
+def test_reports_meet_the_vessels_seen_without_shuffling_matches(spark, capsys):
+    report = lambda mmsi, km, flag: (mmsi, "V", "XX", km, flag)
+    inc = B.incidents(spark, [
+        dict(incident_id="a", cable_id="c", lat=0.0, lon=0.0, detected_at=B.T0, vessel_correlations=[report("111111111", 3.0, True), report("111111111", 2.0, False)]),
+        dict(incident_id="b", cable_id="c", lat=0.0, lon=0.0, detected_at=B.T0, vessel_correlations=[report("222222222", 5.0, False), report("short", 1.0, None)]),
+    ])
+    pos = spark.createDataFrame([("111111111", "V", "XX", False, 0.1, 0.0, B.T0)], B.POSITION_DDL)
+    got = proximity.reported_vessel_check(inc, proximity.vessels_near_faults(inc, pos, reports=True))
+    got.explain()
+    assert "hashpartitioning(incident_id" not in capsys.readouterr().out
+    want = proximity.reported_vessel_check(inc, proximity.vessels_near_faults(inc, pos))
+    assert got.count() == 4 and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
 def test_vessels_near_an_id_that_repeats_in_two_places(spark):
     inc = B.incidents(spark, [dict(incident_id="i", cable_id="c", lat=lat, lon=0.0, detected_at=B.T0) for lat in (0.0, 40.0)])
     pos = spark.createDataFrame([("111111111", "V", "XX", False, lat, 0.0, B.T0) for lat in (0.1, 40.2)],

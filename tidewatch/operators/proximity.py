@@ -86,14 +86,16 @@ def incident_region_proximity(incidents: DataFrame, regions: DataFrame, radius_k
 
 
 def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: float = 50.0,
-                        lookback_hours: float = 72.0, keep: Sequence[str] = ()) -> DataFrame:
+                        lookback_hours: float = 72.0, keep: Sequence[str] = (), reports: bool = False) -> DataFrame:
     """Vessels seen within ``radius_km`` of each fault in the ``lookback_hours`` before detection.
 
     One row per (incident, MMSI) with the closest distance; name and flag are
     any non-null value of that MMSI among the matching positions and the
     shadow-fleet flag is true if any position says so.  Positions whose MMSI
     is not exactly 9 characters are ignored.  ``keep`` names columns of the
-    incident to add.
+    incident to add.  ``reports`` adds the vessels that the incident itself
+    reports, with their smallest ``reported_km`` and ``reported_flag``; those
+    not seen near it have no ``distance_to_fault_km``.
 
     Incidents lie in one block of space and time each; positions are repeated
     for the few blocks they reach into.  So all matches of an incident arise in
@@ -107,11 +109,12 @@ def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: f
     def block(value: Column, side: float) -> Column:
         return F.floor(value / F.lit(side)).cast("bigint")
 
-    inc = incidents.select("incident_id", F.col("lat").alias("_ilat"), F.col("lon").alias("_ilon"), F.col("detected_at").alias("_det"),
-                           *[F.col(c).alias(f"_keep_{c}") for c in keep])
-    for name, v in zip(axes, unit_vector(F.col("_ilat"), F.col("_ilon")), strict=True):
-        inc = inc.withColumn(name, block(v, edge * BLOCK_CUBES))
-    inc = inc.withColumn("_tb", block(F.unix_micros("_det"), span_us * BLOCK_SPANS))
+    # An incident without a place or time meets no position, but has a block for its own reports.
+    placed = incidents.withColumn("_tb", F.coalesce(block(F.unix_micros("detected_at"), span_us * BLOCK_SPANS), F.lit(0)))
+    for name, v in zip(axes, unit_vector(F.col("lat"), F.col("lon")), strict=True):
+        placed = placed.withColumn(name, F.coalesce(block(v, edge * BLOCK_CUBES), F.lit(0)))
+    inc = placed.select("incident_id", F.col("lat").alias("_ilat"), F.col("lon").alias("_ilon"), F.col("detected_at").alias("_det"),
+                        *[F.col(c).alias(f"_keep_{c}") for c in keep], *axes, "_tb")
     pos = positions.where(F.length("mmsi") == 9).select(
         "mmsi", "vessel_name", "flag_state", "is_flagged_shadow_fleet", "lat", "lon", "observed_at"
     )
@@ -123,16 +126,29 @@ def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: f
     dist = haversine_km(F.col("_ilat"), F.col("_ilon"), F.col("lat"), F.col("lon"))
     start = F.col("_det") - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600.0))
     apart = F.abs(F.col("_ilat") - F.col("lat"))
-    near = (
-        inc.hint("merge").join(pos, on=[*axes, "_tb"], how="inner")
-        .where(F.col("observed_at").between(start, F.col("_det")))
-        .where(apart <= F.lit(math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-6))  # spares most pairs the exact distance
-        .withColumn("_d", dist)
-        .where(F.col("_d") <= F.lit(float(radius_km)))
+    met = (
+        F.col("observed_at").between(start, F.col("_det"))
+        & (apart <= F.lit(math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-6))  # spares most pairs the exact distance
+        & (dist <= F.lit(float(radius_km)))
     )
+    extra = []
+    if reports:  # they lie in the incident's block, so they meet its matches there
+        said = placed.select(*axes, "_tb", F.col("incident_id").alias("_by"), F.explode("vessel_correlations").alias("_v")).select(
+            *axes, "_tb", "_by", F.col("_v.mmsi").alias("mmsi"), F.col("_v.distance_to_fault_km").alias("reported_km"),
+            F.coalesce("_v.is_flagged_shadow_fleet", F.lit(False)).alias("reported_flag"),
+        )
+        pos = pos.unionByName(said, allowMissingColumns=True)
+        met = met | (F.col("reported_flag").isNotNull() & F.col("_by").eqNullSafe(F.col("incident_id")))
+        dist = F.when(F.col("reported_flag").isNull(), dist)
+        extra = [F.min("reported_km").alias("reported_km"), F.bool_or("reported_flag").alias("reported_flag")]
+    near = inc.hint("merge").join(pos, on=[*axes, "_tb"], how="inner").where(met).withColumn("_d", dist)
+    # Without an id, what is reported and what is seen cannot be told to belong together.
+    near = near.withColumn("_alone", F.col("incident_id").isNull() & F.col("reported_flag").isNotNull()) if reports else near
+    pair = ["incident_id", "mmsi", *["_alone"] * reports]
 
     def closest(rows: DataFrame, keys: Sequence[str], distance: str) -> DataFrame:
         return rows.groupBy(*keys).agg(
+            *extra,
             F.max("vessel_name").alias("vessel_name"),
             F.max("flag_state").alias("flag_state"),
             F.min(distance).alias("distance_to_fault_km"),
@@ -140,12 +156,13 @@ def vessels_near_faults(incidents: DataFrame, positions: DataFrame, radius_km: f
         )
 
     kept = [f"_keep_{c}" for c in keep]
-    found = closest(near, [*axes, "_tb", "incident_id", *kept, "mmsi"], "_d").withColumnsRenamed(dict(zip(kept, keep, strict=True)))
+    found = closest(near, [*axes, "_tb", *kept, *pair], "_d").withColumnsRenamed(dict(zip(kept, keep, strict=True)))
     if not incidents.groupBy("incident_id").count().where("count > 1").isEmpty():  # then matches of one id may lie in several blocks
-        found = closest(found, ["incident_id", "mmsi"], "distance_to_fault_km")
+        found = closest(found, pair, "distance_to_fault_km")
         if keep:
             found = found.join(incidents.select("incident_id", *keep), "incident_id")
-    return found.select("incident_id", "mmsi", "vessel_name", "flag_state", "distance_to_fault_km", "is_flagged_shadow_fleet", *keep)
+    return found.select("incident_id", "mmsi", "vessel_name", "flag_state", "distance_to_fault_km", "is_flagged_shadow_fleet", *keep,
+                        *["reported_km", "reported_flag"] * reports)
 
 
 def shadow_fleet_near_faults(incidents: DataFrame, near: DataFrame) -> DataFrame:
@@ -220,9 +237,16 @@ def reported_vessel_check(incidents: DataFrame, near: DataFrame) -> DataFrame:
     One row per (incident, MMSI) that the incident reports or that the
     position table shows near the fault: ``reported`` and ``seen`` flags, the
     reported and the measured distance, and whether the two agree on the
-    shadow-fleet flag.  A full outer join on (incident, MMSI); the reported
-    list is exploded first so both sides are keyed the same way.
+    shadow-fleet flag.  If ``near`` was made with ``reports``, it has both sides
+    already.  Otherwise they meet in a full outer join on (incident, MMSI); the
+    reported list is exploded first so both sides are keyed the same way.
     """
+    if "reported_flag" in near.columns:
+        reported, seen = F.col("reported_flag").isNotNull(), F.col("distance_to_fault_km").isNotNull()
+        return near.select(
+            "incident_id", "mmsi", reported.alias("reported"), seen.alias("seen"), "reported_km", F.col("distance_to_fault_km").alias("seen_km"),
+            F.when(reported & seen, F.col("reported_flag") == F.col("is_flagged_shadow_fleet")).alias("shadow_flag_agrees"),
+        )
     reported = incidents.select("incident_id", F.explode("vessel_correlations").alias("v")).groupBy(
         "incident_id", F.col("v.mmsi").alias("mmsi")
     ).agg(

@@ -35,7 +35,7 @@ def reported_vessel_check(spark: SparkSession, tables_dir: str, radius_km: float
                           lookback_hours: float = 72.0) -> DataFrame:
     """Vessels each incident reports versus vessels the position table shows near the fault."""
     t = Tables(spark, tables_dir)
-    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions, radius_km, lookback_hours)
+    near = proximity.vessels_near_faults(t.cable_incidents, t.vessel_positions, radius_km, lookback_hours, reports=True)
     return proximity.reported_vessel_check(t.cable_incidents, near)
 
 
